@@ -5,33 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import materialize
+from tessera.operators.sequence import positions
 
 
 def global_rank(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "rank",
                 scratch: str | None = None) -> DataFrame:
     """Add a 1-based position ``name`` of every row under the total ``order``.
 
-    A window without ``partitionBy`` would move all rows into one task.
-    Instead the rows are range-sorted across tasks, each row is tagged with
-    its task and a per-task increasing id, and the sorted table is written to
-    ``scratch`` so both passes below see the same order.  Per-task row counts
-    (one row per task, so their number is bounded by the task count) give
-    each task's offset; a broadcast join adds it back.  Ties in ``order``
-    are numbered in an arbitrary but fixed way.
+    Computed in parallel (see :mod:`tessera.operators.sequence`); ties in
+    ``order`` are numbered in an arbitrary but fixed way.
     """
-    tagged = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"))
-    tagged = materialize(spark, tagged, scratch, "ranked")
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                           F.min("_mid").alias("_first"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", "_first",
-                              F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
-            .drop("_part", "_mid", "_first", "_offset"))
+    return positions(spark, df, order, name, scratch=scratch)[0]
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
