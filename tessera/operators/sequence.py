@@ -94,3 +94,20 @@ def positions(spark: SparkSession, df: DataFrame, order: list[Column], seq: str
     """
     ordered = order_rows(spark, df, order, scratch)
     return drop_tags(with_running(ordered, seq, sums, prior_max)), ordered.rows
+
+
+def running_sum_per_key(spark: SparkSession, df: DataFrame, keys: list[str], order: str,
+                        value: str, out: str, scratch: str | None = None) -> DataFrame:
+    """Running sum of ``value`` within each key group, in ``order``.
+
+    Computed as one global running sum over the (keys, order) sort minus the
+    sum before the group's first row, so a group with a large share of the
+    rows is summed by many tasks rather than one.
+    """
+    cum, _ = positions(spark, df, [F.col(k).asc() for k in keys] + [F.col(order).asc()],
+                       "_seq", {"_cum": value}, scratch)
+    start = cum.withColumn("_start", F.col("_cum") - F.coalesce(F.col(value).cast("bigint"), F.lit(0)))
+    base = start.groupBy(*keys).agg(F.min("_start").alias("_base"))
+    return (start.join(base, keys)
+            .withColumn(out, (F.col("_cum") - F.col("_base")).cast("bigint"))
+            .drop("_seq", "_cum", "_start", "_base"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import append_suffix
+from tessera.functions.text import append_suffix, single_space_tokens, whitespace_tokens
 from tessera.operators.counting import count_with_counters, tokens, top_k, word_count
+from tessera.operators.countwindows import span_window_counts
+from tessera.operators.sequence import positions, running_sum_per_key
 from tessera.session import table, work_dir
 from tessera.sources.text import read_delimited, text_sink
 
@@ -97,3 +99,83 @@ def sample_sentences(spark: SparkSession, data_dir: str, fraction: float = 0.004
     """
     return table(spark, data_dir, "sentences").sample(withReplacement=False,
                                                      fraction=fraction, seed=seed)
+
+
+WINDOWED_WORD_COUNT_SQL = """
+SELECT to_timestamp(floor((epoch_us(ts) // 1000) / 2000) * 2) AS window_start,
+       to_timestamp(floor((epoch_us(ts) // 1000) / 2000) * 2 + 2) AS window_end,
+       word, count(*)::BIGINT AS "count"
+FROM (SELECT ts, unnest(string_split(sentence, ' ')) AS word FROM sentences)
+WHERE word <> '' GROUP BY 1, 2, 3 HAVING count(*) >= 5
+"""
+
+WINDOWED_CUMULATIVE_WORD_COUNT_SQL = r"""
+WITH c AS (
+  SELECT to_timestamp(floor((epoch_us(ts) // 1000) / 2000) * 2) AS window_start, word,
+         count(*)::BIGINT AS window_count
+  FROM (SELECT ts, unnest(regexp_extract_all(sentence, '[^ \t\n\r\f\x0B]+')) AS word FROM sentences)
+  GROUP BY 1, 2)
+SELECT window_start, word, window_count,
+       sum(window_count) OVER (PARTITION BY word ORDER BY window_start ROWS UNBOUNDED PRECEDING)::BIGINT
+         AS total
+FROM c
+"""
+
+TOKEN_COUNT_WINDOWS_SQL = r"""
+WITH t AS (SELECT coalesce(len(regexp_extract_all(sentence, '[^ \t\n\r\f\x0B]+')), 0) AS n
+           FROM sentences),
+total AS (SELECT sum(n)::BIGINT AS tt FROM t),
+shapes AS (SELECT 'sliding' AS shape, 1000 AS l, 100 AS s UNION ALL SELECT 'tumbling', 1000, 1000)
+SELECT shape, k::BIGINT AS window_id, least(l, k * s)::BIGINT AS tokens
+FROM shapes, total, LATERAL (SELECT range AS k FROM range(1, tt // s + 1)) r
+"""
+
+
+def windowed_word_count(spark: SparkSession, data_dir: str, size: str = "2 seconds",
+                        min_count: int = 5) -> DataFrame:
+    """Per tumbling window, words split on single spaces that occur at least ``min_count`` times."""
+    src = table(spark, data_dir, "sentences").select(
+        "ts", F.explode(single_space_tokens("sentence")).alias("word"))
+    return (src.groupBy(F.window("ts", size).alias("w"), "word")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .filter(F.col("count") >= min_count)
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "word", "count"))
+
+
+def windowed_cumulative_word_count(spark: SparkSession, data_dir: str,
+                                   size: str = "2 seconds") -> DataFrame:
+    """Each window's word counts and each word's total over all windows so far."""
+    src = table(spark, data_dir, "sentences").select(
+        "ts", F.explode(whitespace_tokens("sentence")).alias("word"))
+    per_window = (src.groupBy(F.window("ts", size).start.alias("window_start"), "word")
+                  .agg(F.count(F.lit(1)).alias("window_count")))
+    cum = running_sum_per_key(spark, per_window, ["word"], "window_start", "window_count", "total")
+    return cum.select("window_start", "word", "window_count", "total")
+
+
+# The two window shapes of the token-count job: (name, length, slide).
+TOKEN_WINDOW_SHAPES = [("sliding", 1000, 100), ("tumbling", 1000, 1000)]
+
+
+def token_count_windows(spark: SparkSession, data_dir: str,
+                        shapes: list[tuple[str, int, int]] | None = None) -> DataFrame:
+    """Tokens per count window over the token sequence of all sentences.
+
+    Each sentence row covers a run of token positions (running sum of token
+    counts in sentence_id order); a row is assigned to the windows its run
+    overlaps with the size of the overlap, so tokens are never exploded.
+    """
+    shapes = shapes or TOKEN_WINDOW_SHAPES
+    rows = table(spark, data_dir, "sentences").select(
+        "sentence_id", F.coalesce(F.size(whitespace_tokens("sentence")), F.lit(0)).alias("n"))
+    rows = rows.withColumn("n", F.greatest(F.col("n"), F.lit(0)))
+    cum, _ = positions(spark, rows, [F.col("sentence_id").asc()], "_seq", {"last": "n"})
+    spans = cum.select((F.col("last") - F.col("n") + 1).alias("first"), "last")
+    total = spans.agg(F.max("last")).first()[0] or 0
+    out = None
+    for name, length, slide in shapes:
+        part = span_window_counts(spans, "first", "last", length, slide, total).select(
+            F.lit(name).alias("shape"), "window_id", "tokens")
+        out = part if out is None else out.unionByName(part)
+    return out
