@@ -8,30 +8,13 @@ from pyspark.sql import functions as F
 from tessera.operators.records import split_limited, split_valid
 from tessera.session import table, work_dir
 from tessera.sources import compressed as cz
-from tessera.sources.files import direct_children, file_listing, write_named_text_files
+from tessera.sources.files import direct_children, write_named_text_files
 from tessera.sources.hadoop import (read_sequence, write_file_archive, write_map_files,
                                     write_sequence_pairs, write_sequence_values)
 from tessera.sources.text import delimited_line, text_scan, text_sink
 
 TEXT_LINES_SQL = "SELECT file_name, line FROM county_lines"
 
-FILE_INVENTORY_SQL = """
-SELECT file_name, sum(octet_length(encode(line || chr(10))))::BIGINT AS size
-FROM county_lines GROUP BY file_name
-"""
-
-PACK_SMALL_FILES_SQL = """
-SELECT file_name, md5(string_agg(line || chr(10), '' ORDER BY line_id)) AS md5,
-       sum(octet_length(encode(line || chr(10))))::BIGINT AS size
-FROM county_lines GROUP BY file_name
-"""
-
-UNPACK_SMALL_FILES_SQL = """
-SELECT file_name, md5(string_agg(line || chr(10), '' ORDER BY line_id)) AS md5,
-       string_agg(line || chr(10), '' ORDER BY line_id) AS content
-FROM county_lines GROUP BY file_name
-"""
-
 # The search log rendered as tab-separated text lines (nulls as empty fields).
 SEARCH_LINES_SQL = """
 SELECT concat_ws(chr(9), strftime(ts, '%Y-%m-%d %H:%M:%S.%f'), coalesce(user_id, ''),
@@ -76,13 +59,6 @@ def text_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", F.col("value").alias("line"))
 
 
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base name and byte size of every file below the per-day county folder."""
-    folder = work_dir(spark, "county-files")
-    write_county_files(spark, data_dir, folder)
-    return file_listing(spark, folder).select("file_name", "size")
-
-
 def pack_files(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     """Pack the direct children of ``folder`` into a SequenceFile archive.
 
@@ -115,21 +91,6 @@ def unpack_files(spark: SparkSession, archive: str) -> DataFrame:
     return unpacked
 
 
-def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the per-day county files into one archive of (path, bytes) records."""
-    out = work_dir(spark, "pack")
-    write_county_files(spark, data_dir, f"{out}/files")
-    return pack_files(spark, f"{out}/files", f"{out}/archive")
-
-
-def unpack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the per-day county files, then unpack and verify the archive."""
-    out = work_dir(spark, "unpack")
-    write_county_files(spark, data_dir, f"{out}/files")
-    pack_files(spark, f"{out}/files", f"{out}/archive")
-    return unpack_files(spark, f"{out}/archive")
-
-
 def search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search log as tab-separated lines; ts in UTC with microseconds."""
     log = table(spark, data_dir, "search_log")

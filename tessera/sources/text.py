@@ -45,3 +45,19 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], types: list
     parts = F.split(F.col("value"), sep, -1)
     return spark.read.text(path).select(
         *[parts.getItem(i).cast(t).alias(n) for i, (n, t) in enumerate(zip(names, types))])
+
+
+def tagged_scan(spark: SparkSession, folder: str, rules: list[tuple[str, str]], default: str,
+                sep: str = "|", fields: int = 3) -> DataFrame:
+    """Read a mixed folder and tag each line by the name of the file it came from.
+
+    ``rules`` are ``(substring, tag)`` pairs tried in order against the file's
+    base name; files matching none get ``default``.  Each line is split on
+    ``sep`` (keeping empty fields) into ``f1 .. f<fields>``.
+    """
+    lines = text_scan(spark, folder, with_file_name=True)
+    tag = F.lit(default)
+    for needle, name in reversed(rules):
+        tag = F.when(F.col("file_name").contains(needle), F.lit(name)).otherwise(tag)
+    parts = F.split(F.col("value"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
+    return lines.select(tag.alias("tag"), *[parts.getItem(i).alias(f"f{i + 1}") for i in range(fields)])
