@@ -59,24 +59,40 @@ def _stream_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens(table_stream(spark, data_dir, "sentences"), "sentence")
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbounded running count per word; each batch emits the changed words' counts."""
-    out = work_dir(spark, "running-word-count")
-    counts = _stream_words(spark, data_dir).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def running_word_count_stream(spark: SparkSession, sentences: DataFrame, out: str) -> DataFrame:
+    """Run the running word count over a sentence stream; state and output live in ``out``.
+
+    The aggregate runs in update mode, so each micro-batch emits the new
+    totals of the words it changed; the emitted rows are stored replay-safe
+    and the current table is the latest emitted count per word.
+    """
+    counts = (tokens(sentences, "sentence").groupBy("word")
+              .agg(F.count(F.lit(1)).alias("count")))
     run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/emitted")),
                   f"{out}/checkpoint")
     return read_latest(spark, f"{out}/emitted", ["word"], ["count"])
 
 
-def word_count_counter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts kept in a keyed table whose counter is incremented per batch."""
-    out = work_dir(spark, "word-counter-table")
-    words = _stream_words(spark, data_dir).withColumn("count", F.lit(1).cast("bigint"))
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbounded running count per word; each batch emits the changed words' counts."""
+    return running_word_count_stream(spark, table_stream(spark, data_dir, "sentences"),
+                                     work_dir(spark, "running-word-count"))
+
+
+def word_counter_table_stream(spark: SparkSession, sentences: DataFrame, out: str) -> DataFrame:
+    """Add each micro-batch's word counts to the counter table in ``out``."""
+    words = tokens(sentences, "sentence").withColumn("count", F.lit(1).cast("bigint"))
     run_available(words.writeStream.foreachBatch(counter_sink(f"{out}/table", ["word"], ["count"])),
                   f"{out}/checkpoint")
     return read_counters(spark, f"{out}/table", ["word"], ["count"])
 
 
+def word_count_counter_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept in a keyed table whose counter is incremented per batch."""
+    return word_counter_table_stream(spark, table_stream(spark, data_dir, "sentences"),
+                                     work_dir(spark, "word-counter-table"))
+
+
 def word_count_upsert_hash(spark: SparkSession, data_dir: str, hash_name: str = "word_count") -> DataFrame:
     """Running word counts upserted into the named hash ``hash_name`` per batch."""
     out = work_dir(spark, "word-count-hash")
@@ -155,24 +171,35 @@ def stream_tap_passthrough(spark: SparkSession, data_dir: str, label: str = "tap
     return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
 
-def drop_replayed_messages(spark: SparkSession, data_dir: str, lag: str = "3 hours") -> DataFrame:
-    """Drop redelivered integer messages by id; the seen-id state expires after ``lag``."""
-    out = work_dir(spark, "dedup")
-    stream = table_stream(spark, data_dir, "number_stream")
-    unique = stream.withWatermark("ts", lag).dropDuplicatesWithinWatermark(["msg_id"])
+def dedup_stream(spark: SparkSession, messages: DataFrame, out: str, key: str = "msg_id",
+                 lag: str = "3 hours") -> DataFrame:
+    """Write each ``key`` once; ids are remembered only within ``lag`` of the watermark."""
+    unique = messages.withWatermark("ts", lag).dropDuplicatesWithinWatermark([key])
     run_available(unique.writeStream.format("parquet").option("path", f"{out}/rows"),
                   f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows").select("msg_id", "ts", "value")
+    return spark.read.parquet(f"{out}/rows")
 
 
-def symbol_count_max_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the number of ticks and highest price, folded by a user function."""
-    out = work_dir(spark, "symbol-fold")
+def drop_replayed_messages(spark: SparkSession, data_dir: str, lag: str = "3 hours") -> DataFrame:
+    """Drop redelivered integer messages by id; the seen-id state expires after ``lag``."""
+    rows = dedup_stream(spark, table_stream(spark, data_dir, "number_stream"),
+                        work_dir(spark, "dedup"), "msg_id", lag)
+    return rows.select("msg_id", "ts", "value")
+
+
+def symbol_fold_stream(spark: SparkSession, quotes: DataFrame, out: str) -> DataFrame:
+    """Fold (ticks, highest price) per symbol over a tick stream; state lives in ``out``."""
     initial, step = count_and_max("price")
-    folded = keyed_fold(table_stream(spark, data_dir, "quotes").select("symbol", "price"),
+    folded = keyed_fold(quotes.select("symbol", "price"),
                         ["symbol"], "ticks long, max_price double",
                         "symbol string, ticks long, max_price double",
                         initial, step, lambda key, st: (key[0], st[0], st[1]))
     run_available(folded.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/state")),
                   f"{out}/checkpoint")
     return read_latest(spark, f"{out}/state", ["symbol"], ["ticks", "max_price"])
+
+
+def symbol_count_max_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the number of ticks and highest price, folded by a user function."""
+    return symbol_fold_stream(spark, table_stream(spark, data_dir, "quotes"),
+                              work_dir(spark, "symbol-fold"))
