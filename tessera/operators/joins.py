@@ -45,36 +45,42 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str,
     return facts.join(side, key, "left")
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.001) -> DataFrame:
-    """Keys holding more than ``fraction`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.001, max_salts: int = 256) -> DataFrame:
+    """Keys holding more than ``fraction`` of the rows, with a salt count each.
 
     At most ``1 / fraction`` keys can qualify, so the result is small enough
-    to broadcast whatever the size of ``df``.
+    to broadcast whatever the size of ``df``.  A key gets one salt per
+    ``fraction`` of the rows it holds (at most ``max_salts``), so its share
+    is split into pieces of about the size of an ordinary key's share.
     """
     total = df.count()
-    limit = max(1, int(total * fraction))
+    per_piece = max(1, int(total * fraction))
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > limit).select(key))
+            .filter(F.col("_n") > per_piece)
+            .select(key, F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(per_piece)))
+                    .cast("int").alias("_salts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = 64, fraction: float = 0.001,
+                fraction: float = 0.001, max_salts: int = 256,
                 salt_by: list[str] | None = None) -> DataFrame:
-    """Equi-join that spreads each hot key of ``big`` over ``salts`` tasks.
+    """Equi-join that spreads each hot key of ``big`` over several tasks.
 
-    Hot keys (see :func:`hot_keys`) get a salt from a hash of ``salt_by``
-    columns on the big side; the matching rows of the small side are copied
-    once per salt.  Other keys use salt 0 and join as usual.  Results are
-    the same as a plain join.
+    Hot keys (see :func:`hot_keys`) get a salt in ``[0, salts)`` from a hash
+    of ``salt_by`` columns on the big side; the matching rows of the small
+    side are copied once per salt.  Other keys use salt 0 and join as usual.
+    The result equals a plain join.
     """
-    hot = F.broadcast(hot_keys(big, key, fraction).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big, key, fraction, max_salts))
     salt_cols = [F.col(c) for c in (salt_by or big.columns)]
     big_s = (big.join(hot, key, "left")
-             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
+             .withColumn("_salt", F.when(F.col("_salts").isNotNull(),
+                                         F.pmod(F.xxhash64(*salt_cols), F.col("_salts")))
                          .otherwise(F.lit(0)).cast("int"))
-             .drop("_hot"))
+             .drop("_salts"))
     small_s = (small.join(hot, key, "left")
-               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                              .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
+               .withColumn("_salt", F.explode(
+                   F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+                   .otherwise(F.array(F.lit(0)))))
+               .drop("_salts"))
     return big_s.join(small_s, [key, "_salt"], how).drop("_salt")

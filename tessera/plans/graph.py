@@ -32,7 +32,8 @@ def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct followers of everyone who posted each URL (0 when none).
 
     Both inputs are deduplicated first.  The poster-to-follower join salts
-    hot users (a celebrity's edges are spread over many tasks), and the
+    hot users (a celebrity's edges are split into pieces the size of an
+    ordinary user's share, each joined by its own task), and the
     distinct count shuffles on (url, follower) before counting per url.
     """
     posters = posts.select("url", "user_id").distinct()

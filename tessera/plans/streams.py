@@ -187,16 +187,23 @@ def drop_replayed_messages(spark: SparkSession, data_dir: str, lag: str = "3 hou
     return rows.select("msg_id", "ts", "value")
 
 
-def symbol_fold_stream(spark: SparkSession, quotes: DataFrame, out: str) -> DataFrame:
-    """Fold (ticks, highest price) per symbol over a tick stream; state lives in ``out``."""
+def symbol_fold_stream(spark: SparkSession, quotes: DataFrame, out: str, salts: int = 8) -> DataFrame:
+    """Fold (ticks, highest price) per symbol over a tick stream; state lives in ``out``.
+
+    Each symbol's ticks are split over ``salts`` sub-keys so a hot symbol is
+    folded by several tasks; the stored sub-key states are merged (sum of
+    ticks, largest price) when the table is read.
+    """
     initial, step = count_and_max("price")
     folded = keyed_fold(quotes.select("symbol", "price"),
                         ["symbol"], "ticks long, max_price double",
-                        "symbol string, ticks long, max_price double",
-                        initial, step, lambda key, st: (key[0], st[0], st[1]))
+                        "symbol string, salt int, ticks long, max_price double",
+                        initial, step, lambda key, st: (key[0], key[1], st[0], st[1]), salts=salts)
     run_available(folded.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/state")),
                   f"{out}/checkpoint")
-    return read_latest(spark, f"{out}/state", ["symbol"], ["ticks", "max_price"])
+    parts = read_latest(spark, f"{out}/state", ["symbol", "salt"], ["ticks", "max_price"])
+    return parts.groupBy("symbol").agg(F.sum("ticks").cast("bigint").alias("ticks"),
+                                       F.max("max_price").alias("max_price"))
 
 
 def symbol_count_max_fold(spark: SparkSession, data_dir: str) -> DataFrame:

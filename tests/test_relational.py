@@ -64,7 +64,7 @@ def test_salted_join_equals_plain_join(spark):
                                 "k string, i int")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("x", 3), ("z", 4)], "k string, v int")
     plain = as_set(big.join(small, "k"), ["k", "i", "v"])
-    salted = as_set(salted_join(big, small, "k", salts=8, fraction=0.1), ["k", "i", "v"])
+    salted = as_set(salted_join(big, small, "k", fraction=0.1, max_salts=8), ["k", "i", "v"])
     assert plain == salted
 
 
