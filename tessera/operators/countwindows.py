@@ -18,23 +18,30 @@ def _lit(x) -> Column:
     return F.lit(x).cast("bigint")
 
 
-def window_ids(seq: Column, length: int, slide: int, total: int) -> Column:
-    """Array of the fired windows holding position ``seq``."""
+def _capped(k: Column, slide: int, total: int | None) -> Column:
+    return k if total is None else F.least(k, _lit(total // slide))
+
+
+def window_ids(seq: Column, length: int, slide: int, total: int | None) -> Column:
+    """Array of the windows holding position ``seq``.
+
+    With ``total`` only fired windows are listed; with None every window
+    that will hold the position (for streams whose length is not known yet).
+    """
     if length < slide:
         raise ValueError("window length must be at least the slide")
     first = F.floor((seq + _lit(slide - 1)) / _lit(slide)).cast("bigint")
-    last = F.least(F.floor((seq + _lit(length - 1)) / _lit(slide)).cast("bigint"),
-                   _lit(total // slide))
+    last = _capped(F.floor((seq + _lit(length - 1)) / _lit(slide)).cast("bigint"), slide, total)
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
-def assign_windows(df: DataFrame, seq: str, length: int, slide: int, total: int,
+def assign_windows(df: DataFrame, seq: str, length: int, slide: int, total: int | None,
                    name: str = "window_id") -> DataFrame:
     """One row per (row, fired window holding it)."""
     return df.withColumn(name, F.explode(window_ids(F.col(seq), length, slide, total)))
 
 
-def window_sum(df: DataFrame, seq: str, value: str, length: int, slide: int, total: int,
+def window_sum(df: DataFrame, seq: str, value: str, length: int, slide: int, total: int | None,
                out: str = "sum") -> DataFrame:
     """``window_id, out``: sum of ``value`` per fired window (null adds 0).
 
@@ -67,7 +74,7 @@ def window_max(df: DataFrame, seq: str, key: str, value: str, length: int, slide
 
 
 def span_window_counts(df: DataFrame, first: str, last: str, length: int, slide: int,
-                       total: int) -> DataFrame:
+                       total: int | None) -> DataFrame:
     """Count positions per fired window when each row covers ``first..last``.
 
     Used when a row stands for a run of positions (such as the tokens of one
@@ -76,7 +83,7 @@ def span_window_counts(df: DataFrame, first: str, last: str, length: int, slide:
     """
     a, b = F.col(first), F.col(last)
     lo = F.floor((a + _lit(slide - 1)) / _lit(slide)).cast("bigint")
-    hi = F.least(F.floor((b + _lit(length - 1)) / _lit(slide)).cast("bigint"), _lit(total // slide))
+    hi = _capped(F.floor((b + _lit(length - 1)) / _lit(slide)).cast("bigint"), slide, total)
     spans = df.filter(b >= a).select(
         first, last,
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>")))
@@ -86,3 +93,8 @@ def span_window_counts(df: DataFrame, first: str, last: str, length: int, slide:
     overlap = F.least(b, end) - F.greatest(a, start) + _lit(1)
     return (spans.select("window_id", F.greatest(overlap, _lit(0)).alias("_k"))
             .groupBy("window_id").agg(F.sum("_k").cast("bigint").alias("tokens")))
+
+
+def fired(df: DataFrame, slide: int, total: int, window_col: str = "window_id") -> DataFrame:
+    """Keep the windows that have fired once the stream holds ``total`` positions."""
+    return df.filter(F.col(window_col) * _lit(slide) <= _lit(total))

@@ -104,3 +104,62 @@ def test_stream_jobs_on_the_table(spark, data_root):
     cells = streams.word_lookup_cells(spark, sf)
     total = streams.lookup_counter_total(spark, sf).first().total
     assert int(total) == (cells.agg(F.sum("column_value")).first()[0] or 0)
+
+
+NUM_SCHEMA = "msg_id long, ts timestamp, value int"
+
+
+def number_rows(values):
+    return [(i + 1, T0 + timedelta(seconds=i), v) for i, v in enumerate(values)]
+
+
+def test_running_sum_stream_restarts(spark):
+    from tessera.plans.stream_windows import running_sum_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = number_rows([1, 2, None, 4, -5, 6, 7])
+    rows.insert(3, rows[2])  # a redelivered copy, adjacent to the original
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    land(landing, "n", rows[:2], NUMBERS, 0)
+    land(landing, "n", rows[2:4], NUMBERS, 1)
+    running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    land(landing, "n", rows[4:], NUMBERS, 2)
+    got = running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    assert [(r.seq, r.running_sum) for r in got.orderBy("seq").collect()] == [
+        (1, 1), (2, 3), (3, 3), (4, 3), (5, 7), (6, 2), (7, 8), (8, 15)]
+
+
+def test_cumulative_windows_stream_any_split(spark):
+    from tessera.plans.stream_windows import cumulative_windows_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = number_rows(range(1, 10))
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    land(landing, "n", rows[:4], NUMBERS, 0)
+    cumulative_windows_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    land(landing, "n", rows[4:7], NUMBERS, 1)
+    land(landing, "n", rows[7:], NUMBERS, 2)
+    got = cumulative_windows_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    assert as_set(got) == [(1, 6, 6), (2, 20, 26), (3, 35, 61)]
+
+
+def test_token_windows_stream_across_batches(spark):
+    from tessera.plans.stream_windows import token_windows_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    sizes = [7, 300, 1, 0, 93, 600, 249]
+    rows = [(i + 1, T0, " ".join(["w"] * n)) for i, n in enumerate(sizes)]
+    for i in range(0, len(rows), 2):
+        land(landing, "s", rows[i:i + 2], SENTENCES, i)
+    schema = spark.createDataFrame([], "sentence_id long, ts timestamp, sentence string").schema
+    got = as_set(token_windows_stream(spark, folder_stream(spark, landing, schema, 1), out))
+    assert [c for s, _, c in got if s == "sliding"] == [100 * k for k in range(1, 11)] + [1000, 1000]
+    assert [(s, k, c) for s, k, c in got if s == "tumbling"] == [("tumbling", 1, 1000)]
+
+
+def test_windowed_word_count_stream_equals_batch(spark, data_root):
+    from tessera.plans import stream_windows, words
+    sf = f"{data_root}/sf0.001"
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    src = spark.read.parquet(f"{sf}/sentences.parquet")
+    src.repartitionByRange(4, "sentence_id").write.mode("overwrite").parquet(landing)
+    stream = folder_stream(spark, landing, src.schema, 1)
+    got = stream_windows.windowed_word_count_stream(spark, stream, out, min_count=2)
+    assert as_set(got) == as_set(words.windowed_word_count(spark, sf, min_count=2))
