@@ -210,3 +210,66 @@ def symbol_count_max_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the number of ticks and highest price, folded by a user function."""
     return symbol_fold_stream(spark, table_stream(spark, data_dir, "quotes"),
                               work_dir(spark, "symbol-fold"))
+
+
+def state_query_stream(spark: SparkSession, quotes: DataFrame, out: str) -> DataFrame:
+    """Answer each arriving tick with the number of earlier ticks of its symbol.
+
+    The running count per symbol is a replay-safe counter table (one delta
+    folder per batch).  For batch ``b`` the answer is the state of batches
+    before ``b`` plus the tick's place among the batch's own ticks of the
+    symbol (see :func:`tessera.plans.quotes.count_before`).  Answers are
+    written per batch, so a replayed batch rewrites the same answers.
+    """
+    from tessera.plans.quotes import count_before
+    from tessera.streaming.sinks import write_batch
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("quote_id", "symbol")
+        inner = count_before(spark, rows, "symbol", "quote_id")
+        try:
+            earlier = (spark.read.parquet(f"{out}/state").filter(F.col("batch_id") < batch_id)
+                       .groupBy("symbol").agg(F.sum("ticks").alias("_prev")))
+        except Exception:  # no batch has written state yet
+            earlier = spark.createDataFrame([], "symbol string, _prev bigint")
+        answers = (inner.join(earlier, "symbol", "left")
+                   .select("quote_id", "symbol",
+                           (F.col("count_before") + F.coalesce(F.col("_prev"), F.lit(0)))
+                           .cast("bigint").alias("count_before")))
+        write_batch(answers, f"{out}/answers", batch_id)
+        write_batch(rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("ticks")), f"{out}/state", batch_id)
+
+    run_available(quotes.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/answers").drop("batch_id")
+
+
+def symbol_count_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks streamed as requests against the running per-symbol count state."""
+    return state_query_stream(spark, table_stream(spark, data_dir, "quotes"),
+                              work_dir(spark, "state-query"))
+
+
+def windowed_join_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
+                         lag: str | None = None) -> DataFrame:
+    """Stream-stream inner join of squares and cubes on key within the same window.
+
+    Both sides carry the window start, so each pair is matched by key and
+    window.  With ``lag`` both sides get a watermark and Spark drops join
+    state of windows older than the lag.
+    """
+    from tessera.plans.numbers import square_cube_streams
+
+    left, right = square_cube_streams(numbers)
+    if lag:
+        left, right = left.withWatermark("ts", lag), right.withWatermark("ts", lag)
+    lw = left.select(F.window("ts", size).start.alias("window_start"), "key", "left_value")
+    rw = right.select(F.window("ts", size).start.alias("window_start"), "key", "right_value")
+    joined = lw.join(rw, ["window_start", "key"], "inner")
+    run_available(joined.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/pairs").select("window_start", "key", "left_value", "right_value")
+
+
+def windowed_square_cube_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squares joined with cubes per key and 5-second window, as a stream-stream join."""
+    return windowed_join_stream(spark, table_stream(spark, data_dir, "number_stream"),
+                                work_dir(spark, "square-cube-join"))

@@ -1,5 +1,6 @@
 """Streams over several files: any batch split, restarts and replayed batches."""
 
+import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -21,9 +22,13 @@ SENTS = ["the cat", "The dog the", "", None, "straße ß", "the cat", "a\tb  c",
 
 
 def land(folder: str, name: str, rows, schema, start: int = 0) -> None:
+    """Write one file of ``rows``; files land in ``start`` order (the file source's order)."""
     cols = list(zip(*rows))
     table = pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema)
-    pq.write_table(table, f"{folder}/{name}-{start:05d}.parquet")
+    path = f"{folder}/{name}-{start:05d}.parquet"
+    pq.write_table(table, path)
+    stamp = 1_700_000_000 + start
+    os.utime(path, (stamp, stamp))
 
 
 def sentence_rows(texts, offset=0):
@@ -163,3 +168,28 @@ def test_windowed_word_count_stream_equals_batch(spark, data_root):
     stream = folder_stream(spark, landing, src.schema, 1)
     got = stream_windows.windowed_word_count_stream(spark, stream, out, min_count=2)
     assert as_set(got) == as_set(words.windowed_word_count(spark, sf, min_count=2))
+
+
+def test_state_query_over_batches(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    symbols = ["A", "B", "A", "A", "C", "B", "A"]
+    rows = [(i + 1, T0, s, 1.0) for i, s in enumerate(symbols)]
+    rows.insert(2, rows[1])  # a redelivered copy
+    for i in range(0, len(rows), 3):
+        land(landing, "q", rows[i:i + 3], QUOTES, i)
+    schema = spark.createDataFrame([], "quote_id long, ts timestamp, symbol string, price double").schema
+    got = as_set(streams.state_query_stream(spark, folder_stream(spark, landing, schema, 1), out))
+    assert got == [(1, "A", 0), (2, "B", 0), (2, "B", 0), (3, "A", 1), (4, "A", 2), (5, "C", 0),
+                   (6, "B", 2), (7, "A", 3)]
+
+
+def test_windowed_join_stream_over_batches(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    rows = [(2, epoch, 1), (3, epoch, 1), (4, epoch, 2), (5, epoch, 2), (6, epoch, 3), (7, epoch, 3),
+            (9, epoch + timedelta(seconds=6), 3)]
+    for i, r in enumerate(rows):
+        land(landing, "n", [r], NUMBERS, i)
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    got = streams.windowed_join_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    assert as_set(got.select("key", "left_value", "right_value")) == [(1, 1, 1), (2, 4, 8), (3, 9, 27)]
