@@ -177,3 +177,9 @@ def windowed_cumulative_stream(spark: SparkSession, sentences: DataFrame, out: s
     latest = read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_count"])
     cum = running_sum_per_key(spark, latest, ["word"], "window_start", "window_count", "total")
     return cum.select("window_start", "word", "window_count", "total")
+
+
+def windowed_cumulative_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 2-second window and word, the window's count and the word's running total."""
+    return windowed_cumulative_stream(spark, table_stream(spark, data_dir, "sentences"),
+                                      work_dir(spark, "windowed-cumulative"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import upper_full, whitespace_tokens
+from tessera.functions.text import upper_full
 from tessera.operators.counting import tokens, word_count
 from tessera.plans.search import request_sum
 from tessera.session import table, work_dir
