@@ -10,6 +10,7 @@ from tessera.functions.text import wrap_first_segment
 from tessera.session import table, work_dir
 from tessera.streaming.runner import run_available, table_stream
 from tessera.streaming.sinks import document_sink, read_documents
+from tessera.streaming.topics import as_messages, topic_sink
 
 # The time pattern of the published messages (Chinese date literals).
 TIME_PATTERN = "yyyy年MM月dd日 HH:mm:ss"
@@ -105,8 +106,7 @@ def student_messages_sql_insert(spark: SparkSession, data_dir: str) -> DataFrame
     register_time_function(spark)
     selected = spark.sql("SELECT stu_id, stu_id, stu_name, get_time(stu_time) FROM student_source")
     rows = selected.toDF(*SINK_COLUMNS)
-    messages = rows.select(F.col("key"), F.to_json(F.struct(*SINK_COLUMNS[1:])).alias("value"))
-    run_available(messages.writeStream.format("parquet").option("path", f"{out}/topic"),
+    run_available(topic_sink(as_messages(rows, "key", SINK_COLUMNS[1:]), "parquet", f"{out}/topic"),
                   f"{out}/checkpoint")
     published = spark.read.parquet(f"{out}/topic")
     fields = F.from_json("value", "stu_id string, stu_name string, stu_time string")

@@ -56,3 +56,16 @@ def test_student_export_and_validation(spark, tables):
     loaded = as_set(students.students_validate_load(spark, f))
     assert loaded == [(1, "AnnLee", 0, 90, 9, 22, 63.5), (3, "Lee,Ann", None, None, 5, 6, None),
                       (4, None, 1, 2, 3, 4, 0.0005), (5, "Bo", 0, 0, 0, 0, 1e-7)]
+
+
+def test_topic_round_trip(spark, tmp_path):
+    from tessera.streaming.runner import run_available
+    from tessera.streaming.topics import as_messages, topic_sink, topic_source
+
+    src = spark.createDataFrame([("k1", "a", 1), (None, "b", 2)], "id string, name string, n int")
+    as_messages(src, "id", ["name", "n"]).write.mode("overwrite").parquet(str(tmp_path / "in"))
+    stream = topic_source(spark, "parquet", str(tmp_path / "in"))
+    run_available(topic_sink(stream.select("key", "value"), "parquet", str(tmp_path / "out")),
+                  str(tmp_path / "ckpt"))
+    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {("k1", '{"name":"a","n":1}'), (None, '{"name":"b","n":2}')}
