@@ -57,3 +57,17 @@ def append_suffix(text: Column | str, suffix: str, times: int = 1) -> Column:
 def wrap_first_segment(text: Column | str, sep: str, prefix: str, suffix: str) -> Column:
     """``prefix`` + the text before the first ``sep`` (all of it if absent) + ``suffix``."""
     return F.concat(F.lit(prefix), F.substring_index(_col(text), sep, 1), F.lit(suffix))
+
+
+def java_split(text: Column | str, pattern: str = r"\s+") -> Column:
+    """Split the way Java's ``String.split`` does, keeping empty tokens.
+
+    A leading empty token is kept, trailing empty tokens are dropped, an
+    empty text gives one empty token and a text made only of separators
+    gives none.
+    """
+    t = _col(text)
+    stripped = F.regexp_replace(t, f"(?:{pattern})$", "")
+    return (F.when(t == F.lit(""), F.array(F.lit("")))
+            .when(stripped == F.lit(""), F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, pattern, -1)))

@@ -81,3 +81,17 @@ def test_sample_is_repeatable(spark, data_root):
     n = spark.read.parquet(f"{data_root}/sf0.01/sentences.parquet").count()
     assert a == b
     assert abs(len(a) - 0.004 * n) <= 5 * (0.004 * n) ** 0.5 + 2
+
+
+def test_java_split_keeps_leading_empty(spark):
+    from tessera.functions.text import java_split
+    df = spark.createDataFrame([(" a b ",), ("",), ("  ",), ("x",)], "s string")
+    assert [r[0] for r in df.select(java_split("s")).collect()] == [["", "a", "b"], [""], [], ["x"]]
+
+
+def test_delimited_scan_positions_from_end(spark):
+    from tessera.operators.records import delimited_scan
+    df = spark.createDataFrame([("d,c1,X,1,10,1",), ("d,c2,X,30,2",), ("a,b",)], "line string")
+    fields = [("county", 2, "string"), ("cases", -2, "bigint"), ("deaths", -1, "bigint")]
+    got = [tuple(r) for r in delimited_scan(df, "line", ",", fields).collect()]
+    assert got == [("c1", 10, 1), ("c2", 30, 2), ("b", None, None)]
