@@ -191,3 +191,15 @@ def county_partition_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     routed.select("line_id", "state", "bucket", "line").write.mode("overwrite") \
         .partitionBy("bucket").parquet(out)
     return spark.read.parquet(out).select("line_id", "state", "bucket", "line")
+
+
+STATE_DAILY_TOTALS_SQL = f"""
+SELECT state, date, sum(cases)::BIGINT AS cases, sum(deaths)::BIGINT AS deaths
+FROM ({COUNTY_ROWS_SQL}) GROUP BY state, date
+"""
+
+
+def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases and deaths per state and report date over the valid county lines."""
+    rows = county_rows(_lines(spark, data_dir))
+    return rows.groupBy("state", "date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))

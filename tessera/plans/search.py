@@ -137,3 +137,21 @@ def request_the_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (_log(spark, data_dir).filter(F.col("query").isNotNull())
                 .select(F.col("log_id").alias("request_id"), F.col("query").alias("argument")))
     return request_sum(requests, state)
+
+
+SEARCH_CLICKS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', ts) AS hour_start, count(*)::BIGINT AS clicks,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM search_log WHERE url IS NOT NULL GROUP BY 1
+"""
+
+
+def search_clicks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks (rows with a URL) and distinct clicking users per UTC hour.
+
+    The hour is a tumbling one-hour window on ``ts``; the distinct count
+    shuffles on (hour, user) first, so the crawler's rows are spread.
+    """
+    clicks = _log(spark, data_dir).filter(F.col("url").isNotNull())
+    return (clicks.groupBy(F.window("ts", "1 hour").start.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users")))
