@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import (global_rank, position_in_group, top_n_per_group,
                                        top_one_per_group)
-from tessera.operators.records import parse_county_lines, split_valid
+from tessera.operators.records import parse_county_lines
 from tessera.session import table, work_dir
 from tessera.sources.tables import materialize
 from tessera.sources.text import text_sink
@@ -81,18 +81,22 @@ def county_rows(lines: DataFrame) -> DataFrame:
 def county_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the county lines, write valid rows and quarantine invalid ones.
 
-    Valid rows go to ``<work>/valid`` and rejected lines, with their
-    line_id, to ``<work>/rejected``; the counts of both are printed as job
-    counters.  Returns the valid rows.
+    One pass writes every line partitioned by its ``valid`` flag: typed rows
+    land in ``<work>/valid=true`` and rejected lines, with their line_id, in
+    ``<work>/valid=false``.  The counts of both are printed as job counters.
+    Returns the valid rows.
     """
     out = work_dir(spark, "county-scan")
     parsed = parse_county_lines(_lines(spark, data_dir).select("line_id", "line"), keep=["line_id", "line"])
-    good, bad, obs = split_valid(parsed, "county_scan")
-    good.drop("line").write.mode("overwrite").parquet(f"{out}/valid")
-    bad.select("line_id", "line").write.mode("overwrite").parquet(f"{out}/rejected")
+    obs = Observation("county_scan")
+    stored = parsed.observe(obs, F.count_if(F.col("valid")).alias("valid"),
+                            F.count_if(~F.col("valid")).alias("invalid"))
+    stored = stored.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    stored.write.mode("overwrite").partitionBy("valid").parquet(out)
     counts = obs.get
     print(f"county_delimited_scan: valid={counts['valid']} invalid={counts['invalid']}")
-    return spark.read.parquet(f"{out}/valid")
+    return (spark.read.parquet(out).filter(F.col("valid").cast("string") == F.lit("true"))
+            .select("line_id", "date", "county", "state", "code", "cases", "deaths"))
 
 
 def state_totals(rows: DataFrame) -> DataFrame:
