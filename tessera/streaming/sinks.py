@@ -25,13 +25,46 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def _all_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def _snapshot_path(path: str) -> str:
+    return f"{path}-snapshots"
+
+
+def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Batch rows, starting from the latest compacted snapshot when there is one.
+
+    A snapshot taken up to batch ``n`` stands in for batches ``0..n`` and
+    reads as batch ``n``; only later batch folders are read next to it.
+    """
+    batches = _all_batches(spark, path, schema)
+    try:
+        snaps = spark.read.parquet(_snapshot_path(path))
+    except Exception:  # no snapshot has been written
+        return batches
+    upto = snaps.agg(F.max("upto")).first()[0]
+    snap = snaps.filter(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto))
+    return snap.unionByName(batches.filter(F.col("batch_id") > upto), allowMissingColumns=True)
+
+
+def compact(spark: SparkSession, path: str, folded: DataFrame) -> int:
+    """Write ``folded`` (the table as read now) as a snapshot of ``path``.
+
+    The snapshot is tagged with the last batch id it covers, so later
+    reads fold only the batches after it.  Batch folders are left in
+    place, and a batch replayed after compaction is still read once.
+    Returns the batch id covered.
+    """
+    upto = _all_batches(spark, path, None).agg(F.max("batch_id")).first()[0]
+    folded.drop("batch_id").write.mode("overwrite").parquet(f"{_snapshot_path(path)}/upto={upto}")
+    return int(upto)
+
+
 def counter_sink(path: str, key: list[str], counters: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds each batch's counter deltas per key.
 

@@ -193,3 +193,22 @@ def test_windowed_join_stream_over_batches(spark):
     schema = spark.createDataFrame([], NUM_SCHEMA).schema
     got = streams.windowed_join_stream(spark, folder_stream(spark, landing, schema, 1), out)
     assert as_set(got.select("key", "left_value", "right_value")) == [(1, 1, 1), (2, 4, 8), (3, 9, 27)]
+
+
+def test_compaction_keeps_results(spark):
+    from tessera.streaming.sinks import compact
+    path = tempfile.mkdtemp(prefix="sink-")
+    add, put = counter_sink(f"{path}/c", ["k"], ["n"]), upsert_sink(f"{path}/u")
+    batches = [[("a", 2), ("b", 1)], [("a", 3)], [("b", 4)]]
+    for batch_id, rows in enumerate(batches[:2]):
+        df = spark.createDataFrame(rows, "k string, n long")
+        add(df, batch_id)
+        put(df, batch_id)
+    assert compact(spark, f"{path}/c", read_counters(spark, f"{path}/c", ["k"], ["n"])) == 1
+    compact(spark, f"{path}/u", read_latest(spark, f"{path}/u", ["k"], ["n"]))
+    last = spark.createDataFrame(batches[2], "k string, n long")
+    for sink in (add, put):
+        sink(last, 2)
+        sink(last, 2)
+    assert as_set(read_counters(spark, f"{path}/c", ["k"], ["n"])) == [("a", 5), ("b", 5)]
+    assert as_set(read_latest(spark, f"{path}/u", ["k"], ["n"])) == [("a", 3), ("b", 4)]
