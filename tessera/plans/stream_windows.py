@@ -41,6 +41,30 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
                               work_dir(spark, "running-sum"))
 
 
+def chained_running_sum_stream(spark: SparkSession, numbers: DataFrame, out: str) -> DataFrame:
+    """Running sum (``partial``) and running sum of that (``total``) over an integer stream.
+
+    Both sums continue across micro-batches and restarts: the carry holds
+    the last partial sum and the total so far.
+    """
+    def handle(rows: DataFrame, batch_id: int, carry: dict) -> dict:
+        inner, _ = positions(spark, rows.select("seq", "partial"), [F.col("seq").asc()], "_k",
+                             {"_t": "partial"}, f"{out}/scratch2/batch_id={batch_id}")
+        chained = inner.select("seq", "partial", (F.col("_t") + F.lit(carry["total"])).alias("total"))
+        write_batch(chained, f"{out}/rows", batch_id)
+        return {"total": rows.agg(F.sum("partial")).first()[0]}
+
+    sink = sequenced_sink(out, "msg_id", handle, {"partial": "value"}, ["total"])
+    run_available(numbers.select("msg_id", "value").writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows").drop("batch_id")
+
+
+def chained_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running sum of the running sum of the integer stream, resumable."""
+    return chained_running_sum_stream(spark, table_stream(spark, data_dir, "number_stream"),
+                                      work_dir(spark, "chained-running-sum"))
+
+
 def cumulative_windows_stream(spark: SparkSession, numbers: DataFrame, out: str, length: int = 5,
                               slide: int = 3) -> DataFrame:
     """Count-window sums added to a never-resetting total, over an integer stream.

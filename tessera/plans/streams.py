@@ -138,7 +138,11 @@ def unpivot_cells(df: DataFrame, ids: list[str], columns: list[str]) -> DataFram
 
 def word_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up streamed words in a stored word-count table; return the projected cells."""
-    out = work_dir(spark, "word-lookup")
+    return spark.read.parquet(lookup_cells_to(spark, data_dir, work_dir(spark, "word-lookup")))
+
+
+def lookup_cells_to(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Run the word lookup stream into ``out``; return the folder of its output cells."""
     sentences = table(spark, data_dir, "sentences")
     stored = word_count(sentences.filter(F.col("ts") < F.lit(LOOKUP_CUTOFF).cast("timestamp")),
                         "sentence")
@@ -151,14 +155,26 @@ def word_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["sentence_id", "pos", "word"], ["count"])
     run_available(cells.writeStream.format("parquet").option("path", f"{out}/cells"),
                   f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/cells")
+    return f"{out}/cells"
 
 
 def lookup_counter_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact total (DECIMAL(38,0)) of all counter values returned by the lookup stream."""
-    cells = word_lookup_cells(spark, data_dir)
-    return cells.agg(F.coalesce(F.sum(F.col("column_value").cast("decimal(38,0)")),
-                                F.lit(0).cast("decimal(38,0)")).alias("total"))
+    """Exact running total (DECIMAL(38,0)) of the counter values the lookup stream returns.
+
+    A second streaming query reads the lookup stream's output table as it
+    grows and keeps the total in a checkpointed streaming aggregate; each
+    batch publishes the new total replay-safe.  Before any lookup row
+    arrives the total is 0.
+    """
+    out = work_dir(spark, "lookup-total")
+    cells_path = lookup_cells_to(spark, data_dir, f"{out}/lookup")
+    cells_stream = spark.readStream.schema(spark.read.parquet(cells_path).schema).parquet(cells_path)
+    total = cells_stream.agg(F.sum(F.col("column_value").cast("decimal(38,0)")).alias("total"))
+    run_available(total.writeStream.outputMode("complete").foreachBatch(upsert_sink(f"{out}/total")),
+                  f"{out}/checkpoint")
+    latest = spark.read.parquet(f"{out}/total").orderBy(F.col("batch_id").desc()).limit(1)
+    return latest.agg(F.coalesce(F.max("total"), F.lit(0).cast("decimal(38,0)"))
+                      .cast("decimal(38,0)").alias("total"))
 
 
 def stream_tap_passthrough(spark: SparkSession, data_dir: str, label: str = "tap",

@@ -36,29 +36,34 @@ def previous_carry(spark: SparkSession, carry_path: str, batch_id: int,
     return {k: int(row[0][k]) for k in empty}
 
 
-def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, dict], None],
-                   sums: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, dict], dict | None],
+                   sums: dict[str, str] | None = None,
+                   extra: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function giving rows stream-wide positions and running sums.
 
     ``handle(rows, batch_id, carry)`` receives the batch with ``seq`` (1-based
     over the whole stream) and the running sums ``{output: input}``, plus
-    the carry of earlier batches (``rows`` and the sums' totals).
+    the carry of earlier batches (``rows``, the sums' totals and the
+    ``extra`` totals).  It may return ``{name: batch_total}`` for the
+    ``extra`` names, which are added to the carry for later batches.
     """
     sums = sums or {}
+    extra = extra or []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carry = previous_carry(spark, f"{out}/carry", batch_id, list(sums))
+        carry = previous_carry(spark, f"{out}/carry", batch_id, list(sums) + extra)
         scratch = f"{out}/scratch/batch_id={batch_id}"
         rows, n = positions(spark, batch, [F.col(order_col).asc()], "seq", sums, scratch)
         shifted = rows.withColumn("seq", F.col("seq") + F.lit(carry["rows"]))
         for name in sums:
             shifted = shifted.withColumn(name, F.col(name) + F.lit(carry[name]))
-        handle(shifted, batch_id, carry)
+        added = handle(shifted, batch_id, carry) or {}
         totals = batch.agg(*[F.coalesce(F.sum(F.coalesce(F.col(src).cast("bigint"), F.lit(0))), F.lit(0))
                              .alias(name) for name, src in sums.items()]).first() if sums and n else None
         new = {"rows": carry["rows"] + n,
-               **{name: carry[name] + (int(totals[name]) if totals else 0) for name in sums}}
+               **{name: carry[name] + (int(totals[name]) if totals else 0) for name in sums},
+               **{name: carry[name] + int(added.get(name) or 0) for name in extra}}
         write_batch(spark.createDataFrame([tuple(new.values())],
                                           ", ".join(f"{k} bigint" for k in new)), f"{out}/carry", batch_id)
     return sink

@@ -212,3 +212,17 @@ def test_compaction_keeps_results(spark):
         sink(last, 2)
     assert as_set(read_counters(spark, f"{path}/c", ["k"], ["n"])) == [("a", 5), ("b", 5)]
     assert as_set(read_latest(spark, f"{path}/u", ["k"], ["n"])) == [("a", 3), ("b", 4)]
+
+
+def test_chained_running_sum_stream_restarts(spark):
+    from tessera.plans.stream_windows import chained_running_sum_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = number_rows([1, 2, 3, 4, None, -2])
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    land(landing, "n", rows[:1], NUMBERS, 0)
+    land(landing, "n", rows[1:3], NUMBERS, 1)
+    chained_running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    land(landing, "n", rows[3:], NUMBERS, 2)
+    got = chained_running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    assert [tuple(r) for r in got.orderBy("seq").collect()] == [
+        (1, 1, 1), (2, 3, 4), (3, 6, 10), (4, 10, 20), (5, 10, 30), (6, 8, 38)]
