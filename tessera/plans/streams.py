@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import upper_full
 from tessera.operators.counting import tokens, word_count
 from tessera.plans.search import request_sum
-from tessera.session import table, work_dir
+from tessera.session import path_exists, table, work_dir
 from tessera.streaming.runner import run_available, table_stream
 from tessera.streaming.sinks import (counter_sink, read_counters, read_latest, tap_sink,
                                      upsert_sink)
@@ -243,10 +243,10 @@ def state_query_stream(spark: SparkSession, quotes: DataFrame, out: str) -> Data
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("quote_id", "symbol")
         inner = count_before(spark, rows, "symbol", "quote_id")
-        try:
+        if path_exists(f"{out}/state"):
             earlier = (spark.read.parquet(f"{out}/state").filter(F.col("batch_id") < batch_id)
                        .groupBy("symbol").agg(F.sum("ticks").alias("_prev")))
-        except Exception:  # no batch has written state yet
+        else:
             earlier = spark.createDataFrame([], "symbol string, _prev bigint")
         answers = (inner.join(earlier, "symbol", "left")
                    .select("quote_id", "symbol",

@@ -65,3 +65,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table(spark: SparkSession, folder: str, name: str):
     """Read the Parquet table ``name`` stored as ``folder/name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(path: str) -> bool:
+    """Whether ``path`` (local, HDFS or object-store URI) exists, without a Spark job."""
+    from pyarrow import fs as pafs
+
+    uri = path if "://" in path else f"file://{path.replace('file:', '', 1)}"
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

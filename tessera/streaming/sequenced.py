@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.sequence import positions
+from tessera.session import path_exists
 from tessera.streaming.sinks import write_batch
 
 
@@ -25,10 +26,9 @@ def previous_carry(spark: SparkSession, carry_path: str, batch_id: int,
                    sums: list[str]) -> dict[str, int]:
     """Rows and running totals after the last batch before ``batch_id`` (zeros if none)."""
     empty = {"rows": 0, **{s: 0 for s in sums}}
-    try:
-        carry = spark.read.parquet(carry_path)
-    except Exception:  # no batch has committed a carry yet
+    if not path_exists(carry_path):
         return empty
+    carry = spark.read.parquet(carry_path)
     row = (carry.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc())
            .limit(1).collect())
     if not row:

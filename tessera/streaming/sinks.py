@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
@@ -43,10 +45,9 @@ def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataF
     reads as batch ``n``; only later batch folders are read next to it.
     """
     batches = _all_batches(spark, path, schema)
-    try:
-        snaps = spark.read.parquet(_snapshot_path(path))
-    except Exception:  # no snapshot has been written
+    if not path_exists(_snapshot_path(path)):
         return batches
+    snaps = spark.read.parquet(_snapshot_path(path))
     upto = snaps.agg(F.max("upto")).first()[0]
     snap = snaps.filter(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto))
     return snap.unionByName(batches.filter(F.col("batch_id") > upto), allowMissingColumns=True)
