@@ -207,3 +207,24 @@ def windowed_cumulative_word_count(spark: SparkSession, data_dir: str) -> DataFr
     """Per 2-second window and word, the window's count and the word's running total."""
     return windowed_cumulative_stream(spark, table_stream(spark, data_dir, "sentences"),
                                       work_dir(spark, "windowed-cumulative"))
+
+
+def event_time_sliding_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
+                              slide: str = "3 seconds", lag: str = "5 seconds") -> tuple[DataFrame, int]:
+    """Sliding event-time sums with a watermark of ``lag``; returns (windows, dropped rows).
+
+    Spark advances the watermark between micro-batches, so rows are judged
+    late against the largest ``ts`` of earlier batches (within a batch no
+    row is dropped).  Windows are emitted once the watermark passes their
+    end; the windows still open when the input ends are read from the
+    update-mode output.  The number of rows dropped by the watermark comes
+    from the query's progress reports.
+    """
+    vals = numbers.withWatermark("ts", lag).groupBy(F.window("ts", size, slide).alias("w")) \
+        .agg(F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("sum")) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sum")
+    query = run_available(vals.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/windows")),
+                          f"{out}/checkpoint")
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for progress in query.recentProgress for op in progress.get("stateOperators", []))
+    return read_latest(spark, f"{out}/windows", ["window_start"], ["window_end", "sum"]), dropped

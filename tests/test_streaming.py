@@ -226,3 +226,20 @@ def test_chained_running_sum_stream_restarts(spark):
     got = chained_running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
     assert [tuple(r) for r in got.orderBy("seq").collect()] == [
         (1, 1, 1), (2, 3, 4), (3, 6, 10), (4, 10, 20), (5, 10, 30), (6, 8, 38)]
+
+
+def test_event_time_stream_drops_late_rows(spark):
+    from tessera.plans.stream_windows import event_time_sliding_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    batches = [[(1, epoch + timedelta(seconds=5), 1), (2, epoch + timedelta(seconds=6), 2)],
+               [(3, epoch + timedelta(seconds=30), 4)],
+               [(4, epoch + timedelta(seconds=31), 16)],
+               [(5, epoch + timedelta(seconds=20), 8)]]
+    for i, rows in enumerate(batches):
+        land(landing, "n", rows, NUMBERS, i)
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    windows, dropped = event_time_sliding_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    got = {r.window_start.timestamp(): r.sum for r in windows.collect()}
+    assert got == {3.0: 3, 6.0: 2, 27.0: 20, 30.0: 20}
+    assert dropped == 1
