@@ -35,10 +35,30 @@ def read_compressed_text(spark: SparkSession, path: str, codec: str) -> DataFram
 
 
 def file_headers(spark: SparkSession, path: str, n_bytes: int) -> DataFrame:
-    """``path, head``: the first ``n_bytes`` of every data file below ``path`` as hex."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
-             .option("recursiveFileLookup", "true").load(path))
-    return files.select("path", F.hex(F.substring("content", 1, n_bytes)).alias("head"))
+    """``path, head``: the first ``n_bytes`` (hex) of every data file below ``path``.
+
+    File names come from Spark's listing of the folder; each task then opens
+    its share of the files and reads only their first bytes, so checking a
+    large output costs one small read per file.
+    """
+    names = [p for p in spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
+             .option("recursiveFileLookup", "true").load(path).inputFiles()]
+    files = spark.createDataFrame([(p,) for p in names], "path string")
+
+    def heads(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            out = []
+            for p in batch["path"]:
+                uri = p if "://" in p else f"file://{p.replace('file:', '', 1)}"
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_stream(inner, compression=None) as fh:
+                    out.append(fh.read(n_bytes).hex().upper())
+            yield pd.DataFrame({"path": batch["path"], "head": out})
+
+    return files.mapInPandas(heads, "path string, head string")
 
 
 def check_format(spark: SparkSession, path: str, codec: str) -> int:

@@ -28,7 +28,7 @@ def write_named_text_files(df: DataFrame, folder: str, name_col: str, line_col:
             if name != current:
                 if out is not None:
                     out.close()
-                out = filesystem.open_output_stream(f"{base}/{name}")
+                out = filesystem.open_output_stream(f"{base}/{name}", compression=None)
                 current = name
             out.write(((row[1] or "") + "\n").encode("utf-8"))
         if out is not None:
