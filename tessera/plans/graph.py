@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.counting import top_k
-from tessera.operators.joins import salted_join
+from tessera.operators.joins import hot_keys, salted_join
 from tessera.session import table
 
 REACH_SQL = """
@@ -38,7 +38,8 @@ def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     """
     posters = posts.select("url", "user_id").distinct()
     edges = follows.select("user_id", "follower").distinct()
-    pairs = salted_join(edges, posters, "user_id", "inner", salt_by=["follower"])
+    hot = hot_keys(follows.select("user_id"), "user_id")
+    pairs = salted_join(edges, posters, "user_id", "inner", salt_by=["follower"], hot=hot)
     counts = pairs.groupBy("url").agg(F.countDistinct("follower").alias("reach"))
     urls = posters.select("url").distinct()
     return (urls.join(counts, "url", "left")

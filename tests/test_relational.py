@@ -5,7 +5,7 @@ from itertools import product
 
 import pyspark.sql.functions as F
 
-from tessera.operators.joins import salted_join
+from tessera.operators.joins import hot_keys, salted_join
 from tessera.plans import graph, orders, search
 from tests.conftest import as_set, plan_text
 from tests.schemas import FOLLOWS, GOODS, ORDERS, POSTS, SEARCH, SENTENCES
@@ -64,7 +64,10 @@ def test_salted_join_equals_plain_join(spark):
                                 "k string, i int")
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("x", 3), ("z", 4)], "k string, v int")
     plain = as_set(big.join(small, "k"), ["k", "i", "v"])
-    salted = as_set(salted_join(big, small, "k", fraction=0.1, max_salts=8), ["k", "i", "v"])
+    salted = as_set(salted_join(big, small, "k", fraction=0.1, max_salts=8, min_piece_rows=1),
+                    ["k", "i", "v"])
+    hot = as_set(hot_keys(big, "k", 0.1, 8, min_piece_rows=1))
+    assert hot == [("hot", 8)]
     assert plain == salted
 
 
