@@ -19,10 +19,14 @@ from tessera.streaming.sinks import (counter_sink, read_counters, read_latest, t
                                      upsert_sink)
 from tessera.streaming.state import count_and_max, keyed_fold
 
-# Split point of the word lookup job: sentences before it build the stored
-# table, the rest are looked up as a stream.
+# Split point (UTC) of the word lookup job: sentences before it build the
+# stored table, the rest are looked up as a stream.
 LOOKUP_CUTOFF = "2026-03-01 12:00:00"
 
+
+def _cutoff_utc():
+    return F.to_timestamp(F.lit(LOOKUP_CUTOFF + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+
 _TOK = r"regexp_extract_all(sentence, '[^ \t\n\r\f\x0B]+')"
 
 WORD_COUNT_UPSERT_HASH_SQL = f"""
@@ -144,12 +148,10 @@ def word_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_cells_to(spark: SparkSession, data_dir: str, out: str) -> str:
     """Run the word lookup stream into ``out``; return the folder of its output cells."""
     sentences = table(spark, data_dir, "sentences")
-    stored = word_count(sentences.filter(F.col("ts") < F.lit(LOOKUP_CUTOFF).cast("timestamp")),
-                        "sentence")
+    stored = word_count(sentences.filter(F.col("ts") < _cutoff_utc()), "sentence")
     stored.write.mode("overwrite").parquet(f"{out}/stored")
     stored = spark.read.parquet(f"{out}/stored")
-    stream = table_stream(spark, data_dir, "sentences").filter(
-        F.col("ts") >= F.lit(LOOKUP_CUTOFF).cast("timestamp"))
+    stream = table_stream(spark, data_dir, "sentences").filter(F.col("ts") >= _cutoff_utc())
     hits = tokens(stream, "sentence", ["sentence_id"], with_pos=True).join(stored, "word", "inner")
     cells = unpivot_cells(hits.select("sentence_id", "pos", "word", "count"),
                           ["sentence_id", "pos", "word"], ["count"])
