@@ -92,7 +92,7 @@ def county_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = parsed.observe(obs, F.count_if(F.col("valid")).alias("valid"),
                             F.count_if(~F.col("valid")).alias("invalid"))
     stored = stored.withColumn("line", F.when(~F.col("valid"), F.col("line")))
-    stored.write.mode("overwrite").partitionBy("valid").parquet(out)
+    stored.write.mode("errorifexists").partitionBy("valid").parquet(out)
     counts = obs.get
     print(f"county_delimited_scan: valid={counts['valid']} invalid={counts['invalid']}")
     return (spark.read.parquet(out).filter(F.col("valid").cast("string") == F.lit("true"))
@@ -150,7 +150,7 @@ def county_top_n_per_state(spark: SparkSession, lines: DataFrame, output: str, n
     best = top_n_per_group(rows, ["state"], [F.col("cases").desc(), F.col("line_id").asc()], n)
     best = materialize(spark, best.select("state", "rank", "county", "cases", "line_id"),
                        f"{output}-table")
-    text_sink(best, output, ["state", "county", "cases"], mode="overwrite")
+    text_sink(best, output, ["state", "county", "cases"], mode="errorifexists")
     return best
 
 
@@ -192,7 +192,7 @@ def county_partition_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_county_lines(lines.select("line_id", "line"), keep=["line_id", "line"])
     valid = parsed.filter("valid").select("line_id", "state", "line")
     routed = route_by_dictionary(valid, "state", STATE_BUCKETS, OTHER_BUCKET)
-    routed.select("line_id", "state", "bucket", "line").write.mode("overwrite") \
+    routed.select("line_id", "state", "bucket", "line").write.mode("errorifexists") \
         .partitionBy("bucket").parquet(out)
     return spark.read.parquet(out).select("line_id", "state", "bucket", "line")
 

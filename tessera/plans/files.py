@@ -68,7 +68,7 @@ def pack_files(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     files = direct_children(spark, folder, with_content=True)
     write_file_archive(files, archive)
     manifest = files.select("file_name", F.md5("content").alias("md5"), "size")
-    manifest.write.mode("overwrite").parquet(f"{archive}-manifest")
+    manifest.write.mode("errorifexists").parquet(f"{archive}-manifest")
     return spark.read.parquet(f"{archive}-manifest")
 
 
@@ -85,7 +85,7 @@ def unpack_files(spark: SparkSession, archive: str) -> DataFrame:
     manifest = spark.read.parquet(f"{archive}-manifest")
     mismatched = (unpacked.join(manifest.withColumnRenamed("md5", "packed_md5"), "file_name", "full")
                   .filter(~F.col("md5").eqNullSafe(F.col("packed_md5"))))
-    mismatched.select("file_name", "md5", "packed_md5").write.mode("overwrite") \
+    mismatched.select("file_name", "md5", "packed_md5").write.mode("errorifexists") \
         .parquet(f"{archive}-mismatch")
     print(f"unpack: files with a checksum mismatch = {spark.read.parquet(f'{archive}-mismatch').count()}")
     return unpacked
@@ -143,8 +143,8 @@ def payments_to_orc_files(spark: SparkSession, lines: DataFrame, out: str) -> Da
         "valid", F.size("_p") == len(PAYMENT_COLUMNS))
     good, bad, obs = split_valid(shaped, "payments")
     good.select(*[F.col("_p")[i].alias(c) for i, c in enumerate(PAYMENT_COLUMNS)]) \
-        .write.mode("overwrite").orc(f"{out}/orc")
-    bad.select("line_id", "line").write.mode("overwrite").parquet(f"{out}/rejected")
+        .write.mode("errorifexists").orc(f"{out}/orc")
+    bad.select("line_id", "line").write.mode("errorifexists").parquet(f"{out}/rejected")
     counts = obs.get
     print(f"payments_to_orc: accepted={counts['valid']} rejected={counts['invalid']}")
     return spark.read.orc(f"{out}/orc")

@@ -219,7 +219,7 @@ def event_time_sliding_sum(spark: SparkSession, data_dir: str, size: str = "5 se
     late = F.col("ts") < F.col("prev_ts") - F.expr(f"INTERVAL {lag_seconds} SECONDS")
     flagged = rows.withColumn("late", F.coalesce(late, F.lit(False)))
     out = work_dir(spark, "event-time-sliding")
-    flagged.write.mode("overwrite").parquet(out)
+    flagged.write.mode("errorifexists").parquet(out)
     flagged = spark.read.parquet(out)
     dropped = flagged.filter("late").count()
     print(f"event_time_sliding_sum: rows dropped as too late = {dropped}")
@@ -264,5 +264,5 @@ def branch_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into even and odd branches, each written to its own folder."""
     out = work_dir(spark, "parity-branches")
     routed = parity_branch(_numbers(spark, data_dir).select("msg_id", "value"))
-    routed.filter(F.col("branch").isNotNull()).write.mode("overwrite").partitionBy("branch").parquet(out)
+    routed.filter(F.col("branch").isNotNull()).write.mode("errorifexists").partitionBy("branch").parquet(out)
     return spark.read.parquet(out).select("msg_id", "value", "branch")

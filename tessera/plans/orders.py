@@ -73,7 +73,7 @@ def join_then_sort(spark: SparkSession, orders: DataFrame, goods: DataFrame, out
     The second step reads the first step's files, so it runs only after the
     first step's write has succeeded.
     """
-    join_goods(orders, goods).write.mode("overwrite").parquet(f"{out}/joined")
+    join_goods(orders, goods).write.mode("errorifexists").parquet(f"{out}/joined")
     step2 = spark.read.parquet(f"{out}/joined").select(
         "order_id", "goods_id", "goods_code", "goods_name", "price")
     ordered = step2.orderBy(F.col("order_id").cast("string").asc())

@@ -49,7 +49,7 @@ def chained_running_sum_stream(spark: SparkSession, numbers: DataFrame, out: str
     """
     def handle(rows: DataFrame, batch_id: int, carry: dict) -> dict:
         inner, _ = positions(spark, rows.select("seq", "partial"), [F.col("seq").asc()], "_k",
-                             {"_t": "partial"}, f"{out}/scratch2/batch_id={batch_id}")
+                             {"_t": "partial"}, work_dir(spark, f"chained-batch-{batch_id}"))
         chained = inner.select("seq", "partial", (F.col("_t") + F.lit(carry["total"])).alias("total"))
         write_batch(chained, f"{out}/rows", batch_id)
         return {"total": rows.agg(F.sum("partial")).first()[0]}

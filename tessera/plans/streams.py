@@ -149,7 +149,7 @@ def lookup_cells_to(spark: SparkSession, data_dir: str, out: str) -> str:
     """Run the word lookup stream into ``out``; return the folder of its output cells."""
     sentences = table(spark, data_dir, "sentences")
     stored = word_count(sentences.filter(F.col("ts") < _cutoff_utc()), "sentence")
-    stored.write.mode("overwrite").parquet(f"{out}/stored")
+    stored.write.mode("errorifexists").parquet(f"{out}/stored")
     stored = spark.read.parquet(f"{out}/stored")
     stream = table_stream(spark, data_dir, "sentences").filter(F.col("ts") >= _cutoff_utc())
     hits = tokens(stream, "sentence", ["sentence_id"], with_pos=True).join(stored, "word", "inner")

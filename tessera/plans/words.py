@@ -46,7 +46,7 @@ def word_count_from_lines(spark: SparkSession, lines: DataFrame, column: str,
     The output folder is replaced.  The returned frame reads the written
     lines back, so it shows exactly what the job wrote.
     """
-    text_sink(word_count(lines, column), output, ["word", "count"], mode="overwrite")
+    text_sink(word_count(lines, column), output, ["word", "count"], mode="errorifexists")
     return read_delimited(spark, output, ["word", "count"], ["string", "bigint"])
 
 

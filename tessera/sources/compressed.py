@@ -17,7 +17,7 @@ EXTENSIONS = {GZIP: ".gz", SNAPPY: ".snappy", LZOP: ".lzo"}
 
 def write_compressed_text(df: DataFrame, column: str, path: str, codec: str) -> None:
     """Write ``column`` as text lines compressed with ``codec`` (replaces ``path``)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite") \
+    df.select(F.col(column).alias("value")).write.mode("errorifexists") \
         .option("compression", codec).text(path)
 
 

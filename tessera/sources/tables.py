@@ -16,5 +16,5 @@ def materialize(spark: SparkSession, df: DataFrame, path: str | None = None,
     instead of recomputing the whole plan.
     """
     path = path or work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -26,11 +26,12 @@ def delimited_line(columns: list[str], sep: str = "\t", null_as: str = "") -> F.
 
 
 def text_sink(df: DataFrame, path: str, columns: list[str] | None = None, sep: str = "\t",
-              mode: str = "overwrite", null_as: str = "", compression: str | None = None) -> None:
+              mode: str = "errorifexists", null_as: str = "", compression: str | None = None) -> None:
     """Write ``columns`` of ``df`` as ``sep``-separated text lines.
 
-    ``mode`` is ``overwrite`` (replace the folder), ``errorifexists`` or
-    ``append``; ``compression`` is any Hadoop codec name or class.
+    ``mode`` is Spark's save mode: by default the folder must not exist yet;
+    ``overwrite`` replaces it and ``append`` adds files.  ``compression`` is
+    any Hadoop codec name or class.
     """
     columns = columns or df.columns
     writer = df.select(delimited_line(columns, sep, null_as).alias("value")).write.mode(mode)

@@ -12,6 +12,7 @@ arrival order (for a file source: files land in order).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, d
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = previous_carry(spark, f"{out}/carry", batch_id, list(sums) + extra)
-        scratch = f"{out}/scratch/batch_id={batch_id}"
+        scratch = f"{out}/scratch/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
         rows, n = positions(spark, batch, [F.col(order_col).asc()], "seq", sums, scratch)
         shifted = rows.withColumn("seq", F.col("seq") + F.lit(carry["rows"]))
         for name in sums:

@@ -1,9 +1,11 @@
 """Replay-safe keyed sinks built on ``foreachBatch``.
 
 ``foreachBatch`` delivers each micro-batch at least once: after a failure a
-batch can be delivered again with the same id.  Every sink here writes a
-batch to its own folder ``<path>/batch_id=<id>`` in overwrite mode, so a
-replayed batch replaces its earlier copy instead of being applied twice.
+batch can be delivered again with the same id and the same rows.  Every
+sink here writes a batch to its own folder ``<path>/batch_id=<id>``; a batch
+whose folder is already committed (it holds ``_SUCCESS``) is skipped, so a
+replayed batch is applied once and nothing is ever deleted.  Spark's file
+commit makes a batch's files visible only when its write succeeds.
 Readers fold the batch folders into the current table.
 """
 
@@ -19,12 +21,19 @@ from tessera.session import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
-                partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``path/batch_id=<id>``, replacing a replayed copy."""
-    writer = df.write.mode("overwrite")
+                partition_by: list[str] | None = None) -> bool:
+    """Write one micro-batch to ``path/batch_id=<id>`` unless it is already committed.
+
+    Returns False for a replayed batch that was skipped.
+    """
+    target = f"{path}/batch_id={batch_id}"
+    if path_exists(f"{target}/_SUCCESS"):
+        return False
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+    writer.parquet(target)
+    return True
 
 
 def _all_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -62,7 +71,9 @@ def compact(spark: SparkSession, path: str, folded: DataFrame) -> int:
     Returns the batch id covered.
     """
     upto = _all_batches(spark, path, None).agg(F.max("batch_id")).first()[0]
-    folded.drop("batch_id").write.mode("overwrite").parquet(f"{_snapshot_path(path)}/upto={upto}")
+    target = f"{_snapshot_path(path)}/upto={upto}"
+    if not path_exists(f"{target}/_SUCCESS"):
+        folded.drop("batch_id").write.mode("append").parquet(target)
     return int(upto)
 
 
