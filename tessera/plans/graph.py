@@ -64,3 +64,10 @@ def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     follows = table(spark, data_dir, "follows")
     return follows.groupBy("user_id").agg(F.countDistinct("follower").alias("followers"))
+
+
+def reach_requests(requests: DataFrame, posts: DataFrame, follows: DataFrame) -> DataFrame:
+    """Answer ``request_id, url`` requests with the URL's reach; an unknown URL gets 0."""
+    per_url = reach(posts, follows)
+    return (requests.join(per_url, "url", "left")
+            .select("request_id", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach")))

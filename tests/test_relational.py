@@ -100,3 +100,70 @@ def test_requests(spark, tables):
     # The state counts upper-cased THE: "the" once and "The" twice.
     sums = dict(as_set(search.request_the_sum(spark, f)))
     assert sums == {1: 0, 2: 6, 4: 0, 5: 3, 6: 0}
+
+
+# The sample social graph of the original request example: who posted each
+# URL and who follows whom.  Its expected reaches are 16, 14 and 7.
+SAMPLE_POSTERS = {
+    "foo.com/blog/1": ["sally", "bob", "tim", "george", "nathan"],
+    "engineering.twitter.com/blog/5": ["adam", "david", "sally", "nathan"],
+    "tech.backtype.com/blog/123": ["tim", "mike", "john"],
+}
+SAMPLE_FOLLOWERS = {
+    "sally": ["bob", "tim", "alice", "adam", "jim", "chris", "jai"],
+    "bob": ["sally", "nathan", "jim", "mary", "david", "vivian"],
+    "tim": ["alex"],
+    "nathan": ["sally", "bob", "adam", "harry", "chris", "vivian", "emily", "jordan"],
+    "adam": ["david", "carissa"],
+    "mike": ["john", "bob"],
+    "john": ["alice", "nathan", "jim", "mike", "bob"],
+}
+
+
+def test_reach_requests_on_sample_graph(spark):
+    posts = spark.createDataFrame([(u, p) for u, ps in SAMPLE_POSTERS.items() for p in ps], "url string, user_id string")
+    follows = spark.createDataFrame([(u, f) for u, fs in SAMPLE_FOLLOWERS.items() for f in fs],
+                                    "user_id string, follower string")
+    requests = spark.createDataFrame([(1, "foo.com/blog/1"), (2, "engineering.twitter.com/blog/5"),
+                                      (3, "tech.backtype.com/blog/123"), (4, "unknown.example/x")],
+                                     "request_id long, url string")
+    assert as_set(graph.reach_requests(requests, posts, follows)) == [(1, 16), (2, 14), (3, 7), (4, 0)]
+
+
+def test_names_with_hash_are_not_cut(spark, tables):
+    goods = [("g1", "A#1", "name # with hash", T0)]
+    order_lines = [("o#1", "g1", "1.50#x")]
+    f = tables({"goods": (goods, GOODS), "order_lines": (order_lines, ORDERS)})
+    assert as_set(orders.goods_order_join(spark, f)) == [("g1", "o#1", "1.50#x", "A#1", "name # with hash")]
+
+
+def test_sums_do_not_wrap(spark, tables):
+    import pytest
+    from pyspark.errors import ArithmeticException
+    from tests.schemas import COUNTY
+    from tessera.plans import county
+    big = 9_000_000_000_000_000_000
+    rows = [(1, "f", f"d,a,S,1,{big},0"), (2, "f", f"d,b,S,1,{big},0")]
+    f = tables({"county_lines": (rows, COUNTY)})
+    with pytest.raises(Exception) as err:
+        county.county_state_totals(spark, f)
+    assert "overflow" in str(err.value).lower() or isinstance(err.value, ArithmeticException)
+
+
+# The five sample sentences of the original word-lookup example (one cycle,
+# 36 tokens).  Looking up "cat the dog jumped" gives cat null, the 5, dog
+# null, jumped 1; the upper-cased request sums the THE-only state to 5.
+SAMPLE_SENTENCES = ["the cow jumped over the moon", "the man went to the store and bought some candy",
+                    "four score and seven years ago", "how many apples can you eat",
+                    "to be or not to be the person"]
+
+
+def test_word_lookup_on_sample_sentences(spark):
+    from tessera.operators.counting import word_count
+    sentences = spark.createDataFrame([(s,) for s in SAMPLE_SENTENCES], "sentence string")
+    requests = spark.createDataFrame([(1, "cat the dog jumped")], "request_id long, argument string")
+    got = [(r.word, r["count"]) for r in search.word_lookup(requests, word_count(sentences, "sentence"))
+           .orderBy("pos").collect()]
+    assert got == [("cat", None), ("the", 5), ("dog", None), ("jumped", 1)]
+    upper = spark.createDataFrame([(1, "CAT THE DOG JUMPED")], "request_id long, argument string")
+    assert as_set(search.request_sum(upper, search.term_state(sentences, "THE"))) == [(1, 5)]
