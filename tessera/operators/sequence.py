@@ -28,11 +28,14 @@ def order_rows(spark: SparkSession, df: DataFrame, order: list[Column],
                scratch: str | None = None) -> Ordered:
     """Range-sort ``df`` and tag each row with its task and in-task position.
 
-    The tagged rows are written to ``scratch`` (a new work folder when None)
-    so later passes read one fixed order and a lost executor re-reads files
-    instead of re-sorting.
+    A per-row id is the last sort key, so rows that are equal under
+    ``order`` (such as many redelivered copies of one message) are still
+    spread over several range partitions.  The tagged rows are written to
+    ``scratch`` (a new work folder when None) so later passes read one fixed
+    order and a lost executor re-reads files instead of re-sorting.
     """
-    tagged = df.orderBy(*order).select(
+    tie = df.select("*", F.monotonically_increasing_id().alias("_tie"))
+    tagged = tie.orderBy(*order, F.col("_tie").asc()).drop("_tie").select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"))
     tagged = materialize(spark, tagged, scratch, "ordered")

@@ -104,3 +104,16 @@ def test_quote_windows_fixture(spark, tables):
     assert before == [(1, "A", 0), (4, "A", 1), (7, "A", 2), (10, "A", 3)]
     means = {s: (n, a) for s, n, a in as_set(quotes.mean_price_per_symbol(spark, f))}
     assert means["B"] == (3, 51.0)
+
+
+def test_many_copies_are_spread_and_numbered(spark):
+    from tessera.operators.sequence import positions
+    import pyspark.sql.functions as F
+    # One message delivered 400 times among other rows.
+    rows = [(5, 1)] * 400 + [(i, 2) for i in range(10)]
+    df = spark.createDataFrame(rows, "msg_id long, value int").repartition(8)
+    got, n = positions(spark, df, [F.col("msg_id").asc()], "seq", {"cum": "value"})
+    ordered = got.orderBy("seq").collect()
+    assert n == 410 and [r.seq for r in ordered] == list(range(1, 411))
+    assert [r.msg_id for r in ordered] == sorted(r[0] for r in rows)
+    assert ordered[-1].cum == 400 + 20
