@@ -95,3 +95,11 @@ def test_delimited_scan_positions_from_end(spark):
     fields = [("county", 2, "string"), ("cases", -2, "bigint"), ("deaths", -1, "bigint")]
     got = [tuple(r) for r in delimited_scan(df, "line", ",", fields).collect()]
     assert got == [("c1", 10, 1), ("c2", 30, 2), ("b", None, None)]
+
+
+def test_sample_by_key_ignores_partitioning(spark):
+    from tessera.operators.sampling import sample_by_key
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a = {r.k for r in sample_by_key(df.repartition(3), ["k"], 0.05, 7).collect()}
+    b = {r.k for r in sample_by_key(df.repartition(11), ["k"], 0.05, 7).collect()}
+    assert a == b and abs(len(a) - 1000) <= 5 * 1000 ** 0.5
