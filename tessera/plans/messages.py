@@ -66,21 +66,26 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
         integer_field(obj, "STU_TIME").alias("stu_time"))
 
 
-def student_messages_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, write parsed messages and quarantine malformed ones.
+def parse_stream(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
+    """Parse a message stream into ``out``; malformed messages are quarantined.
 
     One checkpointed query writes both outputs through the exactly-once file
     sink, partitioned by the ``malformed`` flag; a restart resumes after the
-    last committed batch.
+    last committed batch.  Returns the parsed (well-formed) messages.
     """
-    out = work_dir(spark, "student-messages")
-    parsed = parse_messages(table_stream(spark, data_dir, "student_messages"), ["msg_id", "value"])
+    parsed = parse_messages(messages, ["msg_id", "value"])
     run_available(parsed.writeStream.format("parquet").option("path", f"{out}/data")
                   .partitionBy("malformed"), f"{out}/checkpoint")
-    return (spark.read.parquet(f"{out}/data").filter(~F.col("malformed"))
+    return (spark.read.parquet(f"{out}/data").filter(F.col("malformed").cast("string") == F.lit("false"))
             .select("msg_id", "stu_id", "stu_name", "stu_time"))
 
 
+def student_messages_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the student topic, write parsed messages and quarantine malformed ones."""
+    return parse_stream(spark, table_stream(spark, data_dir, "student_messages"),
+                        work_dir(spark, "student-messages"))
+
+
 def register_time_function(spark: SparkSession, name: str = "get_time") -> None:
     """Register the SQL scalar ``name(millis BIGINT) -> STRING`` (UTC formatting)."""
     spark.sql(
@@ -94,14 +99,20 @@ SINK_COLUMNS = ["key", "stu_id", "stu_name", "stu_time"]
 
 
 def student_messages_sql_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous ``INSERT ... SELECT`` from the student topic into a second topic.
+    """Continuous ``INSERT ... SELECT`` from the student topic into a second topic."""
+    return sql_insert_stream(spark, table_stream(spark, data_dir, "student_messages"),
+                             work_dir(spark, "student-insert"))
+
+
+def sql_insert_stream(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
+    """Run the continuous insert over a message stream, publishing into ``out/topic``.
 
     The select runs as Spark SQL over a streaming view and formats the time
     with a registered SQL function; rows are published as JSON messages
-    keyed by student id through a checkpointed exactly-once file sink.
+    keyed by student id through a checkpointed exactly-once file sink, so a
+    restart neither loses nor repeats published rows.
     """
-    out = work_dir(spark, "student-insert")
-    parsed = parse_messages(table_stream(spark, data_dir, "student_messages"), ["msg_id"])
+    parsed = parse_messages(messages, ["msg_id"])
     parsed.filter(~F.col("malformed")).createOrReplaceTempView("student_source")
     register_time_function(spark)
     selected = spark.sql("SELECT stu_id, stu_id, stu_name, get_time(stu_time) FROM student_source")

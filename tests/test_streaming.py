@@ -243,3 +243,37 @@ def test_event_time_stream_drops_late_rows(spark):
     got = {r.window_start.timestamp(): r.sum for r in windows.collect()}
     assert got == {3.0: 3, 6.0: 2, 27.0: 20, 30.0: 20}
     assert dropped == 1
+
+
+MSG_SCHEMA = "msg_id long, ts timestamp, value string"
+
+
+def test_message_jobs_restart_without_loss_or_repeats(spark):
+    from tessera.plans.messages import parse_stream, sql_insert_stream
+    from tests.schemas import MESSAGES
+    landing, out1, out2 = (tempfile.mkdtemp(prefix=p) for p in ("land-", "parse-", "insert-"))
+    # Made-up student messages, one malformed.
+    values = ['{"STU_ID":"a-1","STU_NAME":"A","STU_TIME":0}', '{"STU_ID":"b-2","STU_TIME":1000}',
+              '{"STU_ID":"c', '{"STU_ID":"d-4","STU_NAME":"D","STU_TIME":86400000}']
+    rows = [(i, T0, v) for i, v in enumerate(values)]
+    schema = spark.createDataFrame([], MSG_SCHEMA).schema
+    land(landing, "m", rows[:2], MESSAGES, 0)
+    parse_stream(spark, folder_stream(spark, landing, schema, 1), out1)
+    sql_insert_stream(spark, folder_stream(spark, landing, schema, 1), out2)
+    land(landing, "m", rows[2:], MESSAGES, 1)
+    parsed = parse_stream(spark, folder_stream(spark, landing, schema, 1), out1)
+    published = sql_insert_stream(spark, folder_stream(spark, landing, schema, 1), out2)
+    assert sorted(r.msg_id for r in parsed.collect()) == [0, 1, 3]
+    assert sorted((r.key, r.stu_time) for r in published.collect()) == [
+        ("a-1", "1970年01月01日 00:00:00"), ("b-2", "1970年01月01日 00:00:01"), ("d-4", "1970年01月02日 00:00:00")]
+
+
+def test_symbol_fold_restart(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = [(1, T0, "A", 1.0), (2, T0, "A", 5.0), (3, T0, "B", None), (4, T0, "A", 2.0)]
+    schema = spark.createDataFrame([], "quote_id long, ts timestamp, symbol string, price double").schema
+    land(landing, "q", rows[:2], QUOTES, 0)
+    streams.symbol_fold_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    land(landing, "q", rows[2:], QUOTES, 1)
+    got = as_set(streams.symbol_fold_stream(spark, folder_stream(spark, landing, schema, 1), out))
+    assert got == [("A", 3, 5.0), ("B", 1, None)]
