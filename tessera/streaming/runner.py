@@ -29,12 +29,28 @@ def folder_stream(spark: SparkSession, path: str, schema, max_files: int | None
     return reader.load(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+_SHUFFLE = "spark.sql.shuffle.partitions"
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Process all data available now in one or more micro-batches, then stop.
 
     Progress and state live in ``checkpoint``; running the same writer again
     with the same checkpoint resumes after the last committed batch.
+
+    Streaming state is split into ``state_partitions`` parts (default: the
+    cluster's parallelism, one part per core).  The number is fixed in the
+    checkpoint when the query first starts; the session's own shuffle
+    setting is restored as soon as the query has started.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(_SHUFFLE)
+    spark.conf.set(_SHUFFLE, str(parts))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_SHUFFLE, previous)
     query.awaitTermination()
     return query
