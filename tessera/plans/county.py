@@ -37,6 +37,13 @@ SELECT row_number() OVER (ORDER BY cases DESC, deaths DESC, state)::BIGINT AS ra
 FROM ({STATE_TOTALS_SQL})
 """
 
+# One state per distinct case total; this library keeps the smallest name.
+STATE_TOTALS_ONE_PER_CASES_SQL = f"""
+SELECT row_number() OVER (ORDER BY cases DESC)::BIGINT AS rank, cases, state, deaths FROM (
+  SELECT cases, min(state) AS state, arg_min(deaths, state) AS deaths
+  FROM ({STATE_TOTALS_SQL}) GROUP BY cases)
+"""
+
 COUNTY_TOP1_SQL = f"""
 SELECT state, county, cases, deaths, line_id FROM (
   SELECT *, row_number() OVER (PARTITION BY state ORDER BY cases DESC, line_id) AS r
