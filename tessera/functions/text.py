@@ -28,11 +28,6 @@ def whitespace_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(_TOKEN), 0)
 
 
-def split_keep_empty(text: Column | str, pattern: str) -> Column:
-    """Split on ``pattern`` keeping empty fields, leading and trailing ones too."""
-    return F.split(_col(text), pattern, -1)
-
-
 def single_space_tokens(text: Column | str) -> Column:
     """Split on the single space character only and drop empty tokens.
 

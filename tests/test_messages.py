@@ -69,3 +69,11 @@ def test_topic_round_trip(spark, tmp_path):
                   str(tmp_path / "ckpt"))
     got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {("k1", '{"name":"a","n":1}'), (None, '{"name":"b","n":2}')}
+
+
+def test_format_time_and_split_bounds(spark):
+    from tessera.sources.jdbc import split_bounds
+    df = spark.createDataFrame([(1, 0), (2, 1772323311609), (3, None)], "sid long, t long")
+    got = {r.sid: r.t for r in messages.format_time(df, "t").collect()}
+    assert got == {1: "1970年01月01日 00:00:00", 2: "2026年03月01日 00:01:51", 3: None}
+    assert split_bounds(df, "sid") == (1, 3)
