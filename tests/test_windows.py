@@ -117,3 +117,38 @@ def test_many_copies_are_spread_and_numbered(spark):
     assert n == 410 and [r.seq for r in ordered] == list(range(1, 411))
     assert [r.msg_id for r in ordered] == sorted(r[0] for r in rows)
     assert ordered[-1].cum == 400 + 20
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(0, 25), max_size=30), st.integers(1, 6), st.integers(0, 6))
+def test_span_windows_match_token_model(spark, sizes, slide, extra):
+    from tessera.operators.countwindows import span_window_counts
+    length = slide + extra
+    spans, pos = [], 0
+    for n in sizes:
+        spans.append((pos + 1, pos + n))
+        pos += n
+    total = pos
+    df = spark.createDataFrame(spans or [(1, 0)], "first long, last long")
+    got = as_set(span_window_counts(df, "first", "last", length, slide, total))
+    want = [(k, min(length, k * slide)) for k in range(1, total // slide + 1)]
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.one_of(st.none(), st.integers(-50, 50))), max_size=50),
+       st.integers(1, 6))
+def test_running_sums_match_model(spark, rows, parts):
+    from tessera.operators.sequence import positions
+    import pyspark.sql.functions as F
+    df = spark.createDataFrame(rows or [(0, 0)], "k long, v int").repartition(parts)
+    got, n = positions(spark, df, [F.col("k").asc()], "seq", {"cum": "v"}, prior_max={"prev": "k"})
+    out = got.orderBy("seq").collect()
+    keys = sorted(r[0] for r in (rows or [(0, 0)]))
+    assert n == len(keys) and [r.k for r in out] == keys
+    running, best = 0, None
+    for r in out:
+        running += r.v or 0
+        assert r.cum == running
+        assert r.prev == best
+        best = r.k if best is None else max(best, r.k)
