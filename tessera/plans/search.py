@@ -118,15 +118,28 @@ def term_state(sentences: DataFrame, term: str = "THE") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def request_sum(requests: DataFrame, state: DataFrame) -> DataFrame:
+# Largest state (in words) that request_sum turns into a map literal.
+MAX_STATE_WORDS = 10_000
+
+
+def request_sum(requests: DataFrame, state: DataFrame,
+                max_state_words: int = MAX_STATE_WORDS) -> DataFrame:
     """Per request, the summed state counts of its upper-cased words (0 when none match).
 
-    ``state`` holds ``word, count`` for the few tracked words only, so it is
-    broadcast; the per-request sum is a partial aggregate within each task.
+    ``state`` holds ``word, count`` for the tracked words.  It is counted
+    first: up to ``max_state_words`` words it becomes a map literal and each
+    request is summed in place with no shuffle at all; a larger state is
+    joined instead (tokens exploded, looked up, summed per request).
     """
-    toks = requests.select("request_id", F.explode_outer(
-        whitespace_tokens(upper_full("argument"))).alias("word"))
-    hit = toks.join(F.broadcast(state), "word", "left")
+    words = whitespace_tokens(upper_full("argument"))
+    if state.count() <= max_state_words:
+        pairs = [x for row in state.select("word", "count").collect() for x in (F.lit(row[0]), F.lit(row[1]))]
+        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")
+        total = F.aggregate(F.coalesce(words, F.array().cast("array<string>")), F.lit(0).cast("bigint"),
+                            lambda acc, w: acc + F.coalesce(F.try_element_at(lookup, w), F.lit(0)).cast("bigint"))
+        return requests.select("request_id", total.alias("total"))
+    toks = requests.select("request_id", F.explode_outer(words).alias("word"))
+    hit = toks.join(state, "word", "left")
     return hit.groupBy("request_id").agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total"))
 

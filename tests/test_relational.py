@@ -167,3 +167,14 @@ def test_word_lookup_on_sample_sentences(spark):
     assert got == [("cat", None), ("the", 5), ("dog", None), ("jumped", 1)]
     upper = spark.createDataFrame([(1, "CAT THE DOG JUMPED")], "request_id long, argument string")
     assert as_set(search.request_sum(upper, search.term_state(sentences, "THE"))) == [(1, 5)]
+
+
+def test_request_sum_map_and_join_paths_agree(spark):
+    state = spark.createDataFrame([("THE", 3), ("CAT", 2)], "word string, count bigint")
+    requests = spark.createDataFrame([(1, "the cat the"), (2, ""), (3, "dog"), (4, "Cat")],
+                                     "request_id long, argument string")
+    small = as_set(search.request_sum(requests, state))
+    joined = as_set(search.request_sum(requests, state, max_state_words=0))
+    assert small == joined == [(1, 8), (2, 0), (3, 0), (4, 2)]
+    empty = spark.createDataFrame([], "word string, count bigint")
+    assert as_set(search.request_sum(requests, empty)) == [(1, 0), (2, 0), (3, 0), (4, 0)]
