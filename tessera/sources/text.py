@@ -42,10 +42,15 @@ def text_sink(df: DataFrame, path: str, columns: list[str] | None = None, sep: s
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], types: list[str],
                    sep: str = "\t") -> DataFrame:
-    """Read lines written by :func:`text_sink` back into typed columns."""
+    """Read lines written by :func:`text_sink` back into typed columns.
+
+    An empty field reads as null in a typed column and as the empty string
+    in a string column.
+    """
     parts = F.split(F.col("value"), sep, -1)
     return spark.read.text(path).select(
-        *[parts.getItem(i).cast(t).alias(n) for i, (n, t) in enumerate(zip(names, types))])
+        *[(parts.getItem(i) if t == "string" else parts.getItem(i).try_cast(t)).alias(n)
+          for i, (n, t) in enumerate(zip(names, types))])
 
 
 def tagged_scan(spark: SparkSession, folder: str, rules: list[tuple[str, str]], default: str,
@@ -62,3 +67,11 @@ def tagged_scan(spark: SparkSession, folder: str, rules: list[tuple[str, str]],
         tag = F.when(F.col("file_name").contains(needle), F.lit(name)).otherwise(tag)
     parts = F.split(F.col("value"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
     return lines.select(tag.alias("tag"), *[parts.getItem(i).alias(f"f{i + 1}") for i in range(fields)])
+
+
+def timestamped_path(base: str, when=None) -> str:
+    """``base/<yyyyMMdd-HHmmss-ffffff>``: a new output folder per run (UTC)."""
+    import datetime as dt
+
+    stamp = (when or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d-%H%M%S-%f")
+    return f"{base.rstrip('/')}/{stamp}"

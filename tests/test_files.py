@@ -115,3 +115,20 @@ def test_tagged_scan(spark):
         fh.write("o1|g1|1.50\no2||\n")
     got = as_set(tagged_scan(spark, root, [("goods", "goods")], "order"))
     assert got == [("goods", "g1", "SKU", "name"), ("order", "o1", "g1", "1.50"), ("order", "o2", "", "")]
+
+
+def test_text_sink_modes(spark):
+    import datetime as dt
+
+    import pytest
+
+    from tessera.sources.text import read_delimited, text_sink, timestamped_path
+    root = tempfile.mkdtemp(prefix="sink-")
+    when = dt.datetime(2026, 3, 1, 12, 0, 0, 5, tzinfo=dt.timezone.utc)
+    out = timestamped_path(root, when)
+    assert out.endswith("/20260301-120000-000005")
+    df = spark.createDataFrame([("a", None), (None, 2)], "w string, n bigint")
+    text_sink(df, out)
+    assert as_set(read_delimited(spark, out, ["w", "n"], ["string", "bigint"])) == [("", 2), ("a", None)]
+    with pytest.raises(Exception):
+        text_sink(df, out)
