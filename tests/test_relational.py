@@ -102,8 +102,8 @@ def test_requests(spark, tables):
     assert sums == {1: 0, 2: 6, 4: 0, 5: 3, 6: 0}
 
 
-# The sample social graph of the original request example: who posted each
-# URL and who follows whom.  Its expected reaches are 16, 14 and 7.
+# A small sample social graph: who posted each URL and who follows whom.
+# Its expected reaches are 16, 14 and 7.
 SAMPLE_POSTERS = {
     "foo.com/blog/1": ["sally", "bob", "tim", "george", "nathan"],
     "engineering.twitter.com/blog/5": ["adam", "david", "sally", "nathan"],
@@ -150,9 +150,9 @@ def test_sums_do_not_wrap(spark, tables):
     assert "overflow" in str(err.value).lower() or isinstance(err.value, ArithmeticException)
 
 
-# The five sample sentences of the original word-lookup example (one cycle,
-# 36 tokens).  Looking up "cat the dog jumped" gives cat null, the 5, dog
-# null, jumped 1; the upper-cased request sums the THE-only state to 5.
+# Five sample sentences (36 tokens).  Looking up "cat the dog jumped" gives
+# cat null, the 5, dog null, jumped 1; the upper-cased request sums the
+# THE-only state to 5.
 SAMPLE_SENTENCES = ["the cow jumped over the moon", "the man went to the store and bought some candy",
                     "four score and seven years ago", "how many apples can you eat",
                     "to be or not to be the person"]
