@@ -9,7 +9,7 @@ from tessera.operators.ranking import (global_rank, position_in_group, top_n_per
                                        top_one_per_group)
 from tessera.operators.records import parse_county_lines
 from tessera.session import table, work_dir
-from tessera.sources.tables import materialize
+from tessera.sources.tables import materialize, report_counters
 from tessera.sources.text import text_sink
 
 # Reference SQL (DuckDB): the valid county rows.  A line is valid when it has
@@ -101,7 +101,8 @@ def county_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored.withColumn("line", F.when(~F.col("valid"), F.col("line")))
     stored.write.mode("errorifexists").partitionBy("valid").parquet(out)
     counts = obs.get
-    print(f"county_delimited_scan: valid={counts['valid']} invalid={counts['invalid']}")
+    report_counters(spark, f"{out}-counters", "county_delimited_scan",
+                    {"valid": counts["valid"], "invalid": counts["invalid"]})
     return (spark.read.parquet(out).filter(F.col("valid").cast("string") == F.lit("true"))
             .select("line_id", "date", "county", "state", "code", "cases", "deaths"))
 

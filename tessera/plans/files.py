@@ -11,6 +11,7 @@ from tessera.sources import compressed as cz
 from tessera.sources.files import direct_children, write_named_text_files
 from tessera.sources.hadoop import (read_sequence, write_file_archive, write_map_files,
                                     write_sequence_pairs, write_sequence_values)
+from tessera.sources.tables import report_counters
 from tessera.sources.text import delimited_line, text_scan, text_sink
 
 TEXT_LINES_SQL = "SELECT file_name, line FROM county_lines"
@@ -87,7 +88,8 @@ def unpack_files(spark: SparkSession, archive: str) -> DataFrame:
                   .filter(~F.col("md5").eqNullSafe(F.col("packed_md5"))))
     mismatched.select("file_name", "md5", "packed_md5").write.mode("errorifexists") \
         .parquet(f"{archive}-mismatch")
-    print(f"unpack: files with a checksum mismatch = {spark.read.parquet(f'{archive}-mismatch').count()}")
+    report_counters(spark, f"{archive}-mismatch-counters", "unpack_files",
+                    {"checksum_mismatch": spark.read.parquet(f"{archive}-mismatch").count()})
     return unpacked
 
 
@@ -146,7 +148,8 @@ def payments_to_orc_files(spark: SparkSession, lines: DataFrame, out: str) -> Da
         .write.mode("errorifexists").orc(f"{out}/orc")
     bad.select("line_id", "line").write.mode("errorifexists").parquet(f"{out}/rejected")
     counts = obs.get
-    print(f"payments_to_orc: accepted={counts['valid']} rejected={counts['invalid']}")
+    report_counters(spark, f"{out}/counters", "payments_to_orc",
+                    {"accepted": counts["valid"], "rejected": counts["invalid"]})
     return spark.read.orc(f"{out}/orc")
 
 

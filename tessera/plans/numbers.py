@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators.countwindows import window_collect, window_sum
 from tessera.operators.sequence import positions
 from tessera.session import table, work_dir
+from tessera.sources.tables import report_counters
 
 # DuckDB reference SQL.  Positions follow msg_id; copies are identical, so
 # the order among them does not matter.
@@ -221,8 +222,8 @@ def event_time_sliding_sum(spark: SparkSession, data_dir: str, size: str = "5 se
     out = work_dir(spark, "event-time-sliding")
     flagged.write.mode("errorifexists").parquet(out)
     flagged = spark.read.parquet(out)
-    dropped = flagged.filter("late").count()
-    print(f"event_time_sliding_sum: rows dropped as too late = {dropped}")
+    report_counters(spark, f"{out}-counters", "event_time_sliding_sum",
+                    {"dropped_late": flagged.filter("late").count()})
     kept = flagged.filter(~F.col("late"))
     return (kept.groupBy(F.window("ts", size, slide).alias("w"))
             .agg(F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("sum"))

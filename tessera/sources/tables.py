@@ -18,3 +18,15 @@ def materialize(spark: SparkSession, df: DataFrame, path: str | None = None,
     path = path or work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def report_counters(spark: SparkSession, out: str, job: str, counters: dict[str, int]) -> None:
+    """Print a job's counters and store them as ``counter_name, value`` rows in ``out``.
+
+    ``out`` is a new folder next to the job's output (for example
+    ``<output>-counters``), so the counts stay with the run that made them.
+    """
+    print(f"{job}: " + " ".join(f"{k}={v}" for k, v in counters.items()))
+    rows = [(job, k, int(v)) for k, v in counters.items()]
+    spark.createDataFrame(rows, "job string, counter_name string, value bigint") \
+        .coalesce(1).write.mode("errorifexists").parquet(out)

@@ -69,3 +69,10 @@ def test_top3_plan_limits_before_shuffle(spark, data_root):
     from tessera.operators.ranking import top_n_per_group
     plan = plan_text(top_n_per_group(rows, ["state"], [F.col("cases").desc()], 3))
     assert "WindowGroupLimit" in plan
+
+
+def test_counters_are_printed_and_stored(spark, tmp_path, capsys):
+    from tessera.sources.tables import report_counters
+    report_counters(spark, str(tmp_path / "c"), "scan", {"valid": 4, "invalid": 6})
+    assert "scan: valid=4 invalid=6" in capsys.readouterr().out
+    assert as_set(spark.read.parquet(str(tmp_path / "c"))) == [("scan", "invalid", 6), ("scan", "valid", 4)]
