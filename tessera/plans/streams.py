@@ -198,6 +198,36 @@ def dedup_stream(spark: SparkSession, messages: DataFrame, out: str, key: str =
     return spark.read.parquet(f"{out}/rows")
 
 
+def dedup_precombined_stream(spark: SparkSession, messages: DataFrame, out: str, key: str = "msg_id",
+                             ts: str = "ts") -> DataFrame:
+    """Write each ``key`` once, collapsing copies inside each micro-batch first.
+
+    Each batch is deduplicated as a batch query, whose aggregate runs
+    partially in every task, so a message delivered very many times costs
+    one row per task before the shuffle.  A redelivered copy carries the
+    same ``ts`` as its first delivery, so ids already written are looked up
+    only among earlier output rows inside this batch's ``ts`` range.
+    Committed batch folders are skipped on replay.
+    """
+    from tessera.streaming.sinks import write_batch
+
+    rows_path = f"{out}/rows"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        unique = batch.dropDuplicates([key])
+        if path_exists(rows_path):
+            bounds = unique.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+            if bounds.lo is not None:
+                seen = (spark.read.parquet(rows_path)
+                        .filter((F.col("batch_id") < batch_id) & F.col(ts).between(bounds.lo, bounds.hi))
+                        .select(key).distinct())
+                unique = unique.join(seen, key, "left_anti")
+        write_batch(unique, rows_path, batch_id)
+
+    run_available(messages.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    return spark.read.parquet(rows_path).drop("batch_id")
+
+
 def drop_replayed_messages(spark: SparkSession, data_dir: str, lag: str = "3 hours") -> DataFrame:
     """Drop redelivered integer messages by id; the seen-id state expires after ``lag``."""
     rows = dedup_stream(spark, table_stream(spark, data_dir, "number_stream"),
@@ -291,3 +321,10 @@ def windowed_square_cube_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squares joined with cubes per key and 5-second window, as a stream-stream join."""
     return windowed_join_stream(spark, table_stream(spark, data_dir, "number_stream"),
                                 work_dir(spark, "square-cube-join"))
+
+
+def drop_replayed_messages_precombined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop redelivered integer messages, collapsing copies within each batch first."""
+    rows = dedup_precombined_stream(spark, table_stream(spark, data_dir, "number_stream"),
+                                    work_dir(spark, "dedup-precombined"))
+    return rows.select("msg_id", "ts", "value")

@@ -277,3 +277,15 @@ def test_symbol_fold_restart(spark):
     land(landing, "q", rows[2:], QUOTES, 1)
     got = as_set(streams.symbol_fold_stream(spark, folder_stream(spark, landing, schema, 1), out))
     assert got == [("A", 3, 5.0), ("B", 1, None)]
+
+
+def test_precombined_dedup_across_batches(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    hot = (7, T0 + timedelta(minutes=7), 70)
+    batches = [[(1, T0, 1), hot, hot, hot], [hot] * 50 + [(2, T0 + timedelta(minutes=1), 2)],
+               [(3, T0 + timedelta(minutes=2), 3), (1, T0, 1), hot]]
+    for i, rows in enumerate(batches):
+        land(landing, "n", rows, NUMBERS, i)
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    got = streams.dedup_precombined_stream(spark, folder_stream(spark, landing, schema, 1), out)
+    assert as_set(got.select("msg_id", "value")) == [(1, 1), (2, 2), (3, 3), (7, 70)]
