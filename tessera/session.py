@@ -16,19 +16,27 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+def build_session(master: str | None = "local[*]", app_name: str = "tessera",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``master`` None leaves the master to ``spark-submit``.  The shuffle
+    partition count is set only when given; on a cluster size it so a
+    shuffle partition holds 100-200 MB.  Extra settings are passed as
+    keyword arguments with dots written as double underscores.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

@@ -103,3 +103,13 @@ def test_sample_by_key_ignores_partitioning(spark):
     a = {r.k for r in sample_by_key(df.repartition(3), ["k"], 0.05, 7).collect()}
     b = {r.k for r in sample_by_key(df.repartition(11), ["k"], 0.05, 7).collect()}
     assert a == b and abs(len(a) - 1000) <= 5 * 1000 ** 0.5
+
+
+def test_cli_runs_a_job(spark, tables, capsys):
+    from tessera.cli import main, resolve
+    rows = [(1, T0, "b a b"), (2, T0, None)]
+    folder = tables({"sentences": (rows, SENTENCES)})
+    assert resolve("words.word_count_top3") is words.word_count_top3
+    main(["words.word_count_top3", folder, "--show", "5"])
+    out = capsys.readouterr().out
+    assert "|b   |2    |" in out and "|a   |1    |" in out
