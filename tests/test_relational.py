@@ -178,3 +178,12 @@ def test_request_sum_map_and_join_paths_agree(spark):
     assert small == joined == [(1, 8), (2, 0), (3, 0), (4, 2)]
     empty = spark.createDataFrame([], "word string, count bigint")
     assert as_set(search.request_sum(requests, empty)) == [(1, 0), (2, 0), (3, 0), (4, 0)]
+
+
+def test_small_state_request_sum_does_not_shuffle(spark, tables):
+    f = search_folder(tables)
+    from tessera.session import table
+    state = spark.createDataFrame([("THE", 3)], "word string, count bigint")
+    requests = table(spark, f, "search_log").select(F.col("log_id").alias("request_id"),
+                                                    F.col("query").alias("argument"))
+    assert "Exchange" not in plan_text(search.request_sum(requests, state))
