@@ -33,16 +33,18 @@ def latest_per_key(df: DataFrame, key: str, order: list[str | Column],
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left outer join of ``facts`` against a dimension with one row per key.
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS, how: str = "left") -> DataFrame:
+    """Join ``facts`` against a dimension with one row per key (left outer by default).
 
     The dimension is counted first; it is broadcast only when it has at most
     ``max_broadcast_rows`` rows, otherwise the join shuffles both sides.
-    Every fact row appears exactly once; misses keep nulls.
+    With ``how="left"`` every fact row appears exactly once and misses keep
+    nulls.  Count a dimension that is already written (or cheap to
+    recompute), since the join reads it again.
     """
     n = dim.count()
     side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return facts.join(side, key, "left")
+    return facts.join(side, key, how)
 
 
 # Smallest piece a hot key is split into: below this a single task copes.

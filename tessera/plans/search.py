@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import append_suffix, upper_full, whitespace_tokens
 from tessera.operators.counting import tokens, top_k, word_count
+from tessera.operators.joins import lookup_join
 from tessera.session import table
+from tessera.sources.tables import materialize
 
 # The decoration appended to every request argument.
 EXCLAIM_SUFFIX = "!!!!!!!!@@@@@@@$$$$$$$$$"
@@ -97,15 +99,22 @@ def exclaim_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_lookup(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Split each request into words and attach each word's count (null if unknown).
 
-    ``requests`` has ``request_id, argument``; ``counts`` has ``word, count``.
+    ``requests`` has ``request_id, argument``; ``counts`` has ``word, count``
+    (one row per word).  The counts are broadcast when their row count is
+    within the lookup limit, so the request tokens are never shuffled.
     """
     toks = tokens(requests, "argument", ["request_id"], with_pos=True)
-    return toks.join(counts, "word", "left").select("request_id", "pos", "word", "count")
+    return lookup_join(toks, counts, "word").select("request_id", "pos", "word", "count")
 
 
 def search_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts of the sentences looked up for every word of every search."""
-    counts = word_count(table(spark, data_dir, "sentences"), "sentence")
+    """Word counts of the sentences looked up for every word of every search.
+
+    The counts are written once, so counting them for the broadcast check
+    does not recompute the word count.
+    """
+    counts = materialize(spark, word_count(table(spark, data_dir, "sentences"), "sentence"),
+                         name="sentence-word-counts")
     requests = (_log(spark, data_dir).filter(F.col("query").isNotNull())
                 .select(F.col("log_id").alias("request_id"), F.col("query").alias("argument")))
     return word_lookup(requests, counts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import upper_full
 from tessera.operators.counting import tokens, word_count
+from tessera.operators.joins import lookup_join
 from tessera.plans.search import request_sum
 from tessera.session import path_exists, table, work_dir
 from tessera.streaming.runner import run_available, table_stream
@@ -152,7 +153,8 @@ def lookup_cells_to(spark: SparkSession, data_dir: str, out: str) -> str:
     stored.write.mode("errorifexists").parquet(f"{out}/stored")
     stored = spark.read.parquet(f"{out}/stored")
     stream = table_stream(spark, data_dir, "sentences").filter(F.col("ts") >= _cutoff_utc())
-    hits = tokens(stream, "sentence", ["sentence_id"], with_pos=True).join(stored, "word", "inner")
+    hits = lookup_join(tokens(stream, "sentence", ["sentence_id"], with_pos=True), stored, "word",
+                       how="inner")
     cells = unpivot_cells(hits.select("sentence_id", "pos", "word", "count"),
                           ["sentence_id", "pos", "word"], ["count"])
     run_available(cells.writeStream.format("parquet").option("path", f"{out}/cells"),
