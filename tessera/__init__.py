@@ -11,6 +11,7 @@ Subpackages:
   stateful functions
 * ``plans``      end-to-end jobs that read named tables from a folder and
   return their result as a DataFrame
+* ``cli``        run one job from the command line or ``spark-submit``
 """
 
 __version__ = "0.1.0"
