@@ -60,8 +60,8 @@ def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, d
         for name in sums:
             shifted = shifted.withColumn(name, F.col(name) + F.lit(carry[name]))
         added = handle(shifted, batch_id, carry) or {}
-        totals = batch.agg(*[F.coalesce(F.sum(F.coalesce(F.col(src).cast("bigint"), F.lit(0))), F.lit(0))
-                             .alias(name) for name, src in sums.items()]).first() if sums and n else None
+        totals = rows.agg(*[F.coalesce(F.sum(F.coalesce(F.col(src).cast("bigint"), F.lit(0))), F.lit(0))
+                            .alias(name) for name, src in sums.items()]).first() if sums and n else None
         new = {"rows": carry["rows"] + n,
                **{name: carry[name] + (int(totals[name]) if totals else 0) for name in sums},
                **{name: carry[name] + int(added.get(name) or 0) for name in extra}}
