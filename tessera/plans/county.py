@@ -177,10 +177,11 @@ def county_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = county_rows(_lines(spark, data_dir))
     order = [F.col("cases").desc(), F.col("line_id").asc()]
     pos = position_in_group(spark, rows, ["state"], order, "pos", f"{out}/ranked")
-    result = pos.select("state", "pos", "county", "cases", "deaths", "line_id")
-    result = result.orderBy(F.col("state").asc(), F.col("pos").asc())
-    text_sink(result, f"{out}/text")
-    return result
+    result = materialize(spark, pos.select("state", "pos", "county", "cases", "deaths", "line_id"),
+                         f"{out}/positions")
+    ordered = result.orderBy(F.col("state").asc(), F.col("pos").asc())
+    text_sink(ordered, f"{out}/text")
+    return ordered
 
 
 def route_by_dictionary(df: DataFrame, column: str, mapping: dict[str, int], default: int,
