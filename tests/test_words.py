@@ -113,3 +113,11 @@ def test_cli_runs_a_job(spark, tables, capsys):
     main(["words.word_count_top3", folder, "--show", "5"])
     out = capsys.readouterr().out
     assert "|b   |2    |" in out and "|a   |1    |" in out
+
+
+def test_cli_writes_result(spark, tables, tmp_path):
+    from tessera.cli import main
+    folder = tables({"sentences": ([(1, T0, "x y x")], SENTENCES)})
+    out = str(tmp_path / "result")
+    main(["words.word_count_top3", folder, "--out", out])
+    assert as_set(spark.read.parquet(out)) == [(1, "x", 2), (2, "y", 1)]
