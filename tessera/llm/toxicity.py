@@ -59,70 +59,93 @@ def ngram_slots(text: str | None) -> np.ndarray:
     return mixed >> np.uint32(32 - SLOT_BITS)
 
 
-def fit(slots: list[np.ndarray], labels: np.ndarray, smoothing: float = 1.0, least_texts: int = 10,
-        strong: float = 1.0, penalty: float = 1e-3, steps: int = 60) -> ToxicityModel:
-    """Fit the classifier on distinct slots per text and 0/1 labels.
-
-    Without rows of both classes, every text gets the same score.  N-grams
-    found in fewer than ``least_texts`` texts, or with a log-count ratio
-    nearer to 0 than ``strong``, tell the classes apart too poorly and are
-    left out.
+def log_count_ratios(seen: np.ndarray, seen_toxic: np.ndarray, texts: int, toxic: int,
+                     smoothing: float = 1.0) -> np.ndarray:
+    """How much likelier each n-gram is in a toxic text than in another, as a logarithm."""
+    return np.log((seen_toxic + smoothing) / (toxic + 2 * smoothing)) \
+        - np.log((seen - seen_toxic + smoothing) / (texts - toxic + 2 * smoothing))
+
+
+def fit(ratios: np.ndarray, features: list[np.ndarray], labels: np.ndarray, penalty: float = 1e-3,
+        steps: int = 200) -> tuple[np.ndarray, float]:
+    """Logistic regression on features with the value ``ratios``; returns their weights and the intercept.
+
+    ``features`` holds each text's distinct features as positions in
+    ``ratios``.  Nesterov's accelerated gradient is used; its step comes from
+    the largest eigenvalue of the features' Gram matrix, found by iteration.
     """
-    size = 1 << SLOT_BITS
-    labels = np.asarray(labels, dtype=np.float64)
-    toxic = labels.sum()
-    share = (toxic + smoothing) / (len(labels) + 2 * smoothing)
-    intercept = float(np.log(share / (1 - share)))
-    if toxic in (0, len(labels)):
-        return ToxicityModel(np.empty(0, dtype=np.int64), np.empty(0), intercept)
-    rows = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    cols = np.concatenate(slots).astype(np.int64)
-    seen = np.bincount(cols, minlength=size)
-    in_toxic = np.bincount(cols, weights=labels[rows], minlength=size)
-    ratio = np.log((in_toxic + smoothing) / (toxic + 2 * smoothing)) \
-        - np.log((seen - in_toxic + smoothing) / (len(labels) - toxic + 2 * smoothing))
-    ratio[(seen < least_texts) | (np.abs(ratio) < strong)] = 0
-    used = ratio[cols] != 0
-    rows, cols = rows[used], cols[used]
-    kinds, cols = np.unique(cols, return_inverse=True)
-    values = ratio[kinds][cols]
-    # Nesterov's accelerated gradient; the step comes from the largest squared row norm.
-    step = 1 / (0.25 * (1 + np.bincount(rows, weights=values ** 2, minlength=len(labels)).max()) + penalty)
-    weights = previous = np.zeros(len(kinds) + 1)
-    weights[-1] = intercept
+    texts = len(labels)
+    if not texts:
+        return np.zeros(len(ratios)), 0.0
+    rows = np.repeat(np.arange(texts), [len(f) for f in features])
+    cols = np.concatenate([*features, np.empty(0)]).astype(np.int64)
+    values = ratios[cols]
+    direction = np.ones(texts)
+    for _ in range(20):
+        gram = direction.sum() + np.bincount(rows, weights=values * np.bincount(
+            cols, weights=values * direction[rows], minlength=len(ratios))[cols], minlength=texts)
+        largest = np.linalg.norm(gram) / np.linalg.norm(direction)
+        direction = gram / np.linalg.norm(gram)
+    step = 1 / (0.3 * largest + penalty * texts)
+    weights = np.zeros(len(ratios) + 1)
+    share = (labels.sum() + 1) / (texts + 2)
+    weights[-1] = np.log(share / (1 - share))
+    previous = weights
     for t in range(steps):
         ahead = weights + t / (t + 3) * (weights - previous)
-        margin = ahead[-1] + np.bincount(rows, weights=values * ahead[cols], minlength=len(labels))
+        margin = ahead[-1] + np.bincount(rows, weights=values * ahead[cols], minlength=texts)
         error = 1 / (1 + np.exp(-margin)) - labels
-        slope = np.append(np.bincount(cols, weights=values * error[rows], minlength=len(kinds)), error.sum())
-        slope[:-1] += penalty * len(labels) * ahead[:-1]
+        slope = np.append(np.bincount(cols, weights=values * error[rows], minlength=len(ratios)), error.sum())
+        slope[:-1] += penalty * texts * ahead[:-1]
         previous, weights = weights, ahead - step * slope
-    return ToxicityModel(kinds, weights[:-1] * ratio[kinds], float(weights[-1]))
+    return weights[:-1] * ratios, float(weights[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+          text_col: str = "text", label_col: str = "toxic", least_texts: int = 10,
+          strong: float = 1.0) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1 (null included) are ignored, as are labels of
     documents that ``docs`` lacks.  The chosen ids are bounded by
     ``max_rows``, so they are broadcast and the texts are never shuffled.
+
+    N-grams found in fewer than ``least_texts`` texts, or with a log-count
+    ratio nearer to 0 than ``strong``, tell the classes apart too poorly and
+    are left out.  They are counted on the executors, and only what is left
+    of each text is gathered for the fit.  Without labels of both kinds every
+    text gets the same score.
     """
     chosen = (labels.filter(F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
-    def distinct_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
+        for rows in batches:
+            for text, label in zip(rows["text"], rows["label"]):
+                counts[label, np.unique(ngram_slots(text))] += 1
+        slots = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame({"slot": slots, "seen": counts[:, slots].sum(axis=0), "seen_toxic": counts[1, slots]})
+
+    sizes = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counts = (sample.select("text", "label").mapInPandas(count_slots, "slot bigint, seen bigint, seen_toxic bigint")
+              .groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("seen_toxic").alias("seen_toxic"))
+              .filter(F.col("seen") >= least_texts).toPandas().sort_values("slot"))
+    ratios = log_count_ratios(counts["seen"].to_numpy(), counts["seen_toxic"].to_numpy(), *sizes)
+    telling = np.abs(ratios) >= (strong if 0 < sizes[1] < sizes[0] else np.inf)
+    slots, ratios = counts["slot"].to_numpy()[telling], ratios[telling]
+
+    def find_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"], "label": rows["label"],
-                                "slots": [np.unique(ngram_slots(t)).astype(np.int32) for t in rows["text"]]})
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    sample = (texts.join(F.broadcast(chosen), "id")
-              .mapInPandas(distinct_slots, f"id {id_type}, label int, slots array<int>")
-              .toPandas().sort_values("id", kind="stable"))
-    return fit(list(sample["slots"]), sample["label"].to_numpy())
+            yield pd.DataFrame({"id": rows["id"], "label": rows["label"], "features": [
+                np.flatnonzero(np.isin(slots, ngram_slots(t))).astype(np.int32) for t in rows["text"]]})
+
+    id_type = sample.schema["id"].dataType.simpleString()
+    texts = (sample.mapInPandas(find_features, f"id {id_type}, label int, features array<int>")
+             .toPandas().sort_values("id", kind="stable"))
+    return ToxicityModel(slots, *fit(ratios, list(texts["features"]), texts["label"].to_numpy(dtype=np.float64)))
 
 
 def toxicity_score(model: ToxicityModel):
