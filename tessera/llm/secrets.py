@@ -41,6 +41,8 @@ LEAST_CHARACTERS = 8
 
 #: Share of equally likely characters that each model is mixed with: a random string may use any character.
 RANDOM_UNIFORM, ORDINARY_UNIFORM = 0.5, 0.01
+#: How many transitions the overall frequencies of the characters count for.
+BACKING = 20
 
 Span = tuple[int, int, int]
 
@@ -66,12 +68,16 @@ def transitions(text: str) -> np.ndarray:
 
 
 def log_likelihood_ratios(random_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.ndarray:
-    """For each transition, how much likelier it is in random strings than in ordinary ones, as a logarithm."""
+    """For each transition, how much likelier it is in random strings than in ordinary ones, as a logarithm.
+
+    After a character that was hardly seen, a model goes by how frequent the
+    next one is at all.
+    """
     def model(counts: np.ndarray, uniform: float) -> np.ndarray:
-        table_ = counts.reshape(STATES, STATES).astype(np.float64)
-        totals = table_.sum(axis=1, keepdims=True)
-        seen = np.divide(table_, totals, out=np.full_like(table_, 1 / len(ALPHABET)), where=totals > 0)
-        return np.log((1 - uniform) * seen + uniform / len(ALPHABET)).ravel()
+        pairs = counts.reshape(STATES, STATES)[:-1, :-1].astype(np.float64)
+        overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(ALPHABET))
+        seen = (pairs + BACKING * overall) / (pairs.sum(axis=1, keepdims=True) + BACKING)
+        return np.pad(np.log((1 - uniform) * seen + uniform / len(ALPHABET)), (0, 1)).ravel()
 
     return model(random_counts, RANDOM_UNIFORM) - model(ordinary_counts, ORDINARY_UNIFORM)
 
