@@ -10,8 +10,12 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def json_object(value: Column | str) -> Column:
     """The message parsed as a VARIANT, or null when it is not one JSON object."""
-    v = F.try_parse_json(F.col(value) if isinstance(value, str) else value)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    text = F.col(value) if isinstance(value, str) else value
+    v = F.try_parse_json(text)
+    # The parser stops after the first value; inside brackets, text after it is an error.
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 def string_field(obj: Column, name: str) -> Column:

@@ -1,14 +1,10 @@
-"""Equi-joins: shuffle joins, checked broadcasts and hot-key salting."""
+"""Equi-joins: shuffle joins, lookups and hot-key salting."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a lookup join will broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def shuffle_join(left: DataFrame, right: DataFrame, key: str | list[str],
                  how: str = "inner") -> DataFrame:
     """Sort-merge join on ``key``; duplicate keys on both sides give every pair.
@@ -32,19 +28,16 @@ def latest_per_key(df: DataFrame, key: str, order: list[str | Column],
             .select(key, *[F.col(f"_best.{c}").alias(c) for c in columns]))
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS, how: str = "left") -> DataFrame:
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``facts`` against a dimension with one row per key (left outer by default).
 
-    The dimension is counted first; it is broadcast only when it has at most
-    ``max_broadcast_rows`` rows, otherwise the join shuffles both sides.
+    Spark broadcasts the dimension when its size in bytes is below
+    ``spark.sql.autoBroadcastJoinThreshold``, as known from its files or
+    measured while the query runs, and shuffles both sides otherwise.
     With ``how="left"`` every fact row appears exactly once and misses keep
-    nulls.  Count a dimension that is already written (or cheap to
-    recompute), since the join reads it again.
+    nulls.
     """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return facts.join(side, key, how)
+    return facts.join(dim, key, how)
 
 
 # Smallest piece a hot key is split into: below this a single task copes.

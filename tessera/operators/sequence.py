@@ -9,6 +9,8 @@ per-task totals (one row per task) supplies each task's offset.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,7 +112,9 @@ def running_sum_per_key(spark: SparkSession, df: DataFrame, keys: list[str], ord
     cum, _ = positions(spark, df, [F.col(k).asc() for k in keys] + [F.col(order).asc()],
                        "_seq", {"_cum": value}, scratch)
     start = cum.withColumn("_start", F.col("_cum") - F.coalesce(F.col(value).cast("bigint"), F.lit(0)))
-    base = start.groupBy(*keys).agg(F.min("_start").alias("_base"))
-    return (start.join(base, keys)
+    base = start.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.min_by("_start", "_seq").alias("_base"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    return (start.join(base, same)
             .withColumn(out, (F.col("_cum") - F.col("_base")).cast("bigint"))
-            .drop("_seq", "_cum", "_start", "_base"))
+            .drop("_seq", "_cum", "_start", "_base", *[f"_key_{k}" for k in keys]))

@@ -163,7 +163,7 @@ def orc_to_text(spark: SparkSession, orc_path: str, out: str) -> DataFrame:
     """Join each ORC record's fields with commas in schema order; write as text."""
     records = spark.read.orc(orc_path)
     text_sink(records, out, records.columns, sep=",")
-    return spark.read.text(out)
+    return text_scan(spark, out)
 
 
 def payments_orc_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

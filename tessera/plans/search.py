@@ -100,8 +100,7 @@ def word_lookup(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Split each request into words and attach each word's count (null if unknown).
 
     ``requests`` has ``request_id, argument``; ``counts`` has ``word, count``
-    (one row per word).  The counts are broadcast when their row count is
-    within the lookup limit, so the request tokens are never shuffled.
+    (one row per word).
     """
     toks = tokens(requests, "argument", ["request_id"], with_pos=True)
     return lookup_join(toks, counts, "word").select("request_id", "pos", "word", "count")
@@ -110,8 +109,8 @@ def word_lookup(requests: DataFrame, counts: DataFrame) -> DataFrame:
 def search_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of the sentences looked up for every word of every search.
 
-    The counts are written once, so counting them for the broadcast check
-    does not recompute the word count.
+    The counts are written once, so Spark knows their size when it plans the
+    join.
     """
     counts = materialize(spark, word_count(table(spark, data_dir, "sentences"), "sentence"),
                          name="sentence-word-counts")
@@ -127,29 +126,14 @@ def term_state(sentences: DataFrame, term: str = "THE") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-# Largest state (in words) that request_sum turns into a map literal.
-MAX_STATE_WORDS = 10_000
+def request_sum(requests: DataFrame, state: DataFrame) -> DataFrame:
+    """Per request id, the summed state counts of its upper-cased words (0 when none match).
 
-
-def request_sum(requests: DataFrame, state: DataFrame,
-                max_state_words: int = MAX_STATE_WORDS) -> DataFrame:
-    """Per request, the summed state counts of its upper-cased words (0 when none match).
-
-    ``state`` holds ``word, count`` for the tracked words.  It is counted
-    first: up to ``max_state_words`` words it becomes a map literal and each
-    request is summed in place with no shuffle at all; a larger state is
-    joined instead (tokens exploded, looked up, summed per request).
+    ``state`` holds ``word, count``, one row per tracked word.  Requests that
+    share an id are summed together.
     """
-    words = whitespace_tokens(upper_full("argument"))
-    if state.count() <= max_state_words:
-        pairs = [x for row in state.select("word", "count").collect() for x in (F.lit(row[0]), F.lit(row[1]))]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")
-        total = F.aggregate(F.coalesce(words, F.array().cast("array<string>")), F.lit(0).cast("bigint"),
-                            lambda acc, w: acc + F.coalesce(F.try_element_at(lookup, w), F.lit(0)).cast("bigint"))
-        return requests.select("request_id", total.alias("total"))
-    toks = requests.select("request_id", F.explode_outer(words).alias("word"))
-    hit = toks.join(state, "word", "left")
-    return hit.groupBy("request_id").agg(
+    words = requests.select("request_id", F.explode_outer(whitespace_tokens(upper_full("argument"))).alias("word"))
+    return words.join(state, "word", "left").groupBy("request_id").agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total"))
 
 

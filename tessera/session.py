@@ -29,6 +29,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "tessera",
     builder = (
         builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.ansi.enabled", "true")  # an overflow is an error, not a wrapped value
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -75,10 +76,19 @@ def table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path in it, so every scheme that Spark reads works."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(path: str) -> bool:
-    """Whether ``path`` (local, HDFS or object-store URI) exists, without a Spark job."""
-    from pyarrow import fs as pafs
+    """Whether ``path`` exists, without a Spark job; one without a scheme is on the default file system."""
+    system, hadoop_path = file_system(SparkSession.getActiveSession(), path)
+    return system.exists(hadoop_path)
+
 
-    uri = path if "://" in path else f"file://{path.replace('file:', '', 1)}"
-    filesystem, inner = pafs.FileSystem.from_uri(uri)
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+def is_folder(path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table stored as many files."""
+    system, hadoop_path = file_system(SparkSession.getActiveSession(), path)
+    return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()

@@ -28,7 +28,7 @@ def read_compressed_text(spark: SparkSession, path: str, codec: str) -> DataFram
     extension even when the codec is not registered by default (lzop);
     without it, compressed bytes would come back as rows.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if codec == LZOP:
         reader = reader.option("io.compression.codecs", LZOP)
     return reader.text(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def file_listing(spark: SparkSession, root: str, with_content: bool = False) ->
     if with_content:
         cols.append(F.col("content"))
     found = scanned.select(*cols)
-    all_paths = spark.createDataFrame([(p,) for p in scanned.inputFiles()], "path string")
+    # The index gives names as URIs, the scan as they are.
+    all_paths = spark.createDataFrame([(unquote(p),) for p in scanned.inputFiles()], "path string")
     all_paths = all_paths.select(_plain_path(F.col("path")).alias("path"))
     merged = all_paths.join(found, "path", "left")
     out = [F.col("path"), F.element_at(F.split("path", "/"), -1).alias("file_name"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def text_scan(spark: SparkSession, path: str, with_file_name: bool = False,
               recursive: bool = True) -> DataFrame:
-    """One row per line (``value``) of every file below ``path``.
+    """One row per line (``value``) of every file below ``path``; only a newline ends a line.
 
     With ``with_file_name`` a ``file_name`` column holds the base name of the
     file each line came from (taken from the hidden ``_metadata`` column).
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     df = reader.text(path)
     if with_file_name:
         df = df.select(F.col("_metadata.file_name").alias("file_name"), "value")
@@ -34,7 +34,7 @@ def text_sink(df: DataFrame, path: str, columns: list[str] | None = None, sep: s
     any Hadoop codec name or class.
     """
     columns = columns or df.columns
-    writer = df.select(delimited_line(columns, sep, null_as).alias("value")).write.mode(mode)
+    writer = df.select(delimited_line(columns, sep, null_as).alias("value")).write.mode(mode).option("lineSep", "\n")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -48,7 +48,7 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], types: list
     in a string column.
     """
     parts = F.split(F.col("value"), sep, -1)
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         *[(parts.getItem(i) if t == "string" else parts.getItem(i).try_cast(t)).alias(n)
           for i, (n, t) in enumerate(zip(names, types))])
 

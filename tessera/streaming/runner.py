@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tessera.session import is_folder
+
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``folder/name.parquet`` as it lands.
 
-    The file source watches ``folder`` and picks the table's files by name;
-    ``max_files`` bounds the files taken per micro-batch.
+    The table is a folder of files or a single file.  A single file can't be
+    streamed by its path, so the file source watches ``folder`` then and picks
+    the file by its name.  ``max_files`` bounds the files taken per micro-batch.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, max_files: int | None = None,

@@ -1,5 +1,6 @@
 """Joins, lookups, reach and search-log jobs on rows built here."""
 
+import random
 from datetime import datetime, timezone
 from itertools import product
 
@@ -102,32 +103,18 @@ def test_requests(spark, tables):
     assert sums == {1: 0, 2: 6, 4: 0, 5: 3, 6: 0}
 
 
-# A small sample social graph: who posted each URL and who follows whom.
-# Its expected reaches are 16, 14 and 7.
-SAMPLE_POSTERS = {
-    "foo.com/blog/1": ["sally", "bob", "tim", "george", "nathan"],
-    "engineering.twitter.com/blog/5": ["adam", "david", "sally", "nathan"],
-    "tech.backtype.com/blog/123": ["tim", "mike", "john"],
-}
-SAMPLE_FOLLOWERS = {
-    "sally": ["bob", "tim", "alice", "adam", "jim", "chris", "jai"],
-    "bob": ["sally", "nathan", "jim", "mary", "david", "vivian"],
-    "tim": ["alex"],
-    "nathan": ["sally", "bob", "adam", "harry", "chris", "vivian", "emily", "jordan"],
-    "adam": ["david", "carissa"],
-    "mike": ["john", "bob"],
-    "john": ["alice", "nathan", "jim", "mike", "bob"],
-}
-
-
-def test_reach_requests_on_sample_graph(spark):
-    posts = spark.createDataFrame([(u, p) for u, ps in SAMPLE_POSTERS.items() for p in ps], "url string, user_id string")
-    follows = spark.createDataFrame([(u, f) for u, fs in SAMPLE_FOLLOWERS.items() for f in fs],
-                                    "user_id string, follower string")
-    requests = spark.createDataFrame([(1, "foo.com/blog/1"), (2, "engineering.twitter.com/blog/5"),
-                                      (3, "tech.backtype.com/blog/123"), (4, "unknown.example/x")],
+def test_reach_requests_equal_plain_sets(spark):
+    pick = random.Random(3)
+    people = [f"p{i}" for i in range(40)]
+    # Made up: p0 is followed by nearly everyone, and some posters by nobody.
+    edges = [("p0", p) for p in people[:35]] + [(pick.choice(people[:20]), pick.choice(people)) for _ in range(90)]
+    posted = [(f"u{pick.randrange(8)}", pick.choice(people)) for _ in range(30)] + [("alone", "p39"), ("hot", "p0")]
+    requests = spark.createDataFrame([(i, u) for i, u in enumerate([f"u{i}" for i in range(8)] + ["alone", "hot", "none"])],
                                      "request_id long, url string")
-    assert as_set(graph.reach_requests(requests, posts, follows)) == [(1, 16), (2, 14), (3, 7), (4, 0)]
+    got = graph.reach_requests(requests, spark.createDataFrame(posted, "url string, user_id string"),
+                               spark.createDataFrame(edges, "user_id string, follower string"))
+    assert as_set(got) == [(r.request_id, len({f for u, f in edges if (r.url, u) in posted}))
+                           for r in requests.orderBy("request_id").collect()]
 
 
 def test_names_with_hash_are_not_cut(spark, tables):
@@ -150,40 +137,23 @@ def test_sums_do_not_wrap(spark, tables):
     assert "overflow" in str(err.value).lower() or isinstance(err.value, ArithmeticException)
 
 
-# Five sample sentences (36 tokens).  Looking up "cat the dog jumped" gives
-# cat null, the 5, dog null, jumped 1; the upper-cased request sums the
-# THE-only state to 5.
-SAMPLE_SENTENCES = ["the cow jumped over the moon", "the man went to the store and bought some candy",
-                    "four score and seven years ago", "how many apples can you eat",
-                    "to be or not to be the person"]
+# Made up: "the" occurs three times in lower case and once as "The".
+LOOKUP_SENTENCES = ["the kettle sang", "under the lamp the moth slept", "The lamp hummed"]
 
 
-def test_word_lookup_on_sample_sentences(spark):
+def test_word_lookup_and_request_sums(spark):
     from tessera.operators.counting import word_count
-    sentences = spark.createDataFrame([(s,) for s in SAMPLE_SENTENCES], "sentence string")
-    requests = spark.createDataFrame([(1, "cat the dog jumped")], "request_id long, argument string")
+    sentences = spark.createDataFrame([(s,) for s in LOOKUP_SENTENCES], "sentence string")
+    requests = spark.createDataFrame([(1, "owl the sofa lamp")], "request_id long, argument string")
     got = [(r.word, r["count"]) for r in search.word_lookup(requests, word_count(sentences, "sentence"))
            .orderBy("pos").collect()]
-    assert got == [("cat", None), ("the", 5), ("dog", None), ("jumped", 1)]
-    upper = spark.createDataFrame([(1, "CAT THE DOG JUMPED")], "request_id long, argument string")
-    assert as_set(search.request_sum(upper, search.term_state(sentences, "THE"))) == [(1, 5)]
+    assert got == [("owl", None), ("the", 3), ("sofa", None), ("lamp", 2)]
+    assert as_set(search.request_sum(requests, search.term_state(sentences, "THE"))) == [(1, 4)]
 
 
-def test_request_sum_map_and_join_paths_agree(spark):
-    state = spark.createDataFrame([("THE", 3), ("CAT", 2)], "word string, count bigint")
-    requests = spark.createDataFrame([(1, "the cat the"), (2, ""), (3, "dog"), (4, "Cat")],
+def test_request_sums_with_repeated_ids(spark):
+    state = spark.createDataFrame([("THE", 10), ("CAT", 2)], "word string, count bigint")
+    requests = spark.createDataFrame([(1, "the cat the"), (1, "the"), (2, ""), (3, "dog"), (4, "Cat"), (5, None)],
                                      "request_id long, argument string")
-    small = as_set(search.request_sum(requests, state))
-    joined = as_set(search.request_sum(requests, state, max_state_words=0))
-    assert small == joined == [(1, 8), (2, 0), (3, 0), (4, 2)]
-    empty = spark.createDataFrame([], "word string, count bigint")
-    assert as_set(search.request_sum(requests, empty)) == [(1, 0), (2, 0), (3, 0), (4, 0)]
-
-
-def test_small_state_request_sum_does_not_shuffle(spark, tables):
-    f = search_folder(tables)
-    from tessera.session import table
-    state = spark.createDataFrame([("THE", 3)], "word string, count bigint")
-    requests = table(spark, f, "search_log").select(F.col("log_id").alias("request_id"),
-                                                    F.col("query").alias("argument"))
-    assert "Exchange" not in plan_text(search.request_sum(requests, state))
+    assert as_set(search.request_sum(requests, state)) == [(1, 32), (2, 0), (3, 0), (4, 2), (5, 0)]
+    assert as_set(search.request_sum(requests, state.limit(0))) == [(i, 0) for i in range(1, 6)]

@@ -12,9 +12,8 @@ from tests.schemas import SENTENCES
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
-# Made up for the test: seven lines giving hello 7, hive 3, hadoop 2, flink 1, spark 1.
-WORD_LINES = ["hello hadoop", "hello hive", "hello hive hello", "hello\tspark",
-              "hello  hadoop", " hive flink ", "hello"]
+# Made up for the test: plum 4, fig 3, pear 2, lime 1.
+WORD_LINES = ["plum fig  plum", "fig\tpear", " lime plum ", "pear fig", "plum"]
 
 
 def test_tokens_drop_empty(spark):
@@ -31,17 +30,17 @@ def test_single_space_tokens_keep_tabs(spark):
 def test_word_count_fixture(spark):
     df = spark.createDataFrame([(x,) for x in WORD_LINES], "value string")
     got = dict(as_set(word_count(df, "value")))
-    assert got == {"hello": 7, "hive": 3, "hadoop": 2, "flink": 1, "spark": 1}
+    assert got == {"plum": 4, "fig": 3, "pear": 2, "lime": 1}
 
 
 def test_top3_and_counter(spark):
     df = spark.createDataFrame([(x,) for x in WORD_LINES], "value string")
     top = top_k(word_count(df, "value"), 3, [F.col("count").desc(), F.col("word").asc()])
     assert [tuple(r) for r in top.orderBy("rank").collect()] == [
-        (1, "hello", 7), (2, "hive", 3), (3, "hadoop", 2)]
-    counts, obs = count_with_counters(df, "value", "hello")
+        (1, "plum", 4), (2, "fig", 3), (3, "pear", 2)]
+    counts, obs = count_with_counters(df, "value", "plum")
     counts.write.format("noop").mode("overwrite").save()
-    assert obs.get == {"term_count": 7, "tokens": 14}
+    assert obs.get == {"term_count": 4, "tokens": 10}
 
 
 def test_case_is_kept_and_ties_by_code_point(spark, tables):
