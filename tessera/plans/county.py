@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import (global_rank, position_in_group, top_n_per_group,
@@ -216,3 +216,29 @@ def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and deaths per state and report date over the valid county lines."""
     rows = county_rows(_lines(spark, data_dir))
     return rows.groupBy("state", "date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
+
+
+COUNTY_DAILY_NEW_CASES_SQL = f"""
+SELECT state, county, date, cases,
+       lag(date) OVER w AS prev_date, cases - lag(cases) OVER w AS new_cases
+FROM (SELECT state, county, date, arg_max(cases, line_id) AS cases FROM ({COUNTY_ROWS_SQL}) GROUP BY ALL)
+WINDOW w AS (PARTITION BY state, county ORDER BY date)
+"""
+
+
+def daily_changes(rows: DataFrame) -> DataFrame:
+    """Per county and date, the cumulative cases and their change since the county's last report.
+
+    Of several rows for one date the one with the largest ``line_id`` counts;
+    that is settled before the shuffle, so a county's window holds one row
+    for each date.
+    """
+    days = rows.groupBy("state", "county", "date").agg(F.max_by("cases", "line_id").alias("cases"))
+    by_date = Window.partitionBy("state", "county").orderBy("date")
+    return days.select("state", "county", "date", "cases", F.lag("date").over(by_date).alias("prev_date"),
+                       (F.col("cases") - F.lag("cases").over(by_date)).alias("new_cases"))
+
+
+def county_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases of every county from each reported day to the next."""
+    return daily_changes(county_rows(_lines(spark, data_dir)))

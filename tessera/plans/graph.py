@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.counting import top_k
+from tessera.operators.extend import expand_list
 from tessera.operators.joins import hot_keys, salted_join
+from tessera.operators.ranking import top_n_per_group
 from tessera.session import table
+from tessera.sources.tables import materialize
 
 REACH_SQL = """
 WITH p AS (SELECT DISTINCT url, user_id FROM posts),
@@ -71,3 +74,38 @@ def reach_requests(requests: DataFrame, posts: DataFrame, follows: DataFrame) ->
     per_url = reach(posts, follows)
     return (requests.join(per_url, "url", "left")
             .select("request_id", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach")))
+
+
+FOLLOWER_FEEDS_SQL = """
+WITH f AS (SELECT DISTINCT follower, user_id FROM follows),
+c AS (SELECT f.follower, p.url, max(p.posted_at) AS posted_at
+      FROM f JOIN posts p ON f.user_id = p.user_id WHERE p.posted_at IS NOT NULL GROUP BY ALL)
+SELECT follower, r::INTEGER AS pos, url, posted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY follower ORDER BY posted_at DESC, url) AS r FROM c) WHERE r <= 10
+"""
+
+
+def following_lists(follows: DataFrame) -> DataFrame:
+    """One row per follower with ``following``, the list of everyone they follow."""
+    return follows.groupBy("follower").agg(F.collect_set("user_id").alias("following"))
+
+
+def feeds(lists: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` newest URLs posted by the people in each follower's list; ties by URL.
+
+    A URL that is not among the ``k`` newest of any of its posters can't be
+    among the newest of a feed, so each list entry meets ``k`` posts at most.
+    """
+    newest = [F.col("posted_at").desc(), F.col("url")]
+    latest = (posts.filter("posted_at is not null").groupBy("user_id", "url")
+              .agg(F.max("posted_at").alias("posted_at")))
+    recent = top_n_per_group(latest, ["user_id"], newest, k).select("user_id", "url", "posted_at")
+    candidates = (expand_list(lists, "following", "user_id").join(recent, "user_id")
+                  .groupBy("follower", "url").agg(F.max("posted_at").alias("posted_at")))
+    return top_n_per_group(candidates, ["follower"], newest, k, "pos").select("follower", "pos", "url", "posted_at")
+
+
+def follower_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's feed, filled from stored following lists."""
+    lists = materialize(spark, following_lists(table(spark, data_dir, "follows")), name="following-lists")
+    return feeds(lists, table(spark, data_dir, "posts"))

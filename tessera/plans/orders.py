@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import latest_per_key, lookup_join, shuffle_join
+from tessera.plans.files import payments_to_orc_files
 from tessera.session import table, work_dir
 from tessera.sources.tables import materialize
 from tessera.sources.text import text_sink
@@ -85,3 +86,44 @@ def order_join_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join order lines with goods, reorder columns, sort by order id as text."""
     return join_then_sort(spark, _orders(spark, data_dir), _goods(spark, data_dir),
                           work_dir(spark, "order-join-sorted"))
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = r"""
+WITH l AS (SELECT order_id, trim(price, e' \t\n\r\f\x0B') AS price FROM (SELECT DISTINCT * FROM order_lines)),
+a AS (SELECT order_id, count(*) AS lines,
+             count(*) FILTER (NOT coalesce(regexp_full_match(price, '[0-9]{1,16}\.[0-9]{2}'), false)) AS unpriced_lines,
+             sum(CASE WHEN regexp_full_match(price, '[0-9]{1,16}\.[0-9]{2}') THEN price::DECIMAL(18, 2) END) AS amount
+      FROM l GROUP BY order_id),
+p AS (SELECT string_split(line, ',')[3] AS order_id, count(*) AS payments
+      FROM payment_lines WHERE len(string_split(line, ',')) >= 8 GROUP BY 1)
+SELECT coalesce(a.order_id, p.order_id) AS order_id, coalesce(lines, 0)::BIGINT AS lines,
+       coalesce(unpriced_lines, 0)::BIGINT AS unpriced_lines, coalesce(amount, 0)::DECIMAL(38, 2) AS amount,
+       coalesce(payments, 0)::BIGINT AS payments
+FROM a FULL JOIN p ON a.order_id = p.order_id
+"""
+
+
+def reconcile(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every order with its lines, their exact amount and its number of payments.
+
+    ``lines`` that are equal in all columns were delivered again and count
+    once; ``payments`` (``order_id``) all count.  Both sides are summed up per
+    order before they meet, so neither multiplies the other.
+    """
+    digits = F.regexp_extract("price", r"\A[\x20\t-\r]*([0-9]{1,16}\.[0-9]{2})[\x20\t-\r]*\z", 1)
+    price = F.when(digits != "", digits.try_cast("decimal(18,2)"))
+    ordered = lines.select("order_id", "goods_id", "price").distinct().withColumn("amount", price).groupBy(
+        "order_id").agg(F.count("*").alias("lines"), F.count_if(F.col("amount").isNull()).alias("unpriced_lines"),
+                        F.sum("amount").alias("amount"))
+    paid = payments.groupBy("order_id").agg(F.count("*").alias("payments"))
+    none = F.lit(0).cast("bigint")
+    return ordered.join(paid, "order_id", "full").select(
+        "order_id", F.coalesce("lines", none).alias("lines"), F.coalesce("unpriced_lines", none).alias("unpriced_lines"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"),
+        F.coalesce("payments", none).alias("payments"))
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders against their payments; rejected payment lines are kept aside with their ids."""
+    payments = payments_to_orc_files(spark, table(spark, data_dir, "payment_lines"), work_dir(spark, "reconciliation"))
+    return reconcile(table(spark, data_dir, "order_lines"), payments.select("order_id"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.countwindows import window_collect, window_max
 from tessera.operators.sequence import positions
-from tessera.session import table
+from tessera.session import table, work_dir
+from tessera.streaming.runner import run_available, table_stream
+from tessera.streaming.sinks import write_batch
 
 _QPOS = "(SELECT row_number() OVER (ORDER BY quote_id) AS seq, quote_id, symbol, price FROM quotes)"
 
@@ -104,3 +106,44 @@ def symbol_count_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tick, the number of earlier ticks of its symbol."""
     rows = _quotes(spark, data_dir).select("quote_id", "symbol")
     return count_before(spark, rows, "symbol", "quote_id").select("quote_id", "symbol", "count_before")
+
+
+QUOTE_CANDLES_SQL = """
+SELECT symbol, time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       arg_min(price, (ts, quote_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, quote_id)) AS close
+FROM quotes WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY ALL
+"""
+
+
+def candle_stream(spark: SparkSession, ticks: DataFrame, out: str, minutes: int = 5) -> DataFrame:
+    """Keep price candles in ``out`` up to date from a stream of ticks; return the stored candles.
+
+    Each micro-batch is stored as its own candles, and candles of one window
+    merge by their earliest and latest tick.  So late ticks correct a candle
+    however late they are, repeated ones change nothing, and no window has to
+    stay in the stream's state.  Running again with the same ``out`` goes on
+    after the last batch.
+    """
+    keys = ["symbol", "window_start"]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                       F.max("high").alias("high"), F.min("low").alias("low"))
+
+    tick = F.struct("ts", "quote_id", "price")
+    single = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")).select(
+        "symbol", F.window("ts", f"{minutes} minutes").start.alias("window_start"), tick.alias("first"),
+        tick.alias("last"), F.col("price").alias("high"), F.col("price").alias("low"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(merged(batch), f"{out}/candles", batch_id)
+
+    run_available(single.writeStream.foreachBatch(store), f"{out}/checkpoint")
+    return merged(spark.read.parquet(f"{out}/candles")).select(
+        *keys, F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"))
+
+
+def quote_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute candles of every symbol."""
+    return candle_stream(spark, table_stream(spark, data_dir, "quotes"), work_dir(spark, "quote-candles"))

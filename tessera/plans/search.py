@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import append_suffix, upper_full, whitespace_tokens
 from tessera.operators.counting import tokens, top_k, word_count
 from tessera.operators.joins import lookup_join
+from tessera.operators.ranking import top_n_per_group
 from tessera.session import table
 from tessera.sources.tables import materialize
 
@@ -161,3 +162,77 @@ def search_clicks_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = _log(spark, data_dir).filter(F.col("url").isNotNull())
     return (clicks.groupBy(F.window("ts", "1 hour").start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users")))
+
+
+SEARCH_NEXT_WORDS_SQL = r"""
+WITH t AS (SELECT user_id, regexp_extract_all(regexp_replace(regexp_replace(query, '^\[', ''), '\]$', ''),
+                                              '[^ \t\n\r\f\x0B]+') AS w
+           FROM search_log WHERE user_id IS NOT NULL AND query IS NOT NULL),
+p AS (SELECT user_id, w[i] AS word, w[i + 1] AS next_word
+      FROM (SELECT user_id, w, unnest(range(1, len(w))) AS i FROM t)),
+c AS (SELECT word, next_word, count(DISTINCT user_id)::BIGINT AS users FROM p GROUP BY ALL)
+SELECT word, r::INTEGER AS rank, next_word, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY users DESC, next_word) AS r FROM c) WHERE r <= 3
+"""
+
+
+def word_pairs(df: DataFrame, text: Column | str, keep: list[str] | None = None) -> DataFrame:
+    """``word, next_word`` for every two neighbouring words of a text, next to the ``keep`` columns.
+
+    A text with fewer than two words, or null, gives no rows.
+    """
+    split = df.select(*(keep or []), whitespace_tokens(text).alias("_words")).filter(F.size("_words") > 1)
+    pairs = F.arrays_zip(F.slice("_words", F.lit(1), F.size("_words") - 1).alias("word"),
+                         F.slice("_words", F.lit(2), F.size("_words") - 1).alias("next_word"))
+    return split.select(*(keep or []), F.inline(pairs))
+
+
+def search_next_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each searched word, the ``k`` words that most users type after it.
+
+    Pairs are made distinct per user before they are counted, so a user with
+    very many searches is reduced in every task.
+    """
+    log = _log(spark, data_dir).filter("user_id is not null and query is not null")
+    bare = F.regexp_replace(F.regexp_replace("query", r"\A\[", ""), r"\]\z", "")
+    users = (word_pairs(log, bare, ["user_id"]).groupBy("word", "next_word")
+             .agg(F.countDistinct("user_id").alias("users")))
+    return top_n_per_group(users, ["word"], [F.col("users").desc(), F.col("next_word")], k).select(
+        "word", "rank", "next_word", "users")
+
+
+SEARCH_SESSIONS_SQL = """
+WITH o AS (SELECT user_id, ts, query, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS before
+           FROM search_log WHERE user_id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY ts) AS n FROM o)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS rows,
+       count(DISTINCT query)::BIGINT AS distinct_queries
+FROM s GROUP BY user_id, n
+"""
+
+
+def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits: a pause of more than ``gap_minutes`` starts a new one.
+
+    Rows are first gathered into slots as long as the gap, since rows of one
+    slot always belong together.  Only the slots are put in order per user, so
+    even a user with a large part of the log has few rows there.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    log = _log(spark, data_dir).filter("user_id is not null").select(
+        "user_id", "ts", "query", F.floor(F.unix_micros("ts") / F.lit(gap)).alias("slot"))
+    slots = log.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
+                                               F.count("*").alias("rows"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    started = slots.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
+    placed = started.withColumn("session_start", F.max("start").over(in_order))
+    sessions = placed.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"),
+                                                              F.sum("rows").alias("rows"))
+    queries = (log.filter("query is not null").select("user_id", "slot", "query").distinct()
+               .join(placed.select("user_id", "slot", "session_start"), ["user_id", "slot"])
+               .groupBy("user_id", "session_start").agg(F.countDistinct("query").alias("distinct_queries")))
+    return sessions.join(queries, ["user_id", "session_start"], "left").select(
+        "user_id", "session_start", "session_end", "rows",
+        F.coalesce("distinct_queries", F.lit(0).cast("bigint")).alias("distinct_queries"))
