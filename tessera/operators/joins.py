@@ -1,4 +1,4 @@
-"""Equi-joins: shuffle joins, lookups and hot-key salting."""
+"""Equi-joins: shuffle joins and lookups."""
 
 from __future__ import annotations
 
@@ -38,52 +38,3 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -
     nulls.
     """
     return facts.join(dim, key, how)
-
-
-# Smallest piece a hot key is split into: below this a single task copes.
-MIN_PIECE_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.001, max_salts: int = 256,
-             min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
-    """Keys holding more than ``fraction`` of the rows, with a salt count each.
-
-    At most ``1 / fraction`` keys can qualify, so the result is small enough
-    to broadcast whatever the size of ``df``.  A key is split into pieces of
-    ``fraction`` of the rows but never smaller than ``min_piece_rows`` (at
-    most ``max_salts`` pieces), so small inputs are not split at all.
-    """
-    total = df.count()
-    per_piece = max(1, int(total * fraction), min_piece_rows)
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > per_piece)
-            .select(key, F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(per_piece)))
-                    .cast("int").alias("_salts")))
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                fraction: float = 0.001, max_salts: int = 256,
-                salt_by: list[str] | None = None, hot: DataFrame | None = None,
-                min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
-    """Equi-join that spreads each hot key of ``big`` over several tasks.
-
-    Hot keys (see :func:`hot_keys`) get a salt in ``[0, salts)`` from a hash
-    of ``salt_by`` columns on the big side; the matching rows of the small
-    side are copied once per salt.  Other keys use salt 0 and join as usual.
-    ``hot`` (``key, _salts``) may be computed from a cheaper source, such as
-    the raw table before deduplication; it only steers how work is split.
-    The result equals a plain join.
-    """
-    hot = F.broadcast(hot if hot is not None else hot_keys(big, key, fraction, max_salts, min_piece_rows))
-    salt_cols = [F.col(c) for c in (salt_by or big.columns)]
-    big_s = (big.join(hot, key, "left")
-             .withColumn("_salt", F.when(F.col("_salts").isNotNull(),
-                                         F.pmod(F.xxhash64(*salt_cols), F.col("_salts")))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop("_salts"))
-    small_s = (small.join(hot, key, "left")
-               .withColumn("_salt", F.explode(
-                   F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
-                   .otherwise(F.array(F.lit(0)))))
-               .drop("_salts"))
-    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.counting import top_k
 from tessera.operators.extend import expand_list
-from tessera.operators.joins import hot_keys, salted_join
 from tessera.operators.ranking import top_n_per_group
 from tessera.session import table
 from tessera.sources.tables import materialize
@@ -34,19 +33,25 @@ SELECT user_id, count(DISTINCT follower)::BIGINT AS followers FROM follows GROUP
 def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct followers of everyone who posted each URL (0 when none).
 
-    Both inputs are deduplicated first.  The poster-to-follower join salts
-    hot users (a celebrity's edges are split into pieces the size of an
-    ordinary user's share, each joined by its own task), and the
-    distinct count shuffles on (url, follower) before counting per url.
+    The followers of a URL's most-followed poster are known by their number.
+    Only the other posters are expanded, and of their followers those count
+    who don't follow the first one.  So a URL with one poster expands nobody,
+    and a celebrity's followers are not repeated for every URL they posted.
     """
     posters = posts.select("url", "user_id").distinct()
     edges = follows.select("user_id", "follower").distinct()
-    hot = hot_keys(follows.select("user_id"), "user_id")
-    pairs = salted_join(edges, posters, "user_id", "inner", salt_by=["follower"], hot=hot)
-    counts = pairs.groupBy("url").agg(F.countDistinct("follower").alias("reach"))
-    urls = posters.select("url").distinct()
-    return (urls.join(counts, "url", "left")
-            .select("url", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach")))
+    followers = edges.groupBy("user_id").agg(F.count("*").alias("n"))
+    known = posters.join(followers, "user_id", "left").select(
+        "url", "user_id", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"))
+    first = known.groupBy("url").agg(F.max(F.struct("n", "user_id")).alias("first")).select(
+        "url", F.col("first.user_id").alias("first_id"), F.col("first.n").alias("first_n"))
+    others = known.filter("n > 0").join(first.filter("first_n > 0"), "url").filter("user_id <> first_id")
+    expanded = others.select("url", "first_id", "user_id").join(edges, "user_id").select(
+        "url", F.col("first_id").alias("user_id"), "follower").distinct()
+    more = (expanded.join(edges, ["user_id", "follower"], "left_anti")
+            .groupBy("url").agg(F.count("*").alias("more")))
+    return first.join(more, "url", "left").select(
+        "url", (F.col("first_n") + F.coalesce("more", F.lit(0))).cast("bigint").alias("reach"))
 
 
 def reach_per_url(spark: SparkSession, data_dir: str) -> DataFrame:

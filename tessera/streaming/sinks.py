@@ -2,38 +2,49 @@
 
 ``foreachBatch`` delivers each micro-batch at least once: after a failure a
 batch can be delivered again with the same id and the same rows.  Every
-sink here writes a batch to its own folder ``<path>/batch_id=<id>``; a batch
-whose folder is already committed (it holds ``_SUCCESS``) is skipped, so a
-replayed batch is applied once and nothing is ever deleted.  Spark's file
-commit makes a batch's files visible only when its write succeeds.
-Readers fold the batch folders into the current table.
+sink here writes each attempt at a batch to a folder of its own, which readers
+do not see, and publishes it by renaming that folder to
+``<path>/batch_id=<id>``.  A batch whose folder exists was published whole, so
+a replay is skipped; what a failed attempt left behind is never read.  This
+needs a file system that renames a folder in one step, as HDFS and local disks
+do.  Readers fold the batch folders into the current table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import path_exists
+from tessera.session import file_system, path_exists
+
+
+def publish(spark: SparkSession, df: DataFrame, path: str, name: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to a hidden folder, then make it appear as ``path/name`` in one step.
+
+    Returns False, and writes nothing, when ``path/name`` exists.
+    """
+    target = f"{path}/{name}"
+    if path_exists(target):
+        return False
+    attempt = f"{path}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*(partition_by or [])).parquet(attempt)
+    system, source = file_system(spark, attempt)
+    if not system.rename(source, file_system(spark, target)[1]):
+        raise RuntimeError(f"{attempt} could not be renamed to {target}")
+    return True
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> bool:
-    """Write one micro-batch to ``path/batch_id=<id>`` unless it is already committed.
+    """Write one micro-batch to ``path/batch_id=<id>`` unless it is there already.
 
     Returns False for a replayed batch that was skipped.
     """
-    target = f"{path}/batch_id={batch_id}"
-    if path_exists(f"{target}/_SUCCESS"):
-        return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return True
+    return publish(df.sparkSession, df, path, f"batch_id={batch_id}", partition_by)
 
 
 def _all_batches(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -62,19 +73,19 @@ def _batches(spark: SparkSession, path: str, schema: StructType | None) -> DataF
     return snap.unionByName(batches.filter(F.col("batch_id") > upto), allowMissingColumns=True)
 
 
-def compact(spark: SparkSession, path: str, folded: DataFrame) -> int:
-    """Write ``folded`` (the table as read now) as a snapshot of ``path``.
+def compact(spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]) -> int:
+    """Write the batches of ``path`` so far, put together by ``fold``, as a snapshot.
 
-    The snapshot is tagged with the last batch id it covers, so later
-    reads fold only the batches after it.  Batch folders are left in
-    place, and a batch replayed after compaction is still read once.
-    Returns the batch id covered.
+    The last batch to cover is settled first, and only batches up to it are
+    folded, so one that lands meanwhile is neither lost nor counted twice.
+    ``fold`` must keep what later folds need, as :func:`fold_counters`,
+    :func:`fold_latest` and :func:`fold_documents` do.  Batch folders are left
+    in place.  Returns the batch id covered.
     """
-    upto = _all_batches(spark, path, None).agg(F.max("batch_id")).first()[0]
-    target = f"{_snapshot_path(path)}/upto={upto}"
-    if not path_exists(f"{target}/_SUCCESS"):
-        folded.drop("batch_id").write.mode("append").parquet(target)
-    return int(upto)
+    upto = int(_all_batches(spark, path, None).agg(F.max("batch_id")).first()[0])
+    covered = _batches(spark, path, None).filter(F.col("batch_id") <= upto)
+    publish(spark, fold(covered).drop("batch_id"), _snapshot_path(path), f"upto={upto}")
+    return upto
 
 
 def counter_sink(path: str, key: list[str], counters: list[str]) -> Callable[[DataFrame, int], None]:
@@ -88,11 +99,15 @@ def counter_sink(path: str, key: list[str], counters: list[str]) -> Callable[[Da
     return sink
 
 
+def fold_counters(rows: DataFrame, key: list[str], counters: list[str]) -> DataFrame:
+    """Per key, the sums of all counters."""
+    return rows.groupBy(*key).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+
+
 def read_counters(spark: SparkSession, path: str, key: list[str], counters: list[str],
                   schema: StructType | None = None) -> DataFrame:
     """The counter table: per key, the sum of every batch's deltas."""
-    return (_batches(spark, path, schema).groupBy(*key)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in counters]))
+    return fold_counters(_batches(spark, path, schema), key, counters)
 
 
 def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -106,13 +121,22 @@ def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+def _greatest(rows: DataFrame, key: list[str], columns: list[str], order: list[str]) -> DataFrame:
+    """Per key, ``columns`` of the row that is greatest under ``order``."""
+    best = F.max_by(F.struct(*columns), F.struct(*order)).alias("_best")
+    return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
+def fold_latest(rows: DataFrame, key: list[str], values: list[str], order: list[str] | None = None) -> DataFrame:
+    """Per key the row of the latest batch (then greatest ``order``), with its ``order`` columns."""
+    extra = [c for c in order or [] if c not in values]
+    return _greatest(rows, key, [*values, *extra], ["batch_id", *(order or [])])
+
+
 def read_latest(spark: SparkSession, path: str, key: list[str], values: list[str],
                 order: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
     """Per key the row of the latest batch (then greatest ``order``), as stored values."""
-    rows = _batches(spark, path, schema)
-    rank = F.struct(F.col("batch_id"), *[F.col(c) for c in (order or [])])
-    best = F.max_by(F.struct(*[F.col(v) for v in values]), rank).alias("_v")
-    return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return fold_latest(_batches(spark, path, schema), key, values, order).select(*key, *values)
 
 
 def document_sink(path: str, key: list[str], order: str,
@@ -131,12 +155,15 @@ def document_sink(path: str, key: list[str], order: str,
     return sink
 
 
+def fold_documents(rows: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Per key the document with the greatest ``order``, which is kept next to it."""
+    return _greatest(rows, key, [*columns, *([] if order in columns else [order])], [order])
+
+
 def read_documents(spark: SparkSession, path: str, key: list[str], order: str,
                    columns: list[str]) -> DataFrame:
     """Current documents: per key the one with the greatest ``order`` over all batches."""
-    rows = _batches(spark, path, None)
-    best = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_d")
-    return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_d.{c}").alias(c) for c in columns])
+    return fold_documents(_batches(spark, path, None), key, order, columns).select(*key, *columns)
 
 
 def tap_sink(path: str, label: str, show_rows: int = 20,

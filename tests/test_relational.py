@@ -2,11 +2,9 @@
 
 import random
 from datetime import datetime, timezone
-from itertools import product
 
 import pyspark.sql.functions as F
 
-from tessera.operators.joins import hot_keys, salted_join
 from tessera.plans import graph, orders, search
 from tests.conftest import as_set, plan_text
 from tests.schemas import FOLLOWS, GOODS, ORDERS, POSTS, SEARCH, SENTENCES
@@ -60,18 +58,6 @@ def test_reach_against_brute_force(spark, tables):
     assert dict(as_set(graph.follower_counts(spark, f))) == {"celeb": 40, "a": 3, "b": 1}
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(k, i) for k, i in product(["hot"] * 50 + ["x", "y"], range(3))],
-                                "k string, i int")
-    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("x", 3), ("z", 4)], "k string, v int")
-    plain = as_set(big.join(small, "k"), ["k", "i", "v"])
-    salted = as_set(salted_join(big, small, "k", fraction=0.1, max_salts=8, min_piece_rows=1),
-                    ["k", "i", "v"])
-    hot = as_set(hot_keys(big, "k", 0.1, 8, min_piece_rows=1))
-    assert hot == [("hot", 8)]
-    assert plain == salted
-
-
 def search_folder(tables):
     rows = [(1, T0, "u1", "[the cat]", 1, 1, "http://a"), (2, T0, "u1", "the the", 2, 1, "http://a"),
             (3, T0, "u2", None, None, None, None), (4, T0, None, "", 1, 2, "http://b"),

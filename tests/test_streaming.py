@@ -10,6 +10,7 @@ import pyspark.sql.functions as F
 
 from tessera.operators.counting import word_count
 from tessera.plans import streams
+from tessera.streaming import sinks
 from tessera.streaming.runner import folder_stream
 from tessera.streaming.sinks import counter_sink, read_counters, read_latest, upsert_sink
 from tests.conftest import as_set
@@ -196,22 +197,57 @@ def test_windowed_join_stream_over_batches(spark):
 
 
 def test_compaction_keeps_results(spark):
-    from tessera.streaming.sinks import compact
     path = tempfile.mkdtemp(prefix="sink-")
-    add, put = counter_sink(f"{path}/c", ["k"], ["n"]), upsert_sink(f"{path}/u")
-    batches = [[("a", 2), ("b", 1)], [("a", 3)], [("b", 4)]]
-    for batch_id, rows in enumerate(batches[:2]):
-        df = spark.createDataFrame(rows, "k string, n long")
-        add(df, batch_id)
-        put(df, batch_id)
-    assert compact(spark, f"{path}/c", read_counters(spark, f"{path}/c", ["k"], ["n"])) == 1
-    compact(spark, f"{path}/u", read_latest(spark, f"{path}/u", ["k"], ["n"]))
-    last = spark.createDataFrame(batches[2], "k string, n long")
-    for sink in (add, put):
-        sink(last, 2)
-        sink(last, 2)
-    assert as_set(read_counters(spark, f"{path}/c", ["k"], ["n"])) == [("a", 5), ("b", 5)]
-    assert as_set(read_latest(spark, f"{path}/u", ["k"], ["n"])) == [("a", 3), ("b", 4)]
+    sinks_ = [counter_sink(f"{path}/c", ["k"], ["n"]), upsert_sink(f"{path}/u"),
+              sinks.document_sink(f"{path}/d", ["k"], "n", ["r"])]
+    def put(batch_id, rows):
+        for sink in sinks_:
+            sink(spark.createDataFrame([(*r, "x") for r in rows], "k string, n long, r string"), batch_id)
+
+    put(0, [("a", 2), ("b", 1)])
+    put(1, [("a", 3)])
+
+    def fold_while_a_batch_lands(rows):
+        put(2, [("b", 4), ("a", 1)])
+        return sinks.fold_counters(rows, ["k"], ["n"])
+
+    assert sinks.compact(spark, f"{path}/c", fold_while_a_batch_lands) == 1
+    sinks.compact(spark, f"{path}/u", lambda rows: sinks.fold_latest(rows, ["k"], ["n"]))
+    sinks.compact(spark, f"{path}/d", lambda rows: sinks.fold_documents(rows, ["k"], "n", ["r"]))
+    put(2, [("b", 4), ("a", 1)])  # delivered again
+    put(3, [("a", 2)])
+    assert as_set(read_counters(spark, f"{path}/c", ["k"], ["n"])) == [("a", 8), ("b", 5)]
+    assert as_set(read_latest(spark, f"{path}/u", ["k"], ["n"])) == [("a", 2), ("b", 4)]
+    assert as_set(sinks.read_documents(spark, f"{path}/d", ["k"], "n", ["n", "r"])) == [("a", 3, "x"), ("b", 4, "x")]
+
+
+def test_failed_attempts_are_never_read(spark):
+    path = tempfile.mkdtemp(prefix="sink-") + "/c"
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        rows = spark.createDataFrame([("a", 2)], "k string, n long")
+        rows.write.parquet(f"{path}/_attempts/batch_id=0-died")  # a write that ended before it was published
+        for _ in range(3):
+            counter_sink(path, ["k"], ["n"])(rows, 0)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert as_set(read_counters(spark, path, ["k"], ["n"])) == [("a", 2)]
+
+
+def test_candles_go_on_after_a_stop(spark):
+    from tessera.plans.quotes import candle_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    at = lambda s: datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc) + timedelta(seconds=s)
+    schema = "quote_id long, symbol string, ts timestamp, price double"
+    def run(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = folder_stream(spark, landing, spark.createDataFrame([], schema).schema)
+        return {r[0]: tuple(r[2:]) for r in candle_stream(spark, stream, out).filter(
+            F.col("window_start") == F.lit(at(0))).collect()}
+    assert run([(1, "A", at(60), 5.0), (2, "A", at(90), 7.0), (3, "A", at(300), 1.0), (4, "B", at(0), None)]) == {
+        "A": (5.0, 7.0, 5.0, 7.0)}
+    # A late tick opens the window, a later one closes it, and one comes again.
+    assert run([(5, "A", at(0), 6.0), (6, "A", at(299), 4.0), (2, "A", at(90), 7.0)]) == {"A": (6.0, 7.0, 4.0, 4.0)}
 
 
 def test_chained_running_sum_stream_restarts(spark):
