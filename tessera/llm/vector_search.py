@@ -27,7 +27,8 @@ from tessera.session import table
 PIVOTS = 16
 #: Vectors among which the pivots are chosen.
 PIVOT_SAMPLE = 1024
-BLOCK_ROWS = 8192
+#: Candidates and queries that one task compares.
+BLOCK_ROWS, QUERY_BLOCK_ROWS = 8192, 2048
 #: Candidates evaluated between two checks of the bounds.
 STEP = 1024
 
@@ -136,7 +137,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
         return pd.DataFrame({"query_id": np.repeat(query_ids, k)[found.ravel()], id_col: ids[places[found]],
                              "score": scores[found]})
 
-    blocks, query_blocks = -(-count // BLOCK_ROWS) or 1, -(-queries // BLOCK_ROWS) or 1
+    blocks, query_blocks = -(-count // BLOCK_ROWS) or 1, -(-queries // QUERY_BLOCK_ROWS) or 1
 
     def block(number: int, seed: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(number))
