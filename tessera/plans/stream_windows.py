@@ -16,7 +16,7 @@ from tessera.operators.sequence import positions, running_sum_per_key
 from tessera.session import work_dir
 from tessera.streaming.runner import run_available, table_stream
 from tessera.streaming.sequenced import previous_carry, sequenced_sink
-from tessera.streaming.sinks import read_counters, read_latest, upsert_sink, write_batch
+from tessera.streaming.sinks import counter_sink, read_counters, read_latest, upsert_sink, write_batch
 
 _NO_BATCH = 2**62
 
@@ -135,25 +135,18 @@ def token_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_word_count_stream(spark: SparkSession, sentences: DataFrame, out: str,
-                               size: str = "2 seconds", min_count: int = 5,
-                               lag: str | None = None) -> DataFrame:
+                               size: str = "2 seconds", min_count: int = 5) -> DataFrame:
     """Words (split on single spaces) per event-time window, kept when seen ``min_count`` times.
 
-    Window counts run in update mode and are stored replay-safe; the
-    threshold applies to the final counts.  With ``lag`` a watermark lets
-    Spark drop the state of windows older than the lag (and rows arriving
-    later than that); without it every delivered row is counted.
+    Each micro-batch adds its counts to the stored ones, so no window has to
+    stay in the stream's state and a late row counts however late it is.
     """
-    src = sentences.select("ts", F.explode(single_space_tokens("sentence")).alias("word"))
-    if lag:
-        src = src.withWatermark("ts", lag)
-    counts = (src.groupBy(F.window("ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "word", "count"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/counts")),
-                  f"{out}/checkpoint")
-    latest = read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_end", "count"])
-    return latest.filter(F.col("count") >= min_count).select("window_start", "window_end", "word", "count")
+    words = sentences.select(F.window("ts", size).alias("w"), F.explode(single_space_tokens("sentence")).alias("word"))
+    key = ["window_start", "window_end", "word"]
+    ones = words.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word",
+                        F.lit(1).alias("count"))
+    run_available(ones.writeStream.foreachBatch(counter_sink(f"{out}/counts", key, ["count"])), f"{out}/checkpoint")
+    return read_counters(spark, f"{out}/counts", key, ["count"]).filter(F.col("count") >= min_count)
 
 
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,22 +156,19 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_avg_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "10 seconds",
-                       slide: str = "2 seconds", lag: str | None = None) -> DataFrame:
+                       slide: str = "2 seconds") -> DataFrame:
     """Sliding-window means plus the global mean of all window sums and counts so far.
 
-    Per-window (count, sum) state is kept by a streaming aggregate in the
-    checkpoint; the global mean is a running sum over the stored windows.
+    Each micro-batch adds its count and sum per window to the stored ones;
+    the global mean is a running sum over the stored windows.
     """
-    vals = numbers.filter(F.col("value").isNotNull())
-    if lag:
-        vals = vals.withWatermark("ts", lag)
-    per_window = (vals.groupBy(F.window("ts", size, slide).alias("w"))
-                  .agg(F.count(F.lit(1)).alias("cnt"), F.sum("value").cast("bigint").alias("s"))
-                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "cnt", "s"))
-    run_available(per_window.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/windows")),
+    key = ["window_start", "window_end"]
+    values = numbers.filter(F.col("value").isNotNull()).select(F.window("ts", size, slide).alias("w"), "value")
+    parts = values.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          F.lit(1).alias("cnt"), F.col("value").alias("s"))
+    run_available(parts.writeStream.foreachBatch(counter_sink(f"{out}/windows", key, ["cnt", "s"])),
                   f"{out}/checkpoint")
-    stored = read_latest(spark, f"{out}/windows", ["window_start"], ["window_end", "cnt", "s"])
+    stored = read_counters(spark, f"{out}/windows", key, ["cnt", "s"])
     cum, _ = positions(spark, stored, [F.col("window_start").asc()], "_k", {"cum_s": "s", "cum_cnt": "cnt"})
     return cum.select("window_start", "window_end", (F.col("s") / F.col("cnt")).alias("window_avg"),
                       (F.col("cum_s") / F.col("cum_cnt")).alias("global_avg"))
@@ -193,13 +183,13 @@ def sliding_avg_with_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_cumulative_stream(spark: SparkSession, sentences: DataFrame, out: str,
                                size: str = "2 seconds") -> DataFrame:
     """Per window and word the window's count and the word's total over windows so far."""
-    src = sentences.select("ts", F.explode(whitespace_tokens("sentence")).alias("word"))
-    counts = src.groupBy(F.window("ts", size).start.alias("window_start"), "word") \
-        .agg(F.count(F.lit(1)).alias("window_count"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/counts")),
+    words = sentences.select(F.window("ts", size).alias("w"), F.explode(whitespace_tokens("sentence")).alias("word"))
+    ones = words.select(F.col("w.start").alias("window_start"), "word", F.lit(1).alias("window_count"))
+    key = ["window_start", "word"]
+    run_available(ones.writeStream.foreachBatch(counter_sink(f"{out}/counts", key, ["window_count"])),
                   f"{out}/checkpoint")
-    latest = read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_count"])
-    cum = running_sum_per_key(spark, latest, ["word"], "window_start", "window_count", "total")
+    counts = read_counters(spark, f"{out}/counts", key, ["window_count"])
+    cum = running_sum_per_key(spark, counts, ["word"], "window_start", "window_count", "total")
     return cum.select("window_start", "word", "window_count", "total")
 
 

@@ -299,24 +299,30 @@ def symbol_count_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
                               work_dir(spark, "state-query"))
 
 
-def windowed_join_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
-                         lag: str | None = None) -> DataFrame:
-    """Stream-stream inner join of squares and cubes on key within the same window.
+#: How late a row of the joined streams may come; later ones are dropped.
+JOIN_LAG = "6 hours"
+
 
-    Both sides carry the window start, so each pair is matched by key and
-    window.  With ``lag`` both sides get a watermark and Spark drops join
-    state of windows older than the lag.
+def windowed_pairs(numbers: DataFrame, size: str = "5 seconds", lag: str = JOIN_LAG) -> DataFrame:
+    """The stream of squares joined with that of cubes, on key within the same window.
+
+    The join is on the whole window, whose end tells Spark when no more rows
+    of it can come; rows of windows older than ``lag`` leave the join's state.
     """
     from tessera.plans.numbers import square_cube_streams
 
-    left, right = square_cube_streams(numbers)
-    if lag:
-        left, right = left.withWatermark("ts", lag), right.withWatermark("ts", lag)
-    lw = left.select(F.window("ts", size).start.alias("window_start"), "key", "left_value")
-    rw = right.select(F.window("ts", size).start.alias("window_start"), "key", "right_value")
-    joined = lw.join(rw, ["window_start", "key"], "inner")
-    run_available(joined.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/pairs").select("window_start", "key", "left_value", "right_value")
+    left, right = (side.withWatermark("ts", lag) for side in square_cube_streams(numbers))
+    joined = left.select(F.window("ts", size).alias("window"), "key", "left_value").join(
+        right.select(F.window("ts", size).alias("window"), "key", "right_value"), ["window", "key"])
+    return joined.select(F.col("window.start").alias("window_start"), "key", "left_value", "right_value")
+
+
+def windowed_join_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
+                         lag: str = JOIN_LAG) -> DataFrame:
+    """Run the join of squares and cubes into ``out``; return its pairs."""
+    run_available(windowed_pairs(numbers, size, lag).writeStream.format("parquet").option("path", f"{out}/pairs"),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/pairs")
 
 
 def windowed_square_cube_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyspark.sql.functions as F
 from tessera.operators.counting import word_count
 from tessera.plans import streams
 from tessera.streaming import sinks
-from tessera.streaming.runner import folder_stream
+from tessera.streaming.runner import folder_stream, run_available
 from tessera.streaming.sinks import counter_sink, read_counters, read_latest, upsert_sink
 from tests.conftest import as_set
 from tests.schemas import NUMBERS, QUOTES, SENTENCES
@@ -196,6 +196,22 @@ def test_windowed_join_stream_over_batches(spark):
     assert as_set(got.select("key", "left_value", "right_value")) == [(1, 1, 1), (2, 4, 8), (3, 9, 27)]
 
 
+def test_join_state_is_dropped_after_the_lag(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    at = lambda s: datetime(2026, 3, 1, tzinfo=timezone.utc) + timedelta(seconds=s)
+    for i in range(6):
+        land(landing, "n", [(4 * i + j, at(60 * i), 1) for j in range(4)], NUMBERS, i)
+    # Within the lag of the newest row so far, though late.
+    land(landing, "n", [(100, at(290), 7), (101, at(290), 7)], NUMBERS, 6)
+    stream = folder_stream(spark, landing, spark.createDataFrame([], NUM_SCHEMA).schema, 1)
+    pairs = streams.windowed_pairs(stream, lag="30 seconds")
+    query = run_available(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
+    held = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress if p["stateOperators"]]
+    assert max(held) <= 10 and held[-1] < 26
+    found = spark.read.parquet(f"{out}/pairs")
+    assert found.filter("key = 1").count() == 6 * 4 and found.filter("key = 7").count() == 1
+
+
 def test_compaction_keeps_results(spark):
     path = tempfile.mkdtemp(prefix="sink-")
     sinks_ = [counter_sink(f"{path}/c", ["k"], ["n"]), upsert_sink(f"{path}/u"),
