@@ -170,18 +170,13 @@ def county_top3_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid rows by state, then cases descending, with the position in the state.
 
-    Rows are written in that order as text; a state holding a large share of
-    the rows is ranked by many tasks (see :func:`position_in_group`).
+    A state holding a large share of the rows is ranked by many tasks (see
+    :func:`position_in_group`).
     """
-    out = work_dir(spark, "secondary-sort")
     rows = county_rows(_lines(spark, data_dir))
     order = [F.col("cases").desc(), F.col("line_id").asc()]
-    pos = position_in_group(spark, rows, ["state"], order, "pos", f"{out}/ranked")
-    result = materialize(spark, pos.select("state", "pos", "county", "cases", "deaths", "line_id"),
-                         f"{out}/positions")
-    ordered = result.orderBy(F.col("state").asc(), F.col("pos").asc())
-    text_sink(ordered, f"{out}/text")
-    return ordered
+    placed = position_in_group(spark, rows, ["state"], order, "pos")
+    return placed.select("state", "pos", "county", "cases", "deaths", "line_id").orderBy("state", "pos")
 
 
 def route_by_dictionary(df: DataFrame, column: str, mapping: dict[str, int], default: int,
