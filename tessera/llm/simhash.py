@@ -10,14 +10,15 @@ lead to the pair.
 Emitting every variant as a row would multiply the table by thousands.  The
 variants of the leading bits alone are shuffled; the task that receives a
 value of the leading bits works out the variants of the other bits in memory,
-as sorted arrays.  Fingerprints are made distinct first, so exact copies and
+as sorted arrays, a bounded number of rows at a time.  Fingerprints are made distinct first, so exact copies and
 other documents with one fingerprint cost no more than a single one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Fingerprints whose remaining variants are worked out together in one task.
 SLICE_ROWS = 8192
+#: Further leading bits by which a crowded value of the leading bits is split.
+MORE_BITS = 6
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -125,44 +128,82 @@ def spanning_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+def send_variants(sent: DataFrame, low_bits: int, bits: int, distance: int) -> DataFrame:
+    """Send each row on to the variants of the next ``bits`` bits of its fingerprint.
+
+    ``lead`` is a variant of all bits but the lowest ``low_bits``; ``left`` is
+    how many bits the fingerprint may still change.
+    """
+    masks = flip_masks(bits, (distance + 1) // 2)
+    within = F.array(*[F.array(*[F.lit(int(m)) for m in np.concatenate(masks[:n + 1])]) for n in range(len(masks))])
+    following = F.shiftrightunsigned("fingerprint", low_bits - bits).bitwiseAND(F.lit((1 << bits) - 1))
+    return sent.select("fingerprint", "lead", "left", F.explode(within[F.col("left")]).alias("mask")).select(
+        "fingerprint", F.shiftleft("lead", bits).bitwiseOR(following.bitwiseXOR(F.col("mask"))).alias("lead"),
+        (F.col("left") - F.bit_count("mask")).alias("left"))
+
+
+def whole_leads(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """Cut rows in the order of their leads into slices of whole leads, with at most ``SLICE_ROWS`` rows if they fit.
+
+    A slice has the fingerprints as its first row and the leads as its second.
+    """
+    held = np.empty((2, 0), dtype=np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.hstack([held, batch[["fingerprint", "lead"]].to_numpy().T])
+        ends = np.flatnonzero(np.diff(held[1])) + 1
+        if batch is None:
+            ends = np.append(ends, held.shape[1])
+        at = 0
+        while (batch is None or held.shape[1] - at > SLICE_ROWS) and len(ends := ends[ends > at]):
+            stop = ends[max(0, np.searchsorted(ends, at + SLICE_ROWS, side="right") - 1)]
+            yield held[:, at:stop].view(np.uint64)
+            at = stop
+        held = held[:, at:]
+
+
+def lead_links(sent: DataFrame, lead_bits: int, distance: int) -> DataFrame:
+    """Links among the fingerprints that were sent to one ``lead``."""
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for values, leads in whole_leads(batches):
+            root = spanning_links(len(values), *link_slice(values, leads, lead_bits, distance))
+            linked = np.flatnonzero(root != np.arange(len(values)))
+            yield pd.DataFrame({"a": values[linked].view(np.int64), "b": values[root[linked]].view(np.int64)})
+
+    return (sent.select("fingerprint", "lead").repartition("lead").sortWithinPartitions("lead")
+            .mapInPandas(links, "a bigint, b bigint"))
+
+
+def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``distance`` bits.
 
     The number of leading bits follows the number of fingerprints, so a value
-    of them receives about ``SLICE_ROWS`` rows at any size.
+    of them receives about ``slice_rows`` rows at any size.  Where many
+    fingerprints resemble each other, a value receives more; its rows are sent
+    on to the variants of further bits until no value has too many.  A
+    variant of all 64 bits only has the few fingerprints that lie around it.
     """
+    spark = prints.sparkSession
     total = prints.count()
     most = (distance + 1) // 2
     lead_bits = 4
-    while lead_bits < 32 and total * sum(map(len, flip_masks(lead_bits, most))) > SLICE_ROWS << lead_bits:
+    while lead_bits < 32 and total * sum(map(len, flip_masks(lead_bits, most))) > slice_rows << lead_bits:
         lead_bits += 1
-    low_bits = 64 - lead_bits
-    masks = flip_masks(lead_bits, most)
-    reaches = {n: F.array(*[F.lit(int(m)) for m in np.concatenate(masks[:n + 1])]) for n in range(most + 1)}
-    odd = F.bit_count("fingerprint") % 2 == 1
-    own = F.when(odd, reaches[most]).otherwise(reaches[distance // 2])
-    sent = prints.select("fingerprint", F.explode(own).alias("mask")).select(
-        "fingerprint", F.shiftrightunsigned("fingerprint", low_bits).bitwiseXOR(F.col("mask")).alias("lead"))
-
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(b["fingerprint"].to_numpy(), b["lead"].to_numpy()) for b in batches]
-        if not rows:
-            return
-        values, leads = (np.concatenate(c).view(np.uint64) for c in zip(*rows))
-        order = np.argsort(leads, kind="stable")
-        values, leads = values[order], leads[order]
-        ends = np.append(np.flatnonzero(leads[1:] != leads[:-1]) + 1, len(leads))
-        at = 0
-        while at < len(leads):
-            stop = max(ends[np.searchsorted(ends, at, side="right")],
-                       ends[max(0, np.searchsorted(ends, at + SLICE_ROWS, side="right") - 1)])
-            part = values[at:stop]
-            root = spanning_links(len(part), *link_slice(part, leads[at:stop], lead_bits, distance))
-            linked = np.flatnonzero(root != np.arange(len(part)))
-            yield pd.DataFrame({"a": part[linked].view(np.int64), "b": part[root[linked]].view(np.int64)})
-            at = stop
-
-    return sent.repartition("lead").mapInPandas(links, "a bigint, b bigint")
+    able = F.lit(distance // 2) + F.lit(distance % 2) * (F.bit_count("fingerprint") % 2)
+    sent = send_variants(prints.select("fingerprint", F.lit(0).cast("bigint").alias("lead"), able.alias("left")),
+                         64, lead_bits, distance)
+    found = []
+    while lead_bits < 64:
+        crowded = materialize(spark, sent.groupBy("lead").agg(F.count("*").alias("rows"))
+                              .filter(F.col("rows") > slice_rows).select("lead"), name="crowded-leads")
+        if crowded.isEmpty():
+            break
+        found.append(lead_links(sent.join(crowded, "lead", "left_anti"), lead_bits, distance))
+        more = min(MORE_BITS, 64 - lead_bits)
+        sent = materialize(spark, send_variants(sent.join(crowded, "lead", "left_semi"), 64 - lead_bits, more,
+                                                distance), name="sent-on")
+        lead_bits += more
+    return reduce(DataFrame.unionByName, found, lead_links(sent, lead_bits, distance))
 
 
 def _grouped(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, row_hash: Column,
@@ -171,7 +212,8 @@ def _grouped(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, r
     hashed = materialize(spark, docs.select(
         F.col(id_col).alias("id"), row_hash.alias("row_hash"),
         fingerprint(shingle_words)(F.col(text_col).cast("binary")).alias("fingerprint")), name="fingerprints")
-    prints = hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    prints = materialize(spark, hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id")),
+                         name="distinct-fingerprints")
     roots = smallest_reachable(spark, fingerprint_links(prints.select("fingerprint"), distance))
     grouped = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))

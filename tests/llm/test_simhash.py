@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from xxhash import xxh64_intdigest
 
 from tessera.llm.components import smallest_reachable
-from tessera.llm.simhash import fingerprint_links, keep_one_of_each_group, near_duplicate_groups, text_fingerprint
+from tessera.llm.simhash import (SLICE_ROWS, fingerprint_links, keep_one_of_each_group, near_duplicate_groups,
+                                 text_fingerprint, whole_leads)
 from tests.llm.helpers import SCHEMA, clashing, documents, prose
 
 
@@ -56,6 +58,28 @@ def test_links_connect_what_all_pairs_connect(spark, distance):
     assert components(prints, found) == components(prints, pairs)
 
 
+@pytest.mark.parametrize("distance", [2, 3])
+def test_crowded_leading_bits_lose_no_link(spark, distance):
+    pick = random.Random(distance)
+    centre = pick.getrandbits(63)
+    prints = {centre ^ sum(1 << b for b in pick.sample(range(40), pick.randint(0, 7))) for _ in range(900)}
+    pairs = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= distance]
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    found = [(r.a, r.b) for r in fingerprint_links(table, distance, slice_rows=200).collect()]
+    assert all((a ^ b) for a, b in found) and components(prints, found) == components(prints, pairs)
+
+
+def test_slices_hold_whole_leads():
+    pick = random.Random(4)
+    leads = sorted(pick.choices(range(30), k=9000) + [31] * 9000 + pick.choices(range(40, 4000), k=30_000))
+    rows = pd.DataFrame({"fingerprint": range(len(leads)), "lead": leads})
+    slices = list(whole_leads(rows[at:at + 7000] for at in range(0, len(rows), 7000)))
+    assert np.hstack(slices).T.tolist() == rows.to_numpy().tolist()
+    assert all(a[1, -1] != b[1, 0] for a, b in zip(slices, slices[1:]))
+    assert all(s.shape[1] <= SLICE_ROWS or len(set(s[1])) == 1 for s in slices)
+    assert list(whole_leads(iter([]))) == []
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     random.Random(1).shuffle(chain)
