@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import table
+from tessera.sources.tables import materialize
 
 NGRAM = 5
 SLOT_BITS = 20
@@ -108,7 +109,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
     Labels other than 0 and 1 (null included) are ignored, as are labels of
     documents that ``docs`` lacks.  The chosen ids are bounded by
-    ``max_rows``, so they are broadcast and the texts are never shuffled.
+    ``max_rows``, so they are broadcast, and only their texts are shuffled and
+    written, in one pass over ``docs``.  An id that repeats counts once, with
+    its first text in code-point order, and as toxic if any of its labels says
+    so.
 
     N-grams found in fewer than ``least_texts`` texts, or with a log-count
     ratio nearer to 0 than ``strong``, tell the classes apart too poorly and
@@ -119,7 +123,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     chosen = (labels.filter(F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    sample = materialize(docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                         .join(F.broadcast(chosen), "id").groupBy("id")
+                         .agg(F.min("text").alias("text"), F.max("label").alias("label")), name="labelled-texts")
 
     def count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)

@@ -41,6 +41,15 @@ def test_odd_rows(spark):
     assert scores[80] == scores[81] and abs(scores[83] - scores[0]) < 1e-9
 
 
+def test_repeated_ids_count_once(spark):
+    texts, labels = corpus(80)
+    docs = documents(spark, texts)
+    once = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    often = train(docs.unionByName(docs).unionByName(docs.filter("doc_id = 4")),
+                  spark.createDataFrame(labels + labels[:9], "doc_id long, toxic int"))
+    assert often.slots.tolist() == once.slots.tolist() and often.weights.tolist() == once.weights.tolist()
+
+
 def test_without_labels_of_both_kinds(spark):
     docs = documents(spark, ["one", "two", None])
     for labels in ([], [(0, 1), (1, 1)], [(0, 0)]):
