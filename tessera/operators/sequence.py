@@ -8,10 +8,13 @@ per-task totals (one row per task) supplies each task's offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,26 +23,47 @@ from tessera.sources.tables import materialize
 
 @dataclass
 class Ordered:
-    """Rows tagged with their sort task (``_part``) and in-task order (``_mid``)."""
+    """Rows tagged with their sort task (``_part``), in-task order (``_mid``) and in-task running sums (``_l_*``)."""
 
     frame: DataFrame
     rows: int
 
 
+def add_up(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that replaces integer columns by their running sums over one task's rows.
+
+    A sum beyond 64 bits is an error, never a wrapped value.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = dict.fromkeys(columns, 0)
+        for batch in batches:
+            arrays = dict(zip(batch.schema.names, batch.columns))
+            for name in columns if batch.num_rows else []:
+                arrays[name] = pc.cumulative_sum_checked(arrays[name], start=pa.scalar(totals[name], pa.int64()))
+                totals[name] = arrays[name][-1].as_py()
+            yield pa.RecordBatch.from_arrays(list(arrays.values()), names=list(arrays))
+    return run
+
+
 def order_rows(spark: SparkSession, df: DataFrame, order: list[Column],
-               scratch: str | None = None) -> Ordered:
-    """Range-sort ``df`` and tag each row with its task and in-task position.
+               scratch: str | None = None, sums: dict[str, str] | None = None) -> Ordered:
+    """Range-sort ``df`` and tag each row with its task, in-task position and in-task running sums.
 
     A per-row id is the last sort key, so rows that are equal under
     ``order`` (such as many redelivered copies of one message) are still
-    spread over several range partitions.  The tagged rows are written to
-    ``scratch`` (a new work folder when None) so later passes read one fixed
-    order and a lost executor re-reads files instead of re-sorting.
+    spread over several range partitions.  Sums are added up while the sorted
+    rows pass by, so they need no further shuffle.  The tagged rows are
+    written to ``scratch`` (a new work folder when None) so later passes read
+    one fixed order and a lost executor re-reads files instead of re-sorting.
     """
     tie = df.select("*", F.monotonically_increasing_id().alias("_tie"))
     tagged = tie.orderBy(*order, F.col("_tie").asc()).drop("_tie").select(
         "*", F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"))
+        F.monotonically_increasing_id().alias("_mid"),
+        *[F.coalesce(F.col(src).cast("bigint"), F.lit(0)).cast("bigint").alias(f"_l_{out}")
+          for out, src in (sums or {}).items()])
+    if sums:
+        tagged = tagged.mapInArrow(add_up([f"_l_{out}" for out in sums]), tagged.schema)
     tagged = materialize(spark, tagged, scratch, "ordered")
     return Ordered(tagged, tagged.count())
 
@@ -49,28 +73,23 @@ def with_running(ordered: Ordered, seq: str = "seq",
                  prior_max: dict[str, str] | None = None) -> DataFrame:
     """Add the 1-based position ``seq``, running sums and earlier maxima.
 
-    ``sums`` maps output to input columns; a null input adds 0.  Sums are
-    exact BIGINT; with ANSI mode an overflow is an error, never a wrapped
-    value.  ``prior_max`` maps output to input columns and gives the largest
-    input among strictly earlier rows (null for the first row).
+    ``sums`` are those that the rows were ordered with.  They map output to
+    input columns; a null input adds 0.  Sums are exact BIGINT; with ANSI mode
+    an overflow is an error, never a wrapped value.  ``prior_max`` maps output
+    to input columns and gives the largest input among strictly earlier rows
+    (null for the first row).
     """
     sums = sums or {}
     prior_max = prior_max or {}
     df = ordered.frame
     local = df
-    if sums or prior_max:
-        upto = (Window.partitionBy("_part").orderBy("_mid")
-                .rowsBetween(Window.unboundedPreceding, 0))
+    if prior_max:
         before_row = (Window.partitionBy("_part").orderBy("_mid")
                       .rowsBetween(Window.unboundedPreceding, -1))
-        local = df.select("*", *[
-            F.sum(F.coalesce(F.col(src).cast("bigint"), F.lit(0))).over(upto).alias(f"_l_{out}")
-            for out, src in sums.items()], *[
-            F.max(src).over(before_row).alias(f"_m_{out}") for out, src in prior_max.items()])
+        local = df.select("*", *[F.max(src).over(before_row).alias(f"_m_{out}") for out, src in prior_max.items()])
     per_part = df.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"),
-        *[F.sum(F.coalesce(F.col(src).cast("bigint"), F.lit(0))).alias(f"_t_{out}")
-          for out, src in sums.items()],
+        *[F.max_by(f"_l_{out}", "_mid").alias(f"_t_{out}") for out in sums],
         *[F.max(src).alias(f"_x_{out}") for out, src in prior_max.items()])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
@@ -81,8 +100,8 @@ def with_running(ordered: Ordered, seq: str = "seq",
     out_cols = [(F.col("_mid") - F.col("_first") + F.col("_o_n") + 1).cast("bigint").alias(seq)]
     out_cols += [(F.col(f"_l_{out}") + F.col(f"_o_{out}")).cast("bigint").alias(out) for out in sums]
     out_cols += [F.greatest(F.col(f"_m_{out}"), F.col(f"_p_{out}")).alias(out) for out in prior_max]
-    keep = [c for c in df.columns if c not in ("_part", "_mid")]
-    return joined.select(*keep, *out_cols, "_part", "_mid")
+    tags = {"_part", "_mid", *[f"_l_{out}" for out in sums]}
+    return joined.select(*[c for c in df.columns if c not in tags], *out_cols, "_part", "_mid")
 
 
 def drop_tags(df: DataFrame) -> DataFrame:
@@ -97,7 +116,7 @@ def positions(spark: SparkSession, df: DataFrame, order: list[Column], seq: str
     Returns the frame and the total row count.  Rows equal under ``order``
     take consecutive positions in an arbitrary fixed order.
     """
-    ordered = order_rows(spark, df, order, scratch)
+    ordered = order_rows(spark, df, order, scratch, sums)
     return drop_tags(with_running(ordered, seq, sums, prior_max)), ordered.rows
 
 

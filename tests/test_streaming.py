@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pyspark.sql.functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tessera.operators.counting import word_count
 from tessera.plans import streams
@@ -134,6 +136,17 @@ def test_running_sum_stream_restarts(spark):
         (1, 1), (2, 3), (3, 3), (4, 3), (5, 7), (6, 2), (7, 8), (8, 15)]
 
 
+def test_running_sum_stream_rejects_an_earlier_batch(spark):
+    from tessera.plans.stream_windows import running_sum_stream
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = number_rows([1, 2, 3, 4])
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    land(landing, "n", rows[2:], NUMBERS, 0)
+    land(landing, "n", rows[:2], NUMBERS, 1)
+    with pytest.raises(StreamingQueryException, match="starts at msg_id 1, but 4 came before it"):
+        running_sum_stream(spark, folder_stream(spark, landing, schema, 1), out)
+
+
 def test_cumulative_windows_stream_any_split(spark):
     from tessera.plans.stream_windows import cumulative_windows_stream
     landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")

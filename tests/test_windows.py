@@ -2,12 +2,13 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.operators.countwindows import window_sum
 from tessera.plans import numbers, quotes
-from tests.conftest import as_set
+from tests.conftest import as_set, plan_text
 from tests.schemas import NUMBERS, QUOTES
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -119,6 +120,18 @@ def test_many_copies_are_spread_and_numbered(spark):
     assert ordered[-1].cum == 400 + 20
 
 
+def test_running_sums_need_no_further_shuffle_and_never_wrap(spark):
+    from tessera.operators.sequence import order_rows, positions, with_running
+    import pyspark.sql.functions as F
+    df = spark.range(1000).withColumn("value", F.lit(2**60))
+    sums, order = {"cum": "value"}, [F.col("id").asc()]
+    plan = plan_text(with_running(order_rows(spark, df.withColumn("value", F.lit(1)), order, sums=sums), "seq", sums))
+    rows_side = plan.split("BroadcastExchange")[0]  # the other side holds one row of totals for each task
+    assert "Scan parquet" in rows_side and "Exchange" not in rows_side and "Window" not in rows_side
+    with pytest.raises(Exception, match="overflow"):
+        positions(spark, df, order, "seq", sums)[0].collect()
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.integers(0, 25), max_size=30), st.integers(1, 6), st.integers(0, 6))
 def test_span_windows_match_token_model(spark, sizes, slide, extra):
