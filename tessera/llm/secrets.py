@@ -5,7 +5,8 @@ Three formats are found by patterns: values assigned to names such as
 Other secrets have no format, but their characters follow one another at
 random.  Two character Markov models, one of random strings and one of
 ordinary identifiers, are trained on labelled samples; a long word that is
-much likelier under the first is reported as ``random``.
+much likelier under the first is reported as ``random``.  Paths and settings
+join a secret to ordinary names, so the parts of such a word are judged too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Words that are long enough to be told apart by their characters.  Long hexadecimal numbers lie in such words.
 LONG_WORD = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What lies between the characters that join names in such a word.
+PART = re.compile(r"[A-Za-z0-9]+")
 #: The characters that the models know; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET) + 1
@@ -106,6 +109,39 @@ def train(samples: DataFrame, text_col: str = "text") -> np.ndarray:
     return log_likelihood_ratios(counts[1], counts[0])
 
 
+def best_stretches(scores: list[float]) -> list[tuple[int, int]]:
+    """The stretches with the highest sums, as first and last place, that don't touch: all maximal ones, in one pass."""
+    done, open_ones, total, lowest = [], [], 0.0, 0.0
+    for i, score in enumerate(scores):
+        before, total = total, total + score
+        if total <= lowest:  # no later stretch gains by starting before this point
+            done.extend(open_ones)
+            open_ones, lowest = [], total
+        if score <= 0:
+            continue
+        first = i
+        while True:
+            j = next((j for j in range(len(open_ones) - 1, -1, -1) if open_ones[j][2] < before), None)
+            if j is None or open_ones[j][3] >= total:
+                break
+            first, before = open_ones[j][0], open_ones[j][2]
+            del open_ones[j:]
+        open_ones.append((first, i, before, total))
+    return [(first, last) for first, last, _, _ in done + open_ones]
+
+
+def random_stretches(word: str, ratios: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Start and end of those runs of the word's parts that are most clearly random, each as long as a long word."""
+    parts = [m.span() for m in PART.finditer(word)]
+    if len(parts) < 2 and (not parts or parts[0] == (0, len(word))):
+        return []
+    above = np.concatenate([[0.0], np.cumsum(ratios[transitions(word)] - threshold)])
+    ends = [0] + [end - 1 for _, end in parts]
+    runs = [(parts[i][0], parts[j][1]) for i, j in best_stretches(np.diff(above[ends]).tolist())]
+    return [(a, b) for a, b in runs if LONG_WORD.fullmatch(word, a, b) and len(set(word[a:b])) >= LEAST_CHARACTERS
+            and above[b - 1] >= above[a]]
+
+
 def find_spans(text: str, ratios: np.ndarray, threshold: float = THRESHOLD) -> list[Span]:
     """All secrets of a text in order; random words that touch a known format add nothing to it."""
     long_words = list(LONG_WORD.finditer(text))
@@ -113,8 +149,10 @@ def find_spans(text: str, ratios: np.ndarray, threshold: float = THRESHOLD) -> l
     known = list(spans)
     for word in long_words:
         random = len(set(word[0])) >= LEAST_CHARACTERS and ratios[transitions(word[0])].mean() >= threshold
-        if random and not any(a < word.end() and word.start() < b for a, _, b in known):
-            spans.append((word.start(), 3, word.end()))
+        for start, end in [(0, len(word[0]))] if random else random_stretches(word[0], ratios, threshold):
+            start, end = word.start() + start, word.start() + end
+            if not any(a < end and start < b for a, _, b in known):
+                spans.append((start, 3, end))
     return sorted(spans)
 
 

@@ -34,6 +34,18 @@ def test_random_strings_are_told_from_words(spark):
     assert len(set(caught) & set(hidden)) >= 95 and not set(caught) & set(ordinary)
 
 
+def test_random_strings_joined_to_names(spark):
+    # Made up: keys that open nothing, inside paths and settings.
+    pick = random.Random(7)
+    keys = ["".join(pick.choices(string.ascii_letters + string.digits, k=32)) for _ in range(150)]
+    ratios = train(documents(spark, [f"{prose(200, n)} token={s}" for n, s in enumerate(keys[:50])]))
+    path = [prose(20, n).replace(" ", "/_-="[n % 4]) for n in range(100)]
+    texts = [f"x {p}{'/_-='[n % 4]}{key}{('', '/' + p)[n % 2]} y" for n, (p, key) in enumerate(zip(path, keys[50:]))]
+    found = {r.doc_id: r.spans for r in find_secrets(documents(spark, texts + path), ratios).collect()}
+    caught = [texts[i][s.start:s.end] for i in range(100) for s in found[i]]
+    assert len(set(caught) & set(keys)) >= 95 and not any(found[i] for i in range(100, 200))
+
+
 def test_empty_table(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert find_secrets(nothing, train(nothing)).count() == 0
