@@ -29,6 +29,55 @@ FOLLOWER_COUNTS_SQL = """
 SELECT user_id, count(DISTINCT follower)::BIGINT AS followers FROM follows GROUP BY user_id
 """
 
+#: Share of a person's influence that passes on to those they follow.
+PASSED_ON = 0.85
+#: Largest relative error of an influence score.
+RANK_ERROR = 0.0005
+#: Rounds of passing influence on between two written tables.
+ROUNDS_A_TABLE = 4
+
+
+def influence(spark: SparkSession, follows: DataFrame) -> DataFrame:
+    """``user_id`` and ``score`` of everybody in the follower graph; the scores add up to 1.
+
+    Everybody starts with the same influence and passes a share of what they
+    last received on to those they follow, in equal parts.  What people who
+    follow nobody would pass to all only scales the scores, so it is left to
+    the final division by their sum.
+
+    If nobody receives more than ``ratio`` times what they received a round
+    before, that holds for all later rounds too, so all that is still to come
+    is at most ``ratio / (1 - ratio)`` times the last amount.  As all of it
+    together is bounded as well, the rounds end on any graph.
+    """
+    people = follows.select(F.explode(F.array("user_id", "follower")).alias("user_id")).filter(
+        "user_id is not null").distinct()
+    edges = follows.filter("user_id <> follower").select("user_id", "follower").distinct()
+    followed = edges.groupBy("follower").agg((PASSED_ON / F.count("*")).alias("part"))
+    edges = materialize(spark, edges.join(followed, "follower"), name="influence-edges")
+    one, none = F.lit(1.0), F.lit(0.0)
+    state = materialize(spark, people.select("user_id", one.alias("score"), one.alias("last"), none.alias("before")),
+                        name="influence")
+    while True:
+        for _ in range(ROUNDS_A_TABLE):
+            received = edges.join(state.select(F.col("user_id").alias("follower"), "last").filter("last > 0"), "follower")
+            received = received.select("user_id", (F.col("last") * F.col("part")).alias("last"))
+            state = (state.select("user_id", "score", none.alias("last"), F.col("last").alias("before"))
+                     .unionByName(received.select("user_id", F.col("last").alias("score"), "last", none.alias("before")))
+                     .groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("score", "last", "before")]))
+        state = materialize(spark, state, name="influence")
+        total, left, ratio, share = state.agg(
+            F.sum("score"), F.sum("last"), F.max(F.when(F.col("last") > 0, F.col("last") / F.col("before"))),
+            F.max(F.col("last") / F.col("score"))).first()
+        to_come = (left or 0.0) * PASSED_ON / (1 - PASSED_ON)
+        if to_come <= RANK_ERROR or (ratio < 1 and share * ratio / (1 - ratio) <= RANK_ERROR):
+            return state.select("user_id", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of everybody in the follower graph."""
+    return influence(spark, table(spark, data_dir, "follows"))
+
 
 def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct followers of everyone who posted each URL (0 when none).
