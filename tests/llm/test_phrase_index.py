@@ -36,8 +36,8 @@ def test_leaks_equal_a_plain_search(spark):
     pick = random.Random(3)
     few = [pick.choice("ab") for _ in range(60)]
     items = [(i, prose(pick.randint(12, 40), i)) for i in range(20)]
-    items += [(20, "Short É item"), (21, ""), (22, None), (None, prose(30, 2)), (2, prose(15, 900)), (100, items[3][1]),
-              (23, " ".join(few[5:20])), (24, "the"), (25, "a a a a a a a a a a a a")]
+    items += [(20, "Short É item"), (21, ""), (22, None), (None, prose(30, 2)), (2, prose(15, 900)),
+              (100, items[3][1]), (23, " ".join(few[5:20])), (24, "the"), (25, "a a a a a a a a a a a a")]
     texts = [None, "", "...", prose(500, 50), "short é\nITEM, short É item", "The cat", " ".join(few), "a " * 40]
     for i in range(25):
         inside = items[pick.randrange(20)][1].split()
@@ -82,4 +82,5 @@ def test_exact_and_near_phrases(spark):
 
 def test_windows(spark):
     items = spark.createDataFrame([(1, "a b c d"), (2, "B, c"), (3, "b c d")], ITEM_SCHEMA)
-    assert sorted(map(tuple, windows(items, size=3).collect())) == [("a b c", 1), ("b c", 2), ("b c d", 1), ("b c d", 3)]
+    got = sorted(map(tuple, windows(items, size=3).collect()))
+    assert got == [("a b c", 1), ("b c", 2), ("b c d", 1), ("b c d", 3)]
