@@ -1,22 +1,23 @@
 """Pack tokenized documents into sequences of a fixed capacity, without padding.
 
 Harmonic packing: lengths fall into classes of reciprocal capacity, and every
-sequence of the class ``capacity / k`` holds exactly ``k`` pieces.  Documents
-are cut so that every piece fills its class exactly: first into pieces of the
-whole capacity, then the rest into a half, a quarter, an eighth and so on, as
-the binary digits of its length say.  A full sequence has no padding then.
-
-Which sequence a piece goes to depends only on the pieces its worker has seen
-of that class, so workers pack independently, in one pass and without a
-shuffle.  The sequences that stay open at a worker's end are split into ones
-whose length is a power of two, which need no padding either.
+sequence of the class ``capacity / k`` holds exactly ``k`` whole documents.
+What they leave free is filled with parts of documents that are longer than a
+sequence and have to be cut anyway.  Only where none is at hand, shorter
+documents are cut too.
+
+Workers pack independently, in one pass and without a shuffle.  Each holds a
+bounded number of sequences open.  What is left at a worker's end is joined and
+cut into full sequences and ones whose length is a power of two, which need no
+padding either.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,14 @@ from tessera.session import table
 CAPACITY = 2048
 END_OF_TEXT = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: Sequences that a worker lets wait for a filling, and sequences' worth of parts that it keeps for that.
+HELD_SEQUENCES = 64
+#: Pieces that a worker returns together.
+OUTPUT_ROWS = 1000
 #: Sequence numbers a worker has for itself.
 WORKER_SEQUENCES = 1 << 33
 
@@ -45,43 +51,93 @@ def load_tokenizer(folder: str):
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def cut(length: int, capacity: int = CAPACITY) -> list[int]:
-    """Piece lengths of a document: whole capacities, then falling powers of two."""
-    return [capacity] * (length // capacity) + [
-        1 << bit for bit in reversed(range(capacity.bit_length() - 1)) if length >> bit & 1]
+def encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
+
+    Very long runs of white space exceed what the faster tokenizer's pattern
+    can match; such texts go to the slower one, which gives the same ids.
+    """
+    fast, slow = load_tokenizer(folder), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal slow
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            slow = slow or Tokenizer.from_file(os.path.join(folder, VOCABULARY_FILE))
+            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
+
+
+def powers_of_two(length: int) -> list[int]:
+    """The falling powers of two that add up to ``length``."""
+    return [1 << bit for bit in reversed(range(length.bit_length())) if length >> bit & 1]
 
 
 class SequenceFiller:
-    """Places pieces in sequences, one open sequence for each piece length."""
+    """Places documents in sequences; a piece is (id, start, ids, tokens of its document)."""
 
     def __init__(self, first_sequence: int, capacity: int = CAPACITY):
         self.next_sequence, self.capacity = first_sequence, capacity
-        self.open: dict[int, list[tuple]] = {}
-
-    def close(self, pieces: list[tuple], length: int) -> list[tuple]:
-        """The pieces, each with a new sequence's number and its offset there."""
-        sequence = self.next_sequence
+        self.classes: dict[int, list[tuple]] = {}  # whole documents of each class's open sequence
+        self.gaps: deque[tuple[int, list[tuple]]] = deque()  # free tokens and pieces of sequences to fill up
+        self.parts: deque[tuple] = deque()  # pieces that may be cut
+        self.spare = 0  # tokens in parts
+        self.placed: list[tuple] = []
+
+    def close(self, pieces: list[tuple]) -> None:
+        """Give the pieces a sequence of their own."""
+        offset = 0
+        for piece in pieces:
+            self.placed.append((*piece, self.next_sequence, offset))
+            offset += len(piece[2])
         self.next_sequence += 1
-        return [(*piece, sequence, i * length) for i, piece in enumerate(pieces)]
-
-    def add(self, piece: tuple, length: int) -> list[tuple]:
-        """Take a piece; returns the pieces of its sequence if that is full now."""
-        pieces = self.open.setdefault(length, [])
-        pieces.append(piece)
-        if len(pieces) * length < self.capacity:
-            return []
-        return self.close(self.open.pop(length), length)
-
-    def finish(self) -> list[tuple]:
-        """The pieces of all open sequences, in sequences as long as a power of two."""
-        placed = []
-        for length, pieces in self.open.items():
-            at = 0
-            for count in cut(len(pieces), self.capacity):
-                placed += self.close(pieces[at:at + count], length)
-                at += count
-        self.open = {}
-        return placed
+
+    def take(self, length: int) -> list[tuple]:
+        """Cut ``length`` tokens from the front of the parts."""
+        taken = []
+        self.spare -= length
+        while length:
+            doc, start, ids, tokens = self.parts.popleft()
+            taken.append((doc, start, ids[:length], tokens))
+            if len(ids) > length:
+                self.parts.appendleft((doc, start + length, ids[length:], tokens))
+            length -= len(taken[-1][2])
+        return taken
+
+    def fill(self, keep: int) -> None:
+        """Fill up the waiting sequences, and use all parts beyond ``keep`` tokens for sequences of their own."""
+        while self.gaps and self.gaps[0][0] <= self.spare:
+            free, pieces = self.gaps.popleft()
+            self.close(pieces + self.take(free))
+        while self.spare >= keep + self.capacity:
+            self.close(self.take(self.capacity))
+
+    def add(self, doc, ids: np.ndarray) -> None:
+        piece = (doc, 0, ids, len(ids))
+        if len(ids) > self.capacity or len(self.gaps) >= HELD_SEQUENCES:
+            self.parts.append(piece)
+            self.spare += len(ids)
+        else:
+            count = self.capacity // len(ids)
+            pieces = self.classes.setdefault(count, [])
+            pieces.append(piece)
+            if len(pieces) == count:
+                self.gaps.append((self.capacity - sum(len(p[2]) for p in pieces), self.classes.pop(count)))
+        self.fill(HELD_SEQUENCES * self.capacity)
+
+    def finish(self) -> None:
+        """Place all that is held, in full sequences and ones as long as a power of two."""
+        for pieces in [*self.classes.values(), *(pieces for _, pieces in self.gaps)]:
+            self.parts.extend(pieces)
+            self.spare += sum(len(p[2]) for p in pieces)
+        self.classes, self.gaps = {}, deque()
+        self.fill(0)
+        for length in powers_of_two(self.spare):
+            self.close(self.take(length))
 
 
 def pack(docs: DataFrame, tokenizer_folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -99,24 +155,20 @@ def pack(docs: DataFrame, tokenizer_folder: str, id_col: str = "doc_id", text_co
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     columns = ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
+    def rows_of(filler: SequenceFiller) -> pd.DataFrame:
+        placed, filler.placed = filler.placed, []
+        return pd.DataFrame([(doc, start, ids.tobytes(), *rest) for doc, start, ids, *rest in placed], columns=columns)
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_folder)
+        encode = encoder(tokenizer_folder)
         filler = SequenceFiller(TaskContext.get().partitionId() * WORKER_SEQUENCES, capacity)
-        placed: list[tuple] = []
-        held = 0
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"),
-                                np.uint32(END_OF_TEXT)).astype("<u4")
-                start = 0
-                for length in cut(len(ids), capacity):
-                    placed += filler.add((doc, start, ids[start:start + length].tobytes(), len(ids)), length)
-                    start += length
-                held += len(ids)
-                if held > 1 << 20:
-                    yield pd.DataFrame(placed, columns=columns)
-                    placed, held = [], 0
-        yield pd.DataFrame(placed + filler.finish(), columns=columns)
+                filler.add(doc, np.append(encode(text or ""), np.uint32(END_OF_TEXT)).astype("<u4"))
+                if len(filler.placed) > OUTPUT_ROWS:
+                    yield rows_of(filler)
+        filler.finish()
+        yield rows_of(filler)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return rows.mapInPandas(place, f"id {id_type}, start bigint, ids binary, doc_tokens bigint, "

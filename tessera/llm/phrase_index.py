@@ -66,8 +66,8 @@ def rarest_words(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame:
     """
     terms = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "text")).select(
         "phrase", "offset", F.xxhash64("text").alias("word"))
-    counts = (index.join(terms.select("word").distinct(), "word", "left_semi")
-              .groupBy("word").agg(F.count("*").alias("postings")))
+    # Counted before the join, so that no task receives all postings of a frequent word.
+    counts = index.groupBy("word").agg(F.count("*").alias("postings"))
     by_count = Window.partitionBy("phrase").orderBy(F.col("postings").asc_nulls_first(), "offset")
     ranked = terms.join(counts, "word", "left").select(
         "phrase", "word", "offset", F.row_number().over(by_count).alias("rank"),
