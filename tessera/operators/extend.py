@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,48 @@ def mergeable_aggregate(df: DataFrame, keys: list[str], partials: dict[str, Colu
     """
     parts = df.groupBy(*keys).agg(*[agg.alias(n) for n, agg in partials.items()])
     return parts.select(*keys, finish.alias(name))
+
+
+def partial_states(df: DataFrame, key: str, value: str, make: Callable[[np.ndarray], bytes],
+                   merge: Callable[[bytes, bytes], bytes], held: int = 10_000) -> DataFrame:
+    """User-made states ``key``, ``state`` of the values that each task has seen; a key can have several.
+
+    ``make`` turns some values of a key into a state, ``merge`` joins two
+    states.  A task holds the states of at most about ``held`` keys.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for batch in batches:
+            for name, values in batch.groupby(key, dropna=False)[value]:
+                name, state = None if pd.isna(name) else name, make(values.to_numpy())
+                states[name] = merge(states[name], state) if name in states else state
+            if len(states) > held:
+                yield pd.DataFrame(list(states.items()), columns=[key, "state"])
+                states = {}
+        yield pd.DataFrame(list(states.items()), columns=[key, "state"])
+
+    return df.select(key, value).mapInPandas(run, _state_schema(df, key))
+
+
+def merge_states(states: DataFrame, key: str, merge: Callable[[bytes, bytes], bytes]) -> DataFrame:
+    """One state per key.  A key's states pass by one after the other, so only two are in memory."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now = None
+        for batch in batches:
+            done = []
+            for name, state in zip(batch[key], batch["state"]):
+                if now and now[0] == name:
+                    now = (name, merge(now[1], state))
+                else:
+                    done += [now] if now else []
+                    now = (name, state)
+            yield pd.DataFrame(done, columns=[key, "state"])
+        if now:
+            yield pd.DataFrame([now], columns=[key, "state"])
+
+    return (states.select(key, "state").repartition(key).sortWithinPartitions(key)
+            .mapInPandas(run, _state_schema(states, key)))
+
+
+def _state_schema(df: DataFrame, key: str) -> str:
+    return f"`{key}` {df.schema[key].dataType.simpleString()}, state binary"

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import latest_per_key, lookup_join, shuffle_join
-from tessera.plans.files import payments_to_orc_files
+from tessera.operators.records import split_limited
+from tessera.plans.files import PAYMENT_COLUMNS, payments_to_orc_files
 from tessera.session import table, work_dir
 from tessera.sources.tables import materialize
 from tessera.sources.text import text_sink
+from tessera.streaming.lookups import add_rows, rows_for, version_for
+from tessera.streaming.runner import run_available, table_stream
+from tessera.streaming.sinks import write_batch
 
 GOODS_ORDER_JOIN_SQL = """
 SELECT o.goods_id, o.order_id, o.price, g.goods_code, g.goods_name
@@ -118,7 +122,8 @@ def reconcile(lines: DataFrame, payments: DataFrame) -> DataFrame:
     paid = payments.groupBy("order_id").agg(F.count("*").alias("payments"))
     none = F.lit(0).cast("bigint")
     return ordered.join(paid, "order_id", "full").select(
-        "order_id", F.coalesce("lines", none).alias("lines"), F.coalesce("unpriced_lines", none).alias("unpriced_lines"),
+        "order_id", F.coalesce("lines", none).alias("lines"),
+        F.coalesce("unpriced_lines", none).alias("unpriced_lines"),
         F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"),
         F.coalesce("payments", none).alias("payments"))
 
@@ -127,3 +132,67 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Orders against their payments; rejected payment lines are kept aside with their ids."""
     payments = payments_to_orc_files(spark, table(spark, data_dir, "payment_lines"), work_dir(spark, "reconciliation"))
     return reconcile(table(spark, data_dir, "order_lines"), payments.select("order_id"))
+
+
+PAYMENT_RECEIPTS_SQL = r"""
+WITH p AS (SELECT line_id, string_split(line, ',')[3] AS order_id, string_split(line, ',')[6] AS ctime
+           FROM payment_lines WHERE len(string_split(line, ',')) >= 8),
+t AS (SELECT line_id, order_id, CASE WHEN regexp_full_match(ctime, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                                     THEN try_cast(ctime || '+00' AS TIMESTAMPTZ) END AS paid_at FROM p),
+l AS (SELECT t.*, o.goods_id, o.price FROM t JOIN (SELECT DISTINCT * FROM order_lines) o ON t.order_id = o.order_id),
+m AS (SELECT l.*, g.goods_code, g.goods_name, row_number() OVER (
+        PARTITION BY l.line_id, l.goods_id, l.price
+        ORDER BY g.listed_at DESC NULLS LAST, g.goods_code DESC NULLS LAST, g.goods_name DESC NULLS LAST) AS r
+      FROM l LEFT JOIN goods g ON l.goods_id = g.goods_id AND paid_at IS NOT NULL
+                              AND (g.listed_at IS NULL OR g.listed_at <= paid_at))
+SELECT line_id, order_id, goods_id, price, goods_code, goods_name FROM m WHERE r = 1
+"""
+
+
+def itemise(payments: DataFrame, order_lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each payment's order lines with the goods as they were listed when it was made.
+
+    ``payments`` have ``line_id``, ``order_id`` and ``paid_at``.  The listing in
+    force is the latest one that isn't after the payment; one without a date
+    is older than all others.
+    """
+    lines = payments.join(order_lines, "order_id")
+    known = listings.select(F.col("goods_id").alias("listed_id"), "listed_at", "goods_code", "goods_name")
+    in_force = (F.col("goods_id") == F.col("listed_id")) & F.col("paid_at").isNotNull() & (
+        F.col("listed_at").isNull() | (F.col("listed_at") <= F.col("paid_at")))
+    newest = F.max_by(F.struct("goods_code", "goods_name"), F.struct("listed_at", "goods_code", "goods_name"))
+    keys = ["line_id", "order_id", "goods_id", "price"]
+    return lines.join(known, in_force, "left").groupBy(*keys).agg(newest.alias("goods")).select(*keys, "goods.*")
+
+
+def receipt_stream(spark: SparkSession, lines: DataFrame, order_lines: DataFrame, listings: str,
+                   out: str) -> DataFrame:
+    """Write receipts for a stream of payment lines; return all receipts so far.
+
+    ``listings`` is the path of a lookup table of goods (see
+    :mod:`tessera.streaming.lookups`), to which rows can be added at any time.
+    """
+    fields = split_limited(F.col("line"), ",", len(PAYMENT_COLUMNS))
+    ctime = F.col("fields")[PAYMENT_COLUMNS.index("ctime")]
+    written = F.when(ctime.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.concat(ctime, F.lit(" +0000")))
+    paid_at = F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    payments = lines.select("line_id", fields.alias("fields")).filter(
+        F.size("fields") == len(PAYMENT_COLUMNS)).select(
+            "line_id", F.col("fields")[PAYMENT_COLUMNS.index("order_id")].alias("order_id"), paid_at.alias("paid_at"))
+    ordered = order_lines.select("order_id", "goods_id", "price").distinct()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        version = version_for(spark, listings, out, batch_id)
+        known = rows_for(batch.join(ordered, "order_id"), listings, "goods_id", version)
+        write_batch(itemise(batch, ordered, known), f"{out}/receipts", batch_id)
+
+    run_available(payments.writeStream.foreachBatch(store), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/receipts").drop("batch_id")
+
+
+def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An itemised receipt for every payment in the stream of payment lines."""
+    out = work_dir(spark, "payment-receipts")
+    add_rows(_goods(spark, data_dir), f"{out}/listings", "goods_id")
+    return receipt_stream(spark, table_stream(spark, data_dir, "payment_lines"), _orders(spark, data_dir),
+                          f"{out}/listings", out)

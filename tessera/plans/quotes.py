@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tessera.functions import quantiles
 from tessera.operators.countwindows import window_collect, window_max
+from tessera.operators.extend import merge_states, partial_states
 from tessera.operators.sequence import positions
 from tessera.session import table, work_dir
+from tessera.sources.tables import materialize
 from tessera.streaming.runner import run_available, table_stream
 from tessera.streaming.sinks import write_batch
 
@@ -147,3 +154,95 @@ def candle_stream(spark: SparkSession, ticks: DataFrame, out: str, minutes: int
 def quote_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles of every symbol."""
     return candle_stream(spark, table_stream(spark, data_dir, "quotes"), work_dir(spark, "quote-candles"))
+
+
+def price_summaries(ticks: DataFrame) -> DataFrame:
+    """A mergeable summary of each symbol's prices: ``symbol``, ``state``.  Ticks delivered again count once."""
+    prices = ticks.dropDuplicates(["quote_id"]).filter(F.col("price").isNotNull() & ~F.isnan("price"))
+    return merge_states(partial_states(prices, "symbol", "price", quantiles.summarize, quantiles.merge), "symbol",
+                        quantiles.merge)
+
+
+def price_ranges(summaries: DataFrame) -> DataFrame:
+    """The number of prices, and the prices at 5, 50 and 95 % of their order, of summaries from any number of sources."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(symbol, n, *values) for symbol, (n, values) in zip(
+                batch["symbol"], (quantiles.quantiles(state, [0.05, 0.5, 0.95]) for state in batch["state"]))]
+            yield pd.DataFrame(rows, columns=["symbol", "n", "p05", "p50", "p95"])
+
+    return merge_states(summaries, "symbol", quantiles.merge).mapInPandas(
+        read, "symbol string, n bigint, p05 double, p50 double, p95 double")
+
+
+def quote_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's usual price range, read from its stored summary."""
+    return price_ranges(materialize(spark, price_summaries(_quotes(spark, data_dir)), name="price-summaries"))
+
+
+QUOTE_SILENCES_SQL = """
+WITH t AS (SELECT DISTINCT symbol, ts FROM quotes),
+n AS (SELECT symbol, ts, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS until FROM t)
+SELECT symbol, ts AS silent_from, until AS silent_until FROM n
+WHERE coalesce(until, (SELECT max(ts) FROM quotes)) - ts > INTERVAL 10 MINUTE
+"""
+
+
+def silences(slots: DataFrame, limit_minutes: int) -> DataFrame:
+    """Pauses of more than the limit between a symbol's ticks, from the first and last tick of each slot of time.
+
+    A symbol that is silent at the end of the stream has a row without an end.
+    """
+    merged = slots.groupBy("symbol", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    newest = slots.agg(F.max("last")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("symbol").orderBy("slot"))
+    pauses = merged.select("symbol", F.col("last").alias("silent_from"), following.alias("silent_until"))
+    length = F.unix_micros(F.coalesce("silent_until", F.lit(newest))) - F.unix_micros("silent_from")
+    return pauses.filter(length > limit_minutes * 60_000_000)
+
+
+def silence_stream(spark: SparkSession, ticks: DataFrame, out: str, limit_minutes: int = 10) -> DataFrame:
+    """Follow a stream of ticks; return the silences known so far, with those that still last.
+
+    Ticks of one slot, as long as the limit, are never too far apart, so each
+    micro-batch stores only the first and last one of every slot.  Slots merge,
+    so late and repeated ticks are taken in however late they come.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(limit_minutes * 60_000_000))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("symbol", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last")),
+                    f"{out}/slots", batch_id)
+
+    run_available(ticks.select("symbol", "ts", slot.alias("slot")).writeStream.foreachBatch(store),
+                  f"{out}/checkpoint")
+    return silences(spark.read.parquet(f"{out}/slots"), limit_minutes)
+
+
+def silence_alerts(ticks: DataFrame, limit_minutes: int = 10) -> DataFrame:
+    """A stream of ``symbol``, ``silent_from``: one row as soon as a symbol has been silent for the limit.
+
+    The state holds the last tick of each symbol that is heard.  When a symbol
+    falls silent it is reported and its state ends; its next tick starts anew.
+    """
+    def watch(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            silent_from = pd.Timestamp(state.get[0], unit="us")
+            state.remove()
+            yield pd.DataFrame({"symbol": [key[0]], "silent_from": [silent_from]})
+            return
+        last = max([int(chunk["micros"].max()) for chunk in chunks] + ([state.get[0]] if state.exists else []))
+        state.update((last,))
+        state.setTimeoutTimestamp(max(last // 1000 + limit_minutes * 60_000, state.getCurrentWatermarkMs() + 1))
+
+    marked = ticks.withWatermark("ts", "0 seconds").select("symbol", "ts", F.unix_micros("ts").alias("micros"))
+    return marked.groupBy("symbol").applyInPandasWithState(
+        watch, "symbol string, silent_from timestamp", "last long", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def quote_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols without a tick for more than ten minutes; alerts are stored next to the silences."""
+    out = work_dir(spark, "quote-silences")
+    alerts = silence_alerts(table_stream(spark, data_dir, "quotes"))
+    run_available(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/alerts-checkpoint")
+    return silence_stream(spark, table_stream(spark, data_dir, "quotes"), out)

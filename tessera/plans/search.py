@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,6 +189,11 @@ def word_pairs(df: DataFrame, text: Column | str, keep: list[str] | None = None)
     return split.select(*(keep or []), F.inline(pairs))
 
 
+def bare_query() -> Column:
+    """The query without the brackets around it."""
+    return F.regexp_replace(F.regexp_replace("query", r"\A\[", ""), r"\]\z", "")
+
+
 def search_next_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For each searched word, the ``k`` words that most users type after it.
 
@@ -194,8 +201,7 @@ def search_next_words(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     very many searches is reduced in every task.
     """
     log = _log(spark, data_dir).filter("user_id is not null and query is not null")
-    bare = F.regexp_replace(F.regexp_replace("query", r"\A\[", ""), r"\]\z", "")
-    users = (word_pairs(log, bare, ["user_id"]).groupBy("word", "next_word")
+    users = (word_pairs(log, bare_query(), ["user_id"]).groupBy("word", "next_word")
              .agg(F.countDistinct("user_id").alias("users")))
     return top_n_per_group(users, ["word"], [F.col("users").desc(), F.col("next_word")], k).select(
         "word", "rank", "next_word", "users")
@@ -236,3 +242,54 @@ def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     return sessions.join(queries, ["user_id", "session_start"], "left").select(
         "user_id", "session_start", "session_end", "rows",
         F.coalesce("distinct_queries", F.lit(0).cast("bigint")).alias("distinct_queries"))
+
+
+def word_slips(word: str) -> Iterator[tuple[str, bool, bool]]:
+    """Keys under which a word meets the words that are one typing slip away: ``key``, ``offers``, ``asks``.
+
+    Two words are a slip apart exactly if one offers a key that the other asks
+    for.  All words that offer or ask for a key with a gap are one replaced
+    character apart from each other.
+    """
+    shorter = {word[:i] + word[i + 1:] for i in range(len(word))}
+    swapped = {word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)} - {word}
+    yield f"={word}", True, False
+    yield f"-{word}", False, True
+    yield from ((f"={other}", False, True) for other in shorter | swapped)
+    yield from ((f"-{other}", True, False) for other in shorter)
+    yield from ((f"{i}:{word[:i]}{word[i + 1:]}", True, True) for i in range(len(word)))
+
+
+def register_word_slips(spark: SparkSession) -> None:
+    """Make ``word_slips`` a table function of SQL; a null word gives no rows."""
+    class WordSlips:
+        def eval(self, word: str):
+            if word is not None:
+                yield from word_slips(word)
+
+    spark.udtf.register("word_slips", F.udtf(WordSlips, returnType="key string, offers boolean, asks boolean"))
+
+
+def spelling_fixes(spark: SparkSession, words: DataFrame, factor: int = 10) -> DataFrame:
+    """For each word the one a slip away with the most users, if it has ``factor`` times as many.
+
+    ``words`` has one row per ``word`` with its ``users``.  Of the words that
+    offer a key only the most used one can be a fix, so no pairs are formed
+    among them.
+    """
+    register_word_slips(spark)
+    slips = materialize(spark, spark.sql(
+        "SELECT w.word, w.users, s.* FROM {words} w, LATERAL word_slips(w.word) s", words=words), name="word-slips")
+    best = slips.filter("offers").groupBy("key").agg(F.min(F.struct((-F.col("users")).alias("order"), "word")).alias(
+        "fix"))
+    found = slips.filter("asks").join(best, "key").filter(-F.col("fix.order") >= factor * F.col("users"))
+    return found.groupBy("word", "users").agg(F.min("fix").alias("fix")).select(
+        "word", "users", F.col("fix.word").alias("fix"), (-F.col("fix.order")).alias("fix_users"))
+
+
+def search_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rare search word, the far more common one that was probably meant."""
+    log = _log(spark, data_dir).filter("user_id is not null and query is not null")
+    words = log.select("user_id", F.explode(whitespace_tokens(bare_query())).alias("word"))
+    return spelling_fixes(spark, materialize(spark, words.groupBy("word").agg(
+        F.countDistinct("user_id").alias("users")), name="search-words"))

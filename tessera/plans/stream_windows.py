@@ -14,9 +14,10 @@ from tessera.functions.text import single_space_tokens, whitespace_tokens
 from tessera.operators.countwindows import fired, span_window_counts, window_sum
 from tessera.operators.sequence import positions, running_sum_per_key
 from tessera.session import work_dir
+from tessera.sources.tables import report_counters
 from tessera.streaming.runner import run_available, table_stream
 from tessera.streaming.sequenced import previous_carry, sequenced_sink
-from tessera.streaming.sinks import counter_sink, read_counters, read_latest, upsert_sink, write_batch
+from tessera.streaming.sinks import counter_sink, read_counters, write_batch
 
 _NO_BATCH = 2**62
 
@@ -200,21 +201,36 @@ def windowed_cumulative_word_count(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def event_time_sliding_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
-                              slide: str = "3 seconds", lag: str = "5 seconds") -> tuple[DataFrame, int]:
-    """Sliding event-time sums with a watermark of ``lag``; returns (windows, dropped rows).
-
-    Spark advances the watermark between micro-batches, so rows are judged
-    late against the largest ``ts`` of earlier batches (within a batch no
-    row is dropped).  Windows are emitted once the watermark passes their
-    end; the windows still open when the input ends are read from the
-    update-mode output.  The number of rows dropped by the watermark comes
-    from the query's progress reports.
+                              slide: str = "3 seconds", lag_seconds: int = 5) -> tuple[DataFrame, int]:
+    """Sliding event-time sums without late rows; returns the windows and the number of rows dropped.
+
+    Each row is judged on its own: it is late when its ``ts`` is more than the
+    lag behind the largest one of all rows that arrived before it, whichever
+    micro-batch they came in.  So the result doesn't depend on how the stream
+    is split.  Micro-batches must come in the order of ``msg_id``.
     """
-    vals = numbers.withWatermark("ts", lag).groupBy(F.window("ts", size, slide).alias("w")) \
-        .agg(F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("sum")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sum")
-    query = run_available(vals.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out}/windows")),
-                          f"{out}/checkpoint")
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for progress in query.recentProgress for op in progress.get("stateOperators", []))
-    return read_latest(spark, f"{out}/windows", ["window_start"], ["window_end", "sum"]), dropped
+    def handle(rows: DataFrame, batch_id: int, carry: dict) -> dict:
+        earlier = F.greatest("earlier_ts", F.timestamp_micros(F.lit(carry["latest_ts"]))) if carry["rows"] else F.col(
+            "earlier_ts")
+        late = F.coalesce(F.col("ts") < earlier - F.expr(f"INTERVAL {lag_seconds} SECONDS"), F.lit(False))
+        judged = rows.withColumn("late", late)
+        sums = (judged.filter("not late").groupBy(F.window("ts", size, slide).alias("w"))
+                .agg(F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("sum")))
+        write_batch(sums.select("w.start", "w.end", "sum"), f"{out}/windows", batch_id)
+        dropped, latest = judged.agg(F.count_if("late"), F.unix_micros(F.max("ts"))).first()
+        # The carry adds up, so what is added is how much the largest time has grown.
+        return {"dropped": dropped, "latest_ts": max(0, (latest or 0) - carry["latest_ts"])}
+
+    sink = sequenced_sink(out, "msg_id", handle, extra=["dropped", "latest_ts"], prior_max={"earlier_ts": "ts"})
+    run_available(numbers.select("msg_id", "ts", "value").writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    windows = read_counters(spark, f"{out}/windows", ["start", "end"], ["sum"])
+    return (windows.select(F.col("start").alias("window_start"), F.col("end").alias("window_end"), "sum"),
+            _stream_length(spark, out, ["dropped"])["dropped"])
+
+
+def event_time_sliding_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums of 5 seconds every 3 seconds over the integer stream; reports how many rows came too late."""
+    out = work_dir(spark, "event-time-sliding")
+    windows, dropped = event_time_sliding_stream(spark, table_stream(spark, data_dir, "number_stream"), out)
+    report_counters(spark, f"{out}-counters", "event_time_sliding_sum", {"dropped_late": dropped})
+    return windows

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import upper_full
 from tessera.operators.counting import tokens, word_count
-from tessera.operators.joins import lookup_join
+from tessera.operators.joins import latest_per_key, lookup_join
 from tessera.plans.search import request_sum
 from tessera.session import path_exists, table, work_dir
+from tessera.streaming.lookups import add_rows, rows_for, version_for
 from tessera.streaming.runner import run_available, table_stream
-from tessera.streaming.sinks import (counter_sink, read_counters, read_latest, tap_sink,
-                                     upsert_sink)
+from tessera.streaming.sinks import (counter_sink, read_counters, read_latest, tap_sink, upsert_sink,
+                                     write_batch)
 from tessera.streaming.state import count_and_max, keyed_fold
 
 # Split point (UTC) of the word lookup job: sentences before it build the
@@ -143,22 +144,32 @@ def unpivot_cells(df: DataFrame, ids: list[str], columns: list[str]) -> DataFram
 
 def word_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up streamed words in a stored word-count table; return the projected cells."""
-    return spark.read.parquet(lookup_cells_to(spark, data_dir, work_dir(spark, "word-lookup")))
+    return spark.read.parquet(lookup_cells_to(spark, data_dir, work_dir(spark, "word-lookup"))).drop("batch_id")
+
+
+def lookup_stream(spark: SparkSession, sentences: DataFrame, counts: str, out: str) -> DataFrame:
+    """Look up the words of a stream in the lookup table ``counts``; return the projected cells so far.
+
+    The table holds changes of ``word`` and ``count``; each micro-batch sees the
+    newest count of a word when it first runs.
+    """
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        version = version_for(spark, counts, out, batch_id)
+        found = tokens(batch, "sentence", ["sentence_id"], with_pos=True)
+        stored = latest_per_key(rows_for(found, counts, "word", version), "word", ["version"], ["count"])
+        hits = lookup_join(found, stored, "word", how="inner").select("sentence_id", "pos", "word", "count")
+        write_batch(unpivot_cells(hits, ["sentence_id", "pos", "word"], ["count"]), f"{out}/cells", batch_id)
+
+    run_available(sentences.writeStream.foreachBatch(answer), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/cells").drop("batch_id")
 
 
 def lookup_cells_to(spark: SparkSession, data_dir: str, out: str) -> str:
     """Run the word lookup stream into ``out``; return the folder of its output cells."""
     sentences = table(spark, data_dir, "sentences")
-    stored = word_count(sentences.filter(F.col("ts") < _cutoff_utc()), "sentence")
-    stored.write.mode("errorifexists").parquet(f"{out}/stored")
-    stored = spark.read.parquet(f"{out}/stored")
+    add_rows(word_count(sentences.filter(F.col("ts") < _cutoff_utc()), "sentence"), f"{out}/counts", "word")
     stream = table_stream(spark, data_dir, "sentences").filter(F.col("ts") >= _cutoff_utc())
-    hits = lookup_join(tokens(stream, "sentence", ["sentence_id"], with_pos=True), stored, "word",
-                       how="inner")
-    cells = unpivot_cells(hits.select("sentence_id", "pos", "word", "count"),
-                          ["sentence_id", "pos", "word"], ["count"])
-    run_available(cells.writeStream.format("parquet").option("path", f"{out}/cells"),
-                  f"{out}/checkpoint")
+    lookup_stream(spark, stream, f"{out}/counts", out)
     return f"{out}/cells"
 
 
@@ -299,34 +310,38 @@ def symbol_count_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
                               work_dir(spark, "state-query"))
 
 
-#: How late a row of the joined streams may come; later ones are dropped.
-JOIN_LAG = "6 hours"
+def windowed_join_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds") -> DataFrame:
+    """Join the streams of squares and cubes on key within the same window; return all pairs so far.
 
-
-def windowed_pairs(numbers: DataFrame, size: str = "5 seconds", lag: str = JOIN_LAG) -> DataFrame:
-    """The stream of squares joined with that of cubes, on key within the same window.
-
-    The join is on the whole window, whose end tells Spark when no more rows
-    of it can come; rows of windows older than ``lag`` leave the join's state.
+    Each micro-batch is joined with itself and with the rows stored from
+    earlier ones, so a row finds its partners however late it comes, and no
+    window has to stay in the stream's state.  Rows are stored with their
+    window, by which a batch reads only the files whose time it touches.
     """
     from tessera.plans.numbers import square_cube_streams
 
-    left, right = (side.withWatermark("ts", lag) for side in square_cube_streams(numbers))
-    joined = left.select(F.window("ts", size).alias("window"), "key", "left_value").join(
-        right.select(F.window("ts", size).alias("window"), "key", "right_value"), ["window", "key"])
-    return joined.select(F.col("window.start").alias("window_start"), "key", "left_value", "right_value")
-
-
-def windowed_join_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds",
-                         lag: str = JOIN_LAG) -> DataFrame:
-    """Run the join of squares and cubes into ``out``; return its pairs."""
-    run_available(windowed_pairs(numbers, size, lag).writeStream.format("parquet").option("path", f"{out}/pairs"),
-                  f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/pairs")
+    def join(batch: DataFrame, batch_id: int) -> None:
+        new = [side.select(F.window("ts", size).start.alias("window_start"), "key", value)
+               for side, value in zip(square_cube_streams(batch), ("left_value", "right_value"))]
+        on = ["window_start", "key"]
+        pairs = new[0].join(new[1], on)
+        start = F.window("ts", size).start.alias("start")
+        first, last = batch.select(start).agg(F.min("start"), F.max("start")).first()
+        if path_exists(f"{out}/left") and first is not None:
+            old = [spark.read.parquet(f"{out}/{side}").filter(
+                (F.col("batch_id") < batch_id) & F.col("window_start").between(first, last)).drop("batch_id")
+                for side in ("left", "right")]
+            pairs = pairs.unionByName(new[0].join(old[1], on)).unionByName(old[0].join(new[1], on))
+        write_batch(pairs, f"{out}/pairs", batch_id)
+        write_batch(new[1], f"{out}/right", batch_id)
+        write_batch(new[0], f"{out}/left", batch_id)
+
+    run_available(numbers.writeStream.foreachBatch(join), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/pairs").drop("batch_id")
 
 
 def windowed_square_cube_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squares joined with cubes per key and 5-second window, as a stream-stream join."""
+    """Squares joined with cubes per key and 5-second window, from the integer stream."""
     return windowed_join_stream(spark, table_stream(spark, data_dir, "number_stream"),
                                 work_dir(spark, "square-cube-join"))
 

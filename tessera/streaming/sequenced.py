@@ -42,8 +42,8 @@ def previous_carry(spark: SparkSession, carry_path: str, batch_id: int,
 
 
 def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, dict], dict | None],
-                   sums: dict[str, str] | None = None,
-                   extra: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+                   sums: dict[str, str] | None = None, extra: list[str] | None = None,
+                   prior_max: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function giving rows stream-wide positions and running sums in the order of an integer column.
 
     ``handle(rows, batch_id, carry)`` receives the batch with ``seq`` (1-based
@@ -51,6 +51,8 @@ def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, d
     the carry of earlier batches (``rows``, the sums' totals and the
     ``extra`` totals).  It may return ``{name: batch_total}`` for the
     ``extra`` names, which are added to the carry for later batches.
+    ``prior_max`` maps output to input columns and gives the largest input
+    among the earlier rows of the same batch.
     """
     sums = sums or {}
     extra = extra or []
@@ -59,7 +61,7 @@ def sequenced_sink(out: str, order_col: str, handle: Callable[[DataFrame, int, d
         spark = batch.sparkSession
         carry = previous_carry(spark, f"{out}/carry", batch_id, list(sums) + extra)
         scratch = f"{out}/scratch/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-        rows, n = positions(spark, batch, [F.col(order_col).asc()], "seq", sums, scratch)
+        rows, n = positions(spark, batch, [F.col(order_col).asc()], "seq", sums, scratch, prior_max)
         first, latest, *totals = rows.agg(F.min(order_col), F.max(order_col), *[
             F.coalesce(F.sum(F.col(src).cast("bigint")), F.lit(0)) for src in sums.values()]).first()
         if None not in (first, carry["latest"]) and first < carry["latest"]:

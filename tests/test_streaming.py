@@ -34,6 +34,12 @@ def land(folder: str, name: str, rows, schema, start: int = 0) -> None:
     os.utime(path, (stamp, stamp))
 
 
+def forget_commit(out: str, batch: int) -> None:
+    """Make the next run deliver a batch again, as after a stop before it was committed."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+
+
 def sentence_rows(texts, offset=0):
     return [(offset + i + 1, T0 + timedelta(seconds=offset + i), t) for i, t in enumerate(texts)]
 
@@ -209,20 +215,19 @@ def test_windowed_join_stream_over_batches(spark):
     assert as_set(got.select("key", "left_value", "right_value")) == [(1, 1, 1), (2, 4, 8), (3, 9, 27)]
 
 
-def test_join_state_is_dropped_after_the_lag(spark):
+def test_join_finds_partners_a_day_late(spark):
     landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
-    at = lambda s: datetime(2026, 3, 1, tzinfo=timezone.utc) + timedelta(seconds=s)
-    for i in range(6):
-        land(landing, "n", [(4 * i + j, at(60 * i), 1) for j in range(4)], NUMBERS, i)
-    # Within the lag of the newest row so far, though late.
-    land(landing, "n", [(100, at(290), 7), (101, at(290), 7)], NUMBERS, 6)
-    stream = folder_stream(spark, landing, spark.createDataFrame([], NUM_SCHEMA).schema, 1)
-    pairs = streams.windowed_pairs(stream, lag="30 seconds")
-    query = run_available(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
-    held = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress if p["stateOperators"]]
-    assert max(held) <= 10 and held[-1] < 26
-    found = spark.read.parquet(f"{out}/pairs")
-    assert found.filter("key = 1").count() == 6 * 4 and found.filter("key = 7").count() == 1
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    def run(batch, rows):
+        land(landing, "n", rows, NUMBERS, batch)
+        return as_set(streams.windowed_join_stream(spark, folder_stream(spark, landing, schema, 1), out).select(
+            "key", "left_value", "right_value"))
+    assert run(0, [(2, T0, 3), (4, T0, 3), (5, T0 + timedelta(seconds=5), 3)]) == []
+    assert run(1, [(6, T0 + timedelta(days=1), 1), (7, T0 + timedelta(days=1), 1)]) == [(1, 1, 1)]
+    late = [(1, 1, 1), (3, 9, 27), (3, 9, 27)]
+    assert run(2, [(9, T0 + timedelta(seconds=4), 3)]) == late
+    forget_commit(out, 2)
+    assert run(3, [(8, T0, None)]) == late
 
 
 def test_compaction_keeps_results(spark):
