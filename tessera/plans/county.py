@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import (global_rank, position_in_group, top_n_per_group,
                                        top_one_per_group)
 from tessera.operators.records import parse_county_lines
+from tessera.plans.files import write_county_files
 from tessera.session import table, work_dir
 from tessera.sources.tables import materialize, report_counters
-from tessera.sources.text import text_sink
+from tessera.sources.text import replace_text, text_scan, text_sink
 
 # Reference SQL (DuckDB): the valid county rows.  A line is valid when it has
 # five or six comma-separated fields and the last two are ASCII digit runs
@@ -51,8 +52,8 @@ SELECT state, county, cases, deaths, line_id FROM (
 """
 
 COUNTY_TOP3_SQL = f"""
-SELECT state, r::INTEGER AS rank, county, cases, line_id FROM (
-  SELECT *, row_number() OVER (PARTITION BY state ORDER BY cases DESC, line_id) AS r
+SELECT state, r::INTEGER AS rank, county, cases FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY cases DESC, county) AS r
   FROM ({COUNTY_ROWS_SQL})) WHERE r <= 3
 """
 
@@ -149,22 +150,24 @@ def county_top1_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_one_per_group(rows, ["state"], key, ["county", "cases", "deaths", "line_id"])
 
 
-def county_top_n_per_state(spark: SparkSession, lines: DataFrame, output: str, n: int = 3) -> DataFrame:
-    """Parse lines, keep the ``n`` rows with most cases per state, write them as text.
+def county_top_n_per_state(spark: SparkSession, folder: str, output: str, n: int = 3) -> DataFrame:
+    """Read a folder of county text files and keep the ``n`` lines with most cases per state.
 
-    The text output (``state TAB county TAB cases``) replaces ``output``.
+    Equal cases go by county.  The text output (``state TAB county TAB cases``)
+    replaces that of earlier runs in ``output``, as its newest version.
     """
-    rows = county_rows(lines)
-    best = top_n_per_group(rows, ["state"], [F.col("cases").desc(), F.col("line_id").asc()], n)
-    best = materialize(spark, best.select("state", "rank", "county", "cases", "line_id"),
-                       f"{output}-table")
-    text_sink(best, output, ["state", "county", "cases"], mode="errorifexists")
+    lines = text_scan(spark, folder).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    best = top_n_per_group(county_rows(lines), ["state"], [F.col("cases").desc(), F.col("county").asc()], n)
+    best = materialize(spark, best.select("state", "rank", "county", "cases"), name="top-counties")
+    replace_text(best, output, ["state", "county", "cases"])
     return best
 
 
 def county_top3_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three lines with most cases per state, written as text."""
-    return county_top_n_per_state(spark, _lines(spark, data_dir), work_dir(spark, "top3"), 3)
+    """The three lines with most cases per state, from the per-day text files to a text output."""
+    out = work_dir(spark, "top3")
+    write_county_files(spark, data_dir, f"{out}/lines")
+    return county_top_n_per_state(spark, f"{out}/lines", f"{out}/counties")
 
 
 def county_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tessera.operators.counting import count_with_counters, tokens, top_k, word_
 from tessera.operators.countwindows import span_window_counts
 from tessera.operators.sequence import positions, running_sum_per_key
 from tessera.session import table, work_dir
-from tessera.sources.text import read_delimited, text_sink
+from tessera.sources.text import read_delimited, replace_text, text_sink
 
 # Reference SQL (DuckDB) for the word counts: maximal runs of characters
 # other than the six ASCII white-space characters, case kept.
@@ -43,11 +43,11 @@ def word_count_from_lines(spark: SparkSession, lines: DataFrame, column: str,
                           output: str) -> DataFrame:
     """Count the words of ``lines.column``; write ``word TAB count`` to ``output``.
 
-    The output folder is replaced.  The returned frame reads the written
-    lines back, so it shows exactly what the job wrote.
+    The lines replace those of earlier runs as the output's newest version.
+    The returned frame reads them back, so it shows exactly what the job wrote.
     """
-    text_sink(word_count(lines, column), output, ["word", "count"], mode="errorifexists")
-    return read_delimited(spark, output, ["word", "count"], ["string", "bigint"])
+    written = replace_text(word_count(lines, column), output, ["word", "count"])
+    return read_delimited(spark, written, ["word", "count"], ["string", "bigint"])
 
 
 def word_count_text_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:

@@ -82,6 +82,13 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with its scheme; one without a scheme is on the default file system."""
+    system, hadoop_path = file_system(spark, path)
+    uri = system.makeQualified(hadoop_path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and "://" not in uri else uri
+
+
 def path_exists(path: str) -> bool:
     """Whether ``path`` exists, without a Spark job; one without a scheme is on the default file system."""
     system, hadoop_path = file_system(SparkSession.getActiveSession(), path)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import qualified
+
 
 def write_named_text_files(df: DataFrame, folder: str, name_col: str, line_col: str,
                            order_col: str, partitions: int | None = None) -> None:
@@ -15,26 +20,23 @@ def write_named_text_files(df: DataFrame, folder: str, name_col: str, line_col:
     Lines are written in ``order_col`` order, each followed by a newline; a
     null line is written as an empty line.  Rows are shuffled by file name so
     one task writes each file completely; files are written through
-    ``pyarrow.fs`` so ``folder`` may be a local, HDFS or object-store URI.
+    ``pyarrow.fs`` so ``folder`` may be on a local, HDFS or object-store file
+    system.  A file gets its name once it is complete, so one that a failed or
+    repeated task left behind is never taken for it.
     """
-    target = folder.rstrip("/")
+    target = qualified(df.sparkSession, folder)
 
     def write_partition(rows):
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+        filesystem, base = pafs.FileSystem.from_uri(target)
         filesystem.create_dir(base, recursive=True)
-        current, out = None, None
-        for row in rows:
-            name = row[0]
-            if name != current:
-                if out is not None:
-                    out.close()
-                out = filesystem.open_output_stream(f"{base}/{name}", compression=None)
-                current = name
-            out.write(((row[1] or "") + "\n").encode("utf-8"))
-        if out is not None:
-            out.close()
+        for name, lines in groupby(rows, itemgetter(0)):
+            unfinished = f"{base}/_{name}-{uuid.uuid4().hex[:12]}"
+            with filesystem.open_output_stream(unfinished, compression=None) as out:
+                for row in lines:
+                    out.write(((row[1] or "") + "\n").encode("utf-8"))
+            filesystem.move(unfinished, f"{base}/{name}")
 
     shuffled = df.select(F.col(name_col), F.col(line_col), F.col(order_col))
     shuffled = (shuffled.repartition(partitions, name_col) if partitions
@@ -76,6 +78,5 @@ def file_listing(spark: SparkSession, root: str, with_content: bool = False) ->
 def direct_children(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
     """Like :func:`file_listing` but only the files directly inside ``folder``."""
     listing = file_listing(spark, folder, with_content)
-    prefix = folder.rstrip("/").replace("file://", "").replace("file:", "")
     parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    return listing.filter(parent == F.lit(prefix))
+    return listing.filter(parent == _plain_path(F.lit(qualified(spark, folder))))

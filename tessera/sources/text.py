@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import publish_version
+
 
 def text_scan(spark: SparkSession, path: str, with_file_name: bool = False,
               recursive: bool = True) -> DataFrame:
@@ -40,6 +42,17 @@ def text_sink(df: DataFrame, path: str, columns: list[str] | None = None, sep: s
     writer.text(path)
 
 
+def replace_text(df: DataFrame, path: str, columns: list[str] | None = None, sep: str = "\t") -> str:
+    """Make ``columns`` of ``df`` the text of the output folder ``path``; returns the folder of the new lines.
+
+    Each run's lines appear in one step as ``path/version=<n>``, and the newest
+    version is the output.  Nothing is deleted, so readers of an earlier one
+    aren't disturbed; let a lifecycle rule of the storage expire those.
+    """
+    lines = df.select(delimited_line(columns or df.columns, sep).alias("value"))
+    return f"{path}/version={publish_version(df.sparkSession, lines, path, fmt='text')}"
+
+
 def read_delimited(spark: SparkSession, path: str, names: list[str], types: list[str],
                    sep: str = "\t") -> DataFrame:
     """Read lines written by :func:`text_sink` back into typed columns.

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import file_system, path_exists
-from tessera.streaming.sinks import publish, write_batch
+from tessera.session import path_exists
+from tessera.sources.tables import newest_version, publish_version
+from tessera.streaming.sinks import write_batch
 
 BUCKETS = 64
 
@@ -21,23 +22,10 @@ def bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-def newest_version(spark: SparkSession, path: str) -> int:
-    """The number of the latest change, -1 if there is none."""
-    if not path_exists(path):
-        return -1
-    system, folder = file_system(spark, path)
-    names = [status.getPath().getName() for status in system.listStatus(folder)]
-    return max([int(name[8:]) for name in names if name.startswith("version=")], default=-1)
-
-
 def add_rows(rows: DataFrame, path: str, key: str) -> int:
     """Store ``rows`` as the next version of the table in ``path``; returns its number."""
-    spark = rows.sparkSession
-    version = newest_version(spark, path) + 1
-    while not publish(spark, rows.withColumn("bucket", bucket(key)).repartition("bucket"), path,
-                      f"version={version}", ["bucket"]):
-        version += 1  # someone else was faster
-    return version
+    return publish_version(rows.sparkSession, rows.withColumn("bucket", bucket(key)).repartition("bucket"), path,
+                           ["bucket"])
 
 
 def version_for(spark: SparkSession, path: str, out: str, batch_id: int) -> int:

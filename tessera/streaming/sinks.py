@@ -12,30 +12,14 @@ do.  Readers fold the batch folders into the current table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import file_system, path_exists
-
-
-def publish(spark: SparkSession, df: DataFrame, path: str, name: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to a hidden folder, then make it appear as ``path/name`` in one step.
-
-    Returns False, and writes nothing, when ``path/name`` exists.
-    """
-    target = f"{path}/{name}"
-    if path_exists(target):
-        return False
-    attempt = f"{path}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(*(partition_by or [])).parquet(attempt)
-    system, source = file_system(spark, attempt)
-    if not system.rename(source, file_system(spark, target)[1]):
-        raise RuntimeError(f"{attempt} could not be renamed to {target}")
-    return True
+from tessera.session import path_exists
+from tessera.sources.tables import publish
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,

@@ -47,7 +47,20 @@ def test_top1_and_top3(spark, tables):
     f = folder(tables)
     assert as_set(county.county_top1_per_state(spark, f)) == [("X", "c2", 30, 2, 2), ("Y", "c3", 10, 0, 3)]
     assert as_set(county.county_top3_per_state(spark, f)) == [
-        ("X", 1, "c2", 30, 2), ("X", 2, "c1", 10, 1), ("Y", 1, "c3", 10, 3), ("Y", 2, "c3", 10, 10)]
+        ("X", 1, "c2", 30), ("X", 2, "c1", 10), ("Y", 1, "c3", 10), ("Y", 2, "c3", 10)]
+
+
+def test_top_counties_of_text_files_replace_earlier_ones(spark, tmp_path):
+    lines, out = tmp_path / "lines", str(tmp_path / "out")
+    lines.mkdir()
+    (lines / "a.csv").write_text("d,zeta,X,1,5,0\nd,mid,X,1,5,0\n\nd,alpha,X,1,5,0\n")
+    (lines / "b.csv").write_text("d,beta,X,1,5,0\ndate,county,state,code,cases,deaths\nd,low,X,1,4,0\n")
+    want = [("X", 1, "alpha", 5), ("X", 2, "beta", 5), ("X", 3, "mid", 5)]
+    assert as_set(county.county_top_n_per_state(spark, str(lines), out)) == want
+    (lines / "c.csv").write_text("d,new,Y,1,1,0\n")
+    assert as_set(county.county_top_n_per_state(spark, str(lines), out)) == [*want, ("Y", 1, "new", 1)]
+    newest = spark.read.text(f"{out}/version=1")
+    assert as_set(newest) == [("X\talpha\t5",), ("X\tbeta\t5",), ("X\tmid\t5",), ("Y\tnew\t1",)]
 
 
 def test_secondary_sort_order(spark, tables):
