@@ -20,10 +20,21 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import table
 from tessera.sources.tables import materialize
 
 GNU = "You can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software " \
       "Foundation, either version {} of the License, or (at your option) any later version."
+#: What licences are called where a text only names them.
+NAMES = (
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3"), ("Apache-2.0", "Apache License, Version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"), ("GPL-2.0", "GNU General Public License, Version 2"),
+    ("GPL-3.0", "GNU General Public License, Version 3"), ("ISC", "ISC License"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3"), ("MIT", "MIT License"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1"), ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("Zlib", "zlib License"))
 #: Notices by which the licences announce themselves, by SPDX expression.  Those without one speak of a licence
 #: whose version stands elsewhere, so they say nothing by themselves.
 NOTICES = (
@@ -57,6 +68,8 @@ NOTICES = (
     ("", "See the GNU Lesser General Public License for more details."),
     ("", "You should have received a copy of the GNU General Public License along with this program."),
     ("", "You should have received a copy of the GNU Lesser General Public License along with this library."),
+    *NAMES,
+    *((licence, f"Licensed under the {name}.") for licence, name in NAMES),
 )
 #: A text without any of these word stems says nothing about a licence.
 STEMS = r"(?i)licen[cs]|redistribut|permission|copying"
@@ -69,7 +82,13 @@ COMMENT_LINE = r"^\s*($|#|//|--|;|%)"
 SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
 SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
 WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$"
+LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([._-][^/]*)?$"
+#: What parts the lines of a text, and the fields of a one-line banner.
+LINE_END = r"\n|\s\|\s"
+#: A sentence that denies a licence.
+DENIAL = r"(?i)\b(not|never|no longer)\s+(\w+\s+)?(licen[cs]ed|released|distributed|available|covered|offered)\b"
+#: The Affero licence repeats the wording of the GPL, so its title decides between them.
+AFFERO_TITLE = r"(?i)^[\s\S]{0,200}GNU\s+Affero\s+General\s+Public\s+Licen[cs]e"
 THRESHOLD = 0.65
 #: Licence texts share much of their wording, so a whole must be nearer to one.
 WHOLE_THRESHOLD = 0.75
@@ -149,7 +168,8 @@ def own_licences(spark: SparkSession, rows: DataFrame, notices: Sequence[tuple[s
                 .withColumn("whole", whole).withColumn("key", F.sha2(F.concat(whole.cast("string"), "piece"), 256)))
 
     def cut(found: DataFrame, at: str) -> DataFrame:
-        return keyed(found.select("path", F.explode(F.split("piece", at)).alias("piece")), F.lit(False))
+        pieces = found.select("path", "affero", F.explode(F.split("piece", at)).alias("piece"))
+        return keyed(pieces.filter(~F.col("piece").rlike(DENIAL)), F.lit(False))
 
     speaking = rows.filter(F.col("text").rlike(STEMS))
     spdx = speaking.select("path", F.explode(F.regexp_extract_all("text", F.lit(SPDX_LINE), F.lit(1))).alias("licence"))
@@ -160,29 +180,31 @@ def own_licences(spark: SparkSession, rows: DataFrame, notices: Sequence[tuple[s
                  F.struct(F.lit(True).alias("first"), F.col("start").alias("piece")),
                  F.struct(F.lit(False).alias("first"), F.expr("substring(text, char_length(start) + 1)").alias("piece"))
              )).alias("part"))
-             .select("path", "part.first", F.regexp_replace("part.piece", COMMENT_MARK, "").alias("piece")))
+             .select("path", "part.first", F.regexp_replace("part.piece", COMMENT_MARK, "").alias("piece"))
+             .withColumn("affero", F.col("first") & F.col("piece").rlike(AFFERO_TITLE)))
     # Written, since a sentence that very many files share is joined by itself below.
     parts = materialize(spark, keyed(parts, F.col("first")), name="licence-parts")
     sentences = cut(parts, SENTENCE_END)
     pieces = parts.filter("whole").select("key", "whole", "piece")
-    for smaller in (sentences, cut(sentences, "\n")):
+    for smaller in (sentences, cut(sentences, LINE_END)):
         pieces = pieces.unionByName(smaller.select("key", "whole", "piece"))
     matches = materialize(spark, matching_licences(spark, pieces.dropDuplicates(["key"]), rows, notices, threshold),
                           name="licence-matches")
 
     # What a whole says beyond the licence text that it matched is compared as well: it may hold a second licence.
     wording = F.array_join(words(F.col("piece")), " ")
-    texts = spark.createDataFrame(licence_texts(), "path string, piece string")
+    texts = spark.createDataFrame(licence_texts(), "path string, piece string").withColumn("affero", F.lit(False))
     expected = cut(texts, SENTENCE_END).select(F.col("path").alias("licence"), wording.alias("wording")).distinct()
     compared = parts.join(matches, "key", "left")
-    beyond = (keyed(compared.select("path", "licence", F.explode(F.split("piece", SENTENCE_END)).alias("piece")),
-                    F.lit(False)).withColumn("wording", wording)
-              .join(F.broadcast(expected), ["licence", "wording"], "left_anti").select("path", "key", "piece")
+    said = compared.select("path", "affero", "licence", F.explode(F.split("piece", SENTENCE_END)).alias("piece"))
+    beyond = (keyed(said.filter(~F.col("piece").rlike(DENIAL)), F.lit(False)).withColumn("wording", wording)
+              .join(F.broadcast(expected), ["licence", "wording"], "left_anti").select("path", "affero", "key", "piece")
               .join(matches, "key", "left"))
-    lines = cut(beyond.filter("licence is null"), "\n").join(matches, "key")
+    lines = cut(beyond.filter("licence is null"), LINE_END).join(matches, "key")
     found = spdx
     for named in (compared, beyond, lines):
-        found = found.unionByName(named.filter("licence is not null").select("path", "licence"))
+        titled = F.when(F.col("affero") & (F.col("licence") == "GPL-3.0"), "AGPL-3.0").otherwise(F.col("licence"))
+        found = found.unionByName(named.filter("licence is not null").select("path", titled.alias("licence")))
     return (found.select("path", F.explode(expression_licences(F.col("licence"))).alias("licence"))
             .groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("own")))
 
@@ -227,3 +249,8 @@ def file_licences(spark: SparkSession, files: DataFrame, path_col: str = "path",
             .select(F.col("path").alias(path_col),
                     F.coalesce("own", "near.given", F.array().cast("array<string>")).alias("licences"),
                     F.when(inherited, F.col("near.above")).alias("inherited_from")))
+
+
+def source_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of all source files, and where they have them from."""
+    return file_licences(spark, table(spark, folder, "source_files"))
