@@ -163,10 +163,13 @@ def leaked_items(spark: SparkSession, docs: DataFrame, items: DataFrame, size: i
     names = (passages.select("passage", F.explode("phrases").alias("phrase")).join(leaks, "phrase")
              .select("passage", F.coalesce(F.col("item").cast("string"), F.lit("")).alias("item")).distinct())
     listed = names.groupBy("passage").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return hits.join(listed, "passage", "left").select(
-        "doc_id", "n_words", "n_hit", F.size(items_found).cast("bigint").alias("n_items"),
-        F.sha2(F.concat_ws(",", items_found), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    # Clean documents need no lookup, and would all meet in one task.
+    none = F.array().cast("array<string>").alias("items")
+    looked_up = hits.filter("n_hit > 0").join(listed, "passage").select("doc_id", "n_words", "n_hit", "items")
+    rows = looked_up.unionByName(hits.filter("n_hit = 0").select("doc_id", "n_words", "n_hit", none))
+    return rows.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
