@@ -13,9 +13,9 @@ product.
 Each candidate belongs to the cell of its nearest pivot.  A bounded sample of
 candidates gives every query a score that its results reach at least, and so
 the cells that can hold one of them; the query is sent to no other cell.
-Within a cell, queries and candidates meet in blocks: every task compares one
-block of queries with one block of candidates, so its memory does not grow
-with the table.
+Small cells are put together and large ones split, so queries and candidates
+meet in blocks: every task compares one block of queries with one block of
+candidates, and its memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -125,6 +125,17 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
     return rows, places, scores, evaluated
 
 
+def shared_blocks(sizes: list[int]) -> list[int]:
+    """A number for each cell: small neighbours share one until they fill a block."""
+    numbers, number, filled = [], 0, 0
+    for size in sizes:
+        if filled and filled + size > BLOCK_ROWS:
+            number, filled = number + 1, 0
+        filled += size
+        numbers.append(number)
+    return numbers
+
+
 def usable(vector_col: str) -> Column:
     """Whether a vector is there and holds only finite numbers."""
     return F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -171,7 +182,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
         find_cells, f"id {id_type}, vector array<double>, cell int, distance double")
     # One row for each pivot at most.
     cells = stored.groupBy("cell").agg(F.count("*").alias("n"), F.min("distance").alias("low"),
-                                       F.max("distance").alias("high")).toPandas()
+                                       F.max("distance").alias("high")).orderBy("cell").toPandas()
+    cells["part"] = shared_blocks(cells["n"].to_list())
+    parts = cells["part"].to_numpy()
 
     def find_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,26 +193,29 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
             to_pivot = pivot_distances(queries, pivots[cells["cell"]])
             bounds = np.maximum(cells["low"].to_numpy() - to_pivot, to_pivot - cells["high"].to_numpy())
             open_ = largest_scores(queries, bounds, longest) >= least[:, None]
-            yield batch.assign(least=least, cells=[cells["cell"].to_numpy()[row] for row in open_])
+            yield batch.assign(least=least, parts=[np.unique(parts[row]) for row in open_])
 
     asked = (rows.filter("is_query").select("id", "vector")
-             .mapInPandas(find_reachable, f"id {id_type}, vector array<double>, least double, cells array<int>")
-             .select("id", "vector", "least", F.explode("cells").alias("cell")))
-    asking = {r["cell"]: r["count"] for r in asked.groupBy("cell").count().collect()}
+             .mapInPandas(find_reachable, f"id {id_type}, vector array<double>, least double, parts array<int>")
+             .select("id", "vector", "least", F.explode("parts").alias("part")))
+    asking = {r["part"]: r["count"] for r in asked.groupBy("part").count().collect()}
+    part_of = dict(zip(cells["cell"], cells["part"]))
+    stored = stored.select("id", "vector", F.get(
+        F.array(*[F.lit(part_of.get(cell)).cast("int") for cell in range(len(pivots))]), F.col("cell")).alias("part"))
 
     def blocks(sizes: dict[int, int], rows_a_block: int) -> Column:
-        """How many blocks the rows of a cell make; none for a cell without rows."""
-        counts = [-(-sizes.get(cell, 0) // rows_a_block) for cell in range(len(pivots))]
-        return F.get(F.array(*[F.lit(n).cast("bigint") for n in counts]), F.col("cell"))
+        """How many blocks the rows of a part make; none for a part without rows."""
+        counts = [-(-sizes.get(part, 0) // rows_a_block) for part in range(len(pivots))]
+        return F.get(F.array(*[F.lit(n).cast("bigint") for n in counts]), F.col("part"))
 
     def each(number: Column) -> Column:
         return F.explode(F.when(number > 0, F.sequence(F.lit(1).cast("bigint"), number)))
 
     query_blocks = blocks(asking, QUERY_BLOCK_ROWS)
-    stored_blocks = blocks(dict(zip(cells["cell"], cells["n"])), BLOCK_ROWS)
-    asked = asked.select("id", "vector", "least", "cell", (F.pmod(F.xxhash64("id", F.lit(1)), query_blocks) + 1)
+    stored_blocks = blocks(cells.groupby("part")["n"].sum().to_dict(), BLOCK_ROWS)
+    asked = asked.select("id", "vector", "least", "part", (F.pmod(F.xxhash64("id", F.lit(1)), query_blocks) + 1)
                          .alias("asked"), each(stored_blocks).alias("stored"))
-    stored = stored.select("id", "vector", "cell", each(query_blocks).alias("asked"),
+    stored = stored.select("id", "vector", "part", each(query_blocks).alias("asked"),
                            (F.pmod(F.xxhash64("id", F.lit(2)), stored_blocks) + 1).alias("stored"))
 
     def compare(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
@@ -211,7 +227,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
             pivots, longest, k)
         return pd.DataFrame({"query_id": query_ids[found], id_col: ids[places], "score": scores})
 
-    block = ["cell", "asked", "stored"]
+    block = ["part", "asked", "stored"]
     found = (asked.groupBy(*block).cogroup(stored.groupBy(*block))
              .applyInPandas(compare, f"query_id {id_type}, {id_col} {id_type}, score double"))
     best_first = Window.partitionBy("query_id").orderBy(F.col("score").desc(), id_col)
