@@ -80,10 +80,9 @@ def write_map_files(df: DataFrame, key: str, value: str, path: str,
     ``index``; duplicate keys are kept.  Keys compare as code points, which is
     the byte order of their UTF-8 text.
     """
-    pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple)
-    n = partitions or pairs.getNumPartitions()
-    pairs.sortByKey(ascending=True, numPartitions=n).saveAsNewAPIHadoopFile(
-        path, MAP_OUTPUT, TEXT, TEXT)
+    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
+    ranges = pairs.repartitionByRange(partitions, "k") if partitions else pairs.repartitionByRange("k")
+    ranges.sortWithinPartitions("k").rdd.map(tuple).saveAsNewAPIHadoopFile(path, MAP_OUTPUT, TEXT, TEXT)
 
 
 def write_file_archive(files: DataFrame, path: str) -> None:
