@@ -1,9 +1,12 @@
 """Known formats, and random strings against ordinary words."""
 
 import random
+import re
 import string
 
-from tessera.llm.secrets import find_secrets, train
+import numpy as np
+
+from tessera.llm.secrets import STATES, find_secrets, find_spans, train
 from tests.llm.helpers import SCHEMA, clashing, documents, prose
 
 #: Made up: credentials that open nothing.
@@ -22,6 +25,25 @@ def test_known_formats(spark):
     assert got == {i: spans for i, (_, spans) in enumerate(SECRETS)}
 
 
+def test_known_formats_equal_plain_patterns():
+    """Texts of random fragments, against each format's pattern run over the whole text."""
+    names = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in name)
+                     for name in ("password", "passwd", "secret", "token", "api_key", "apikey"))
+    patterns = [("assign", rf"""(?:{names})["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 12),
+                ("access", r"(AKIA[A-Z0-9]+)", 18), ("hex", r"([0-9a-f]+)", 16)]
+    # Made up: fragments of credentials that open nothing.
+    fragments = ["passWord", "passwd", "SECRET", "token", "api_key", "ApiKey", "AKIA", "AKIA0123456789ABCD", "0123456789abcdef",
+                 "beef", "=", ":", " ", "  ", "'", '"', ".", "-", "/", "abcdefghijkl", "Z", "é", "\u212a", "\n", "\U0001f600"]
+    pick, found = random.Random(11), 0
+    for _ in range(5000):
+        text = "".join(pick.choices(fragments, k=pick.randint(0, 14)))
+        expected = sorted((m.start(), kind, m.end()) for kind, (_, pattern, least) in enumerate(patterns)
+                          for m in re.finditer(pattern, text) if len(m[1]) >= least)
+        assert find_spans(text, np.zeros(STATES * STATES), threshold=1e9) == expected, text
+        found += len(expected)
+    assert found > 1000
+
+
 def test_random_strings_are_told_from_words(spark):
     pick = random.Random(5)
     known = ["token=" + "".join(pick.choices(string.ascii_letters + string.digits, k=30)) for _ in range(50)]
