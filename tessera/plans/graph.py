@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ PASSED_ON = 0.85
 #: Largest relative error of an influence score.
 RANK_ERROR = 0.0005
 #: Rounds of passing influence on between two written tables.
-ROUNDS_A_TABLE = 4
+ROUNDS_A_TABLE = 2
+#: Those whom one person follows are kept in pieces of about this many edges.
+EDGES_A_PIECE = 100_000
 
 
 def influence(spark: SparkSession, follows: DataFrame) -> DataFrame:
@@ -49,29 +52,53 @@ def influence(spark: SparkSession, follows: DataFrame) -> DataFrame:
     before, that holds for all later rounds too, so all that is still to come
     is at most ``ratio / (1 - ratio)`` times the last amount.  As all of it
     together is bounded as well, the rounds end on any graph.
+
+    The edges are dealt out by follower once and stay on the executors' disks;
+    only the scores move in a round.  Someone who follows very many is dealt
+    out in pieces.  Edges that a lost executor held are read again.
     """
     people = follows.select(F.explode(F.array("user_id", "follower")).alias("user_id")).filter(
         "user_id is not null").distinct()
     edges = follows.filter("user_id <> follower").select("user_id", "follower").distinct()
-    followed = edges.groupBy("follower").agg((PASSED_ON / F.count("*")).alias("part"))
-    edges = materialize(spark, edges.join(followed, "follower"), name="influence-edges")
+    followed = edges.groupBy("follower").agg(
+        (PASSED_ON / F.count("*")).alias("part"), F.ceil(F.count("*") / EDGES_A_PIECE).cast("int").alias("pieces"))
+    followed = materialize(spark, followed, name="influence-followers")
+    edges = materialize(spark, edges.join(followed, "follower").select(
+        "follower", F.pmod(F.hash("user_id"), "pieces").alias("piece"), "user_id", "part"), name="influence-edges")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = edges.repartition(parts, "follower", "piece").sortWithinPartitions("follower", "piece").persist(
+        StorageLevel.DISK_ONLY)
+    placed.count()  # Spark knows how the edges are dealt out, and leaves them there, once they are stored
     one, none = F.lit(1.0), F.lit(0.0)
-    state = materialize(spark, people.select("user_id", one.alias("score"), one.alias("last"), none.alias("before")),
-                        name="influence")
-    while True:
-        for _ in range(ROUNDS_A_TABLE):
-            received = edges.join(state.select(F.col("user_id").alias("follower"), "last").filter("last > 0"), "follower")
-            received = received.select("user_id", (F.col("last") * F.col("part")).alias("last"))
-            state = (state.select("user_id", "score", none.alias("last"), F.col("last").alias("before"))
-                     .unionByName(received.select("user_id", F.col("last").alias("score"), "last", none.alias("before")))
-                     .groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("score", "last", "before")]))
-        state = materialize(spark, state, name="influence")
-        total, left, ratio, share = state.agg(
-            F.sum("score"), F.sum("last"), F.max(F.when(F.col("last") > 0, F.col("last") / F.col("before"))),
-            F.max(F.col("last") / F.col("score"))).first()
-        to_come = (left or 0.0) * PASSED_ON / (1 - PASSED_ON)
-        if to_come <= RANK_ERROR or (ratio < 1 and share * ratio / (1 - ratio) <= RANK_ERROR):
-            return state.select("user_id", (F.col("score") / F.lit(total)).alias("score"))
+    state = people.join(followed.select(F.col("follower").alias("user_id"), "pieces"), "user_id", "left").select(
+        "user_id", "pieces", one.alias("score"), one.alias("last"), none.alias("before"))
+    state = materialize(spark, state, name="influence")
+    try:
+        while True:
+            for _ in range(ROUNDS_A_TABLE):
+                state = _pass_on(state, placed)
+            state = materialize(spark, state, name="influence")
+            total, left, ratio, share = state.agg(
+                F.sum("score"), F.sum("last"), F.max(F.when(F.col("last") > 0, F.col("last") / F.col("before"))),
+                F.max(F.col("last") / F.col("score"))).first()
+            to_come = (left or 0.0) * PASSED_ON / (1 - PASSED_ON)
+            if to_come <= RANK_ERROR or (ratio < 1 and share * ratio / (1 - ratio) <= RANK_ERROR):
+                return state.select("user_id", (F.col("score") / F.lit(total)).alias("score"))
+    finally:
+        placed.unpersist()
+
+
+def _pass_on(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round: everybody's last amount goes to those they follow."""
+    sent = state.filter("last > 0 and pieces > 0").select(
+        F.col("user_id").alias("follower"), "last", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    received = edges.join(sent, ["follower", "piece"]).select("user_id", (F.col("last") * F.col("part")).alias("last"))
+    none = F.lit(0.0)
+    return (state.select("user_id", "pieces", "score", none.alias("last"), F.col("last").alias("before"))
+            .unionByName(received.select("user_id", F.lit(None).cast("int").alias("pieces"), F.col("last").alias("score"),
+                                         "last", none.alias("before")))
+            .groupBy("user_id").agg(F.max("pieces").alias("pieces"),
+                                    *[F.sum(c).alias(c) for c in ("score", "last", "before")]))
 
 
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +190,38 @@ def follower_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's feed, filled from stored following lists."""
     lists = materialize(spark, following_lists(table(spark, data_dir, "follows")), name="following-lists")
     return feeds(lists, table(spark, data_dir, "posts"))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT follower, user_id FROM follows WHERE follower <> user_id),
+c AS (SELECT a.follower AS person, b.user_id AS suggestion, count(*)::BIGINT AS via
+      FROM f a JOIN f b ON a.user_id = b.follower WHERE a.follower <> b.user_id GROUP BY ALL)
+SELECT person, (row_number() OVER (PARTITION BY person ORDER BY via DESC, suggestion))::INTEGER AS pos, suggestion, via
+FROM c ANTI JOIN f ON c.person = f.follower AND c.suggestion = f.user_id QUALIFY pos <= 10
+"""
+
+
+def suggestions(spark: SparkSession, follows: DataFrame, k: int = 10) -> DataFrame:
+    """For each person the ``k`` accounts that most of those they follow also follow; ties by account.
+
+    The edges are written once, so both sides of the join are plain shuffles
+    and adaptive execution can split an account with very many followers.
+    Those whom a person already follows are marked in the grouped sum that
+    counts the candidates.
+    """
+    edges = materialize(spark, follows.filter("user_id <> follower").select("follower", "user_id").distinct(),
+                        name="following")
+    first = edges.select(F.col("follower").alias("person"), F.col("user_id").alias("follower"))
+    found = first.join(edges, "follower").filter("person <> user_id").select(
+        "person", F.col("user_id").alias("suggestion"), F.lit(1).alias("via"), F.lit(False).alias("followed"))
+    followed = edges.select(F.col("follower").alias("person"), F.col("user_id").alias("suggestion"),
+                            F.lit(0).alias("via"), F.lit(True).alias("followed"))
+    counted = found.unionByName(followed).groupBy("person", "suggestion").agg(
+        F.sum("via").alias("via"), F.max("followed").alias("followed")).filter("not followed")
+    return top_n_per_group(counted, ["person"], [F.col("via").desc(), F.col("suggestion")], k, "pos").select(
+        "person", "pos", "suggestion", "via")
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten accounts that each person might want to follow."""
+    return suggestions(spark, table(spark, data_dir, "follows"))

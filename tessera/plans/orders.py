@@ -196,3 +196,41 @@ def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     add_rows(_goods(spark, data_dir), f"{out}/listings", "goods_id")
     return receipt_stream(spark, table_stream(spark, data_dir, "payment_lines"), _orders(spark, data_dir),
                           f"{out}/listings", out)
+
+
+GOODS_ORDERED_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, goods_id FROM order_lines WHERE goods_id IS NOT NULL),
+g AS (SELECT goods_id, count(*)::BIGINT AS n FROM b GROUP BY goods_id),
+p AS (SELECT x.goods_id AS goods_a, y.goods_id AS goods_b, count(*)::BIGINT AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.goods_id < y.goods_id GROUP BY ALL)
+SELECT goods_a, goods_b, orders, a.n AS orders_a, c.n AS orders_b,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (a.n::DOUBLE * c.n) AS lift
+FROM p JOIN g a ON a.goods_id = goods_a JOIN g c ON c.goods_id = goods_b
+"""
+
+
+def ordered_together(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Every two goods that share an order, with their ``lift``: how much more often than chance would have it.
+
+    Each order's goods are written once, without repeats.  Pairs are formed
+    per order and counted in every task before the shuffle, so goods that are
+    in very many orders cost one row for each partner and task.
+    """
+    baskets = materialize(spark, lines.filter("goods_id is not null").select("order_id", "goods_id").distinct(),
+                          name="baskets")
+    n_orders = baskets.agg(F.countDistinct("order_id")).first()[0]
+    goods = materialize(spark, baskets.groupBy("goods_id").agg(F.count("*").alias("orders")), name="goods-orders")
+    pairs = (baskets.select("order_id", F.col("goods_id").alias("goods_a"))
+             .join(baskets.select("order_id", F.col("goods_id").alias("goods_b")), "order_id")
+             .filter("goods_a < goods_b").groupBy("goods_a", "goods_b").agg(F.count("*").alias("orders")))
+    for side in ("a", "b"):
+        pairs = pairs.join(goods.select(F.col("goods_id").alias(f"goods_{side}"),
+                                        F.col("orders").alias(f"orders_{side}")), f"goods_{side}")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("goods_a", "goods_b", "orders", "orders_a", "orders_b",
+                        (F.col("orders").cast("double") * n_orders / by_chance).alias("lift"))
+
+
+def goods_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of goods that are ordered together."""
+    return ordered_together(spark, _orders(spark, data_dir))
