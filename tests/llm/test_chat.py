@@ -38,3 +38,10 @@ def test_digests(spark):
     assert got[1].loss_sha256 == hashlib.sha256(replies.encode()).hexdigest()
     assert got[5].turns_sha256 == hashlib.sha256(b"user\nsame\nuser\nsame\nassistant\nlast\n").hexdigest()
     assert format_digests(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_very_long_texts_come_back_whole(spark):
+    asked, reply = TURN_END * 50_000, "<| & " * 200_000
+    got = format_digests(spark.createDataFrame([(1, 0, "user", asked), (1, 1, "assistant", reply)], SCHEMA)).first()
+    assert (got.n_turns, got.loss_chars) == (2, len(reply))
+    assert got.turns_sha256 == hashlib.sha256(f"user\n{asked}\nassistant\n{reply}\n".encode()).hexdigest()

@@ -22,6 +22,12 @@ def test_groups_equal_a_plain_comparison(spark):
         assert all(r.kept == (r.doc_id == r.keep_id) for r in got) and len(got) == len(rows)
 
 
+def test_very_long_texts_are_compared_to_their_end(spark):
+    long = "word " * 400_000
+    got = copy_groups(spark, documents(spark, [long + "a", long + "b", long + "a"])).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(0, 0, 2), (1, 1, 1), (2, 0, 2)}
+
+
 def test_texts_with_the_same_hash_stay_apart(spark):
     docs = documents(spark, TEXTS)
     for weak in (lambda t: F.lit("x"), lambda t: F.char_length(t)):

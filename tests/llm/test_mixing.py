@@ -54,3 +54,9 @@ def test_mixed_rows_keep_their_columns(spark):
     assert mixed.columns == docs.columns
     assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
     assert mix_documents(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_very_long_text_counts_all_its_words(spark):
+    drawn = draw_copies(spark, documents(spark, ["word " * 300_000, "one two", "three"]), carry=["doc_id"]).collect()
+    assert {r.row.doc_id: r["size"] for r in drawn} == {0: 300_000, 1: 2, 2: 1}
+    assert all(0 <= r.copies <= MAX_REPEATS for r in drawn)
