@@ -156,6 +156,28 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
                                       work_dir(spark, "windowed-word-count"))
 
 
+def tumbling_avg_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "5 seconds", low: int = 0,
+                        high: int = 500) -> DataFrame:
+    """Mean of the values strictly between ``low`` and ``high`` per event-time window.
+
+    Each micro-batch adds its count and sum per window to the stored ones, so
+    a late value corrects its window however late it comes.
+    """
+    key = ["window_start", "window_end"]
+    kept = numbers.filter((F.col("value") > low) & (F.col("value") < high)).select(
+        F.window("ts", size).alias("w"), F.lit(1).alias("cnt"), F.col("value").alias("s"))
+    parts = kept.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt", "s")
+    run_available(parts.writeStream.foreachBatch(counter_sink(f"{out}/windows", key, ["cnt", "s"])),
+                  f"{out}/checkpoint")
+    return read_counters(spark, f"{out}/windows", key, ["cnt", "s"]).select(
+        *key, (F.col("s") / F.col("cnt")).alias("avg_value"))
+
+
+def tumbling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the values between 0 and 500 in each 5-second window of the integer stream."""
+    return tumbling_avg_stream(spark, table_stream(spark, data_dir, "number_stream"), work_dir(spark, "tumbling-avg"))
+
+
 def sliding_avg_stream(spark: SparkSession, numbers: DataFrame, out: str, size: str = "10 seconds",
                        slide: str = "2 seconds") -> DataFrame:
     """Sliding-window means plus the global mean of all window sums and counts so far.

@@ -8,10 +8,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tessera.plans.count_streams import collect_stream, mean_of_sums_stream
-from tessera.plans.stream_windows import event_time_sliding_stream
+from tessera.plans.stream_windows import event_time_sliding_stream, tumbling_avg_stream
 from tessera.streaming.runner import folder_stream
 from tests.schemas import NUMBERS, QUOTES
-from tests.test_streaming import NUM_SCHEMA, T0, land
+from tests.test_streaming import NUM_SCHEMA, T0, forget_commit, land
 
 QUOTE_SCHEMA = "quote_id long, ts timestamp, symbol string, price double"
 
@@ -84,3 +84,17 @@ def test_lateness_is_the_same_for_any_split(spark, seed):
         for window in range(second - second % 3, second - 5, -3):
             want[window] = want.get(window, 0) + 1
     assert {int(r.window_start.timestamp()): r.sum for r in windows.collect()} == want
+
+
+def test_a_late_value_corrects_its_mean_once(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    schema = spark.createDataFrame([], NUM_SCHEMA).schema
+    at = lambda seconds: T0 + timedelta(seconds=seconds)
+    run = lambda: [((r.window_start.timestamp() - T0.timestamp()), r.avg_value) for r in tumbling_avg_stream(
+        spark, folder_stream(spark, landing, schema, 1), out).orderBy("window_start").collect()]
+    land(landing, "n", [(1, at(0), 2), (2, at(4), 500), (3, at(5), 7), (4, at(86_400), 1), (5, at(9), None)], NUMBERS, 0)
+    assert run() == [(0, 2), (5, 7), (86_400, 1)]
+    land(landing, "n", [(6, at(1), 3), (7, at(20), 0)], NUMBERS, 1)
+    assert run() == [(0, 2.5), (5, 7), (86_400, 1)]
+    forget_commit(out, 1)
+    assert run() == [(0, 2.5), (5, 7), (86_400, 1)]
