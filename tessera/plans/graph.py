@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.counting import top_k
@@ -32,73 +32,96 @@ SELECT user_id, count(DISTINCT follower)::BIGINT AS followers FROM follows GROUP
 
 #: Share of a person's influence that passes on to those they follow.
 PASSED_ON = 0.85
-#: Largest relative error of an influence score.
-RANK_ERROR = 0.0005
+#: Largest relative error of an influence score before the scores are divided by their sum.
+RANK_ERROR = 0.0004
 #: Rounds of passing influence on between two written tables.
-ROUNDS_A_TABLE = 2
-#: Those whom one person follows are kept in pieces of about this many edges.
-EDGES_A_PIECE = 100_000
+ROUNDS_A_TABLE = 4
+#: Those whom one person follows are kept in lists of about this many.
+EDGES_A_LIST = 100_000
+#: Edges that one task passes influence along.
+EDGES_A_TASK = 250_000
 
 
 def influence(spark: SparkSession, follows: DataFrame) -> DataFrame:
     """``user_id`` and ``score`` of everybody in the follower graph; the scores add up to 1.
 
-    Everybody starts with the same influence and passes a share of what they
-    last received on to those they follow, in equal parts.  What people who
-    follow nobody would pass to all only scales the scores, so it is left to
-    the final division by their sum.
-
-    If nobody receives more than ``ratio`` times what they received a round
-    before, that holds for all later rounds too, so all that is still to come
-    is at most ``ratio / (1 - ratio)`` times the last amount.  As all of it
-    together is bounded as well, the rounds end on any graph.
-
-    The edges are dealt out by follower once and stay on the executors' disks;
-    only the scores move in a round.  Someone who follows very many is dealt
-    out in pieces.  Edges that a lost executor held are read again.
+    In each round everybody's score is 1 plus what their followers pass on: a
+    share of their own scores, in equal parts to all whom they follow.  What
+    people who follow nobody would pass to all only scales the scores, so it
+    is left to the final division by their sum.
+
+    Scores only grow, and soon what they gain from table to table shrinks by
+    about the same factor everywhere, so all that is still to come is taken to
+    be ``ahead`` times the last gain.  The next table shows by how much that
+    guess was wrong.  If it was wrong by at most ``miss`` times anybody's
+    score, then after ``n`` tables no score is off by more than
+    ``(n + 1) * miss`` of itself: a score so far is made up of ``n`` gains and
+    the first 1, and what later follows from any of these is at most the whole
+    score.  The gains shrink to nothing, so the rounds end on any graph.
+
+    People get numbers, which are cheaper to shuffle and group than their ids.
+    The lists of those whom each person follows are dealt out once and stay on
+    the executors' disks; only the scores move in a round.  Someone who follows
+    very many has several lists.  Lists that a lost executor held are made
+    again from the written edges.
     """
-    people = follows.select(F.explode(F.array("user_id", "follower")).alias("user_id")).filter(
-        "user_id is not null").distinct()
-    edges = follows.filter("user_id <> follower").select("user_id", "follower").distinct()
-    followed = edges.groupBy("follower").agg(
-        (PASSED_ON / F.count("*")).alias("part"), F.ceil(F.count("*") / EDGES_A_PIECE).cast("int").alias("pieces"))
-    followed = materialize(spark, followed, name="influence-followers")
-    edges = materialize(spark, edges.join(followed, "follower").select(
-        "follower", F.pmod(F.hash("user_id"), "pieces").alias("piece"), "user_id", "part"), name="influence-edges")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = edges.repartition(parts, "follower", "piece").sortWithinPartitions("follower", "piece").persist(
+    people = materialize(spark, follows.select(F.explode(F.array("user_id", "follower")).alias("user_id")).filter(
+        "user_id is not null").distinct().select("user_id", F.monotonically_increasing_id().alias("person")),
+        name="influence-people")
+    edges = materialize(spark, follows.filter("user_id <> follower").select("user_id", "follower")
+                        .join(people.toDF("follower", "from"), "follower").join(people, "user_id")
+                        .select("from", "person").distinct(), name="influence-edges")
+    followed = materialize(spark, edges.groupBy("from").agg(F.count("*").alias("follows")), name="influence-followers")
+    parts = max(spark.sparkContext.defaultParallelism,
+                (followed.agg(F.sum("follows")).first()[0] or 0) // EDGES_A_TASK)
+    lists = edges.join(followed, "from").select(
+        "from", F.pmod(F.hash("person"), _lists()).alias("list"), "person").repartition(
+        parts, "from", "list").groupBy("from", "list").agg(F.collect_list("person").alias("people")).persist(
         StorageLevel.DISK_ONLY)
-    placed.count()  # Spark knows how the edges are dealt out, and leaves them there, once they are stored
-    one, none = F.lit(1.0), F.lit(0.0)
-    state = people.join(followed.select(F.col("follower").alias("user_id"), "pieces"), "user_id", "left").select(
-        "user_id", "pieces", one.alias("score"), one.alias("last"), none.alias("before"))
-    state = materialize(spark, state, name="influence")
+    state = materialize(spark, people.join(followed.withColumnRenamed("from", "person"), "person", "left").select(
+        "person", "follows", F.lit(1.0).alias("score"), F.lit(0.0).alias("gain"), F.lit(0.0).alias("gain_before")),
+        name="influence")
+    tables, ahead = 0, 0.0
     try:
+        lists.count()  # Spark knows how the lists are dealt out, and leaves them there, once they are stored
         while True:
-            for _ in range(ROUNDS_A_TABLE):
-                state = _pass_on(state, placed)
-            state = materialize(spark, state, name="influence")
-            total, left, ratio, share = state.agg(
-                F.sum("score"), F.sum("last"), F.max(F.when(F.col("last") > 0, F.col("last") / F.col("before"))),
-                F.max(F.col("last") / F.col("score"))).first()
-            to_come = (left or 0.0) * PASSED_ON / (1 - PASSED_ON)
-            if to_come <= RANK_ERROR or (ratio < 1 and share * ratio / (1 - ratio) <= RANK_ERROR):
-                return state.select("user_id", (F.col("score") / F.lit(total)).alias("score"))
+            state = materialize(spark, _pass_on(state, lists, parts), name="influence")
+            tables += 1
+            wrong = F.abs(F.col("gain") * (1 + ahead) - F.col("gain_before") * ahead)
+            score, gain, before, miss = state.agg(
+                F.sum("score"), F.sum("gain"), F.sum("gain_before"), F.max(wrong / F.col("score"))).first()
+            if not gain or (tables + 1) * miss <= RANK_ERROR:
+                total = (score or 0.0) + (gain or 0.0) * ahead
+                return people.join(state, "person").select(
+                    "user_id", ((F.col("score") + F.col("gain") * ahead) / F.lit(total)).alias("score"))
+            ahead = gain / (before - gain) if before > gain else 0.0
     finally:
-        placed.unpersist()
-
-
-def _pass_on(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """One round: everybody's last amount goes to those they follow."""
-    sent = state.filter("last > 0 and pieces > 0").select(
-        F.col("user_id").alias("follower"), "last", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-    received = edges.join(sent, ["follower", "piece"]).select("user_id", (F.col("last") * F.col("part")).alias("last"))
-    none = F.lit(0.0)
-    return (state.select("user_id", "pieces", "score", none.alias("last"), F.col("last").alias("before"))
-            .unionByName(received.select("user_id", F.lit(None).cast("int").alias("pieces"), F.col("last").alias("score"),
-                                         "last", none.alias("before")))
-            .groupBy("user_id").agg(F.max("pieces").alias("pieces"),
-                                    *[F.sum(c).alias(c) for c in ("score", "last", "before")]))
+        lists.unpersist()
+
+
+def _lists() -> Column:
+    """Number of lists in which those whom a person follows are kept."""
+    return F.ceil(F.col("follows") / EDGES_A_LIST).cast("int")
+
+
+def _pass_on(state: DataFrame, lists: DataFrame, parts: int) -> DataFrame:
+    """The scores some rounds later, with what they gained since ``state`` and what they had gained before it.
+
+    A round reads the one before it once, so none is worked out twice.
+    """
+    scores = state.select("person", "follows", "score")
+    start = state.select("person", "follows", F.lit(1.0).alias("score"))
+    for _ in range(ROUNDS_A_TABLE):
+        sent = scores.filter("follows > 0").select(
+            F.col("person").alias("from"), (F.col("score") * PASSED_ON / F.col("follows")).alias("score"),
+            F.explode(F.sequence(F.lit(0), _lists() - 1)).alias("list")).repartition(parts, "from", "list")
+        received = lists.join(sent, ["from", "list"]).select(
+            F.explode("people").alias("person"), F.lit(None).cast("bigint").alias("follows"), "score")
+        scores = start.unionByName(received).groupBy("person").agg(
+            F.max("follows").alias("follows"), F.sum("score").alias("score"))
+    earlier = state.select("person", F.col("score").alias("earlier"), F.col("gain").alias("gain_before"))
+    return scores.join(earlier, "person").select(
+        "person", "follows", "score", (F.col("score") - F.col("earlier")).alias("gain"), "gain_before")
 
 
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
