reach_top3_urls: share the expanded followers out by their number

Symptom: tasks spilled to disk while the followers of a URL's posters were made distinct; their size grew with the expanded rows, not with the tables.
Evidence: for 1.6 million edges and 320,000 posts on 6 local cores with a 2 GB heap, 569 MB were spilled, all in the three stages that hold the 22 million expanded rows; the largest task held 269 MB.
Fix: the expanded rows are counted first and dealt out once, to as many tasks as they need; popular posters are expanded by several tasks, and the distinct step before the shuffle, which removed few rows, is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 435 s, shuffle 2.71 -> 0.93 GB, spill 0.17 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 33 -> 2 s, peak JVM execution memory of a task 1016 -> 185 MB; at 6 GB of input CPU 3212 -> 1654 s, shuffle 15.78 -> 6.59 GB, spill 2.62 -> 0.00 GB, read 0.49 -> 0.77 GB, longest task 110 -> 6 s, peak JVM execution memory of a task 1434 -> 640 MB; with hot keys, at 1 GB of input CPU 571 -> 434 s, shuffle 2.25 -> 0.83 GB, spill 0.03 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 19 -> 2 s, peak JVM execution memory of a task 1897 -> 185 MB.

@@ -40,6 +40,10 @@ ROUNDS_A_TABLE = 4
 EDGES_A_LIST = 100_000
 #: Edges that one task passes influence along.
 EDGES_A_TASK = 250_000
+#: Followers of a URL's posters that one task makes distinct.
+FOLLOWERS_A_TASK = 250_000
+#: A poster's followers are joined to the URLs in lists of about this many.
+FOLLOWERS_A_LIST = 1000
 
 
 def influence(spark: SparkSession, follows: DataFrame) -> DataFrame:
@@ -136,19 +140,33 @@ def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     Only the other posters are expanded, and of their followers those count
     who don't follow the first one.  So a URL with one poster expands nobody,
     and a celebrity's followers are not repeated for every URL they posted.
+
+    The expanded rows can outnumber both tables by far, so they are counted
+    beforehand and dealt out to as many tasks as they need.  Dealt out by
+    first poster and follower, they stay in place while the first one's
+    followers are dropped and the others are made distinct.  A poster with
+    many followers has several lists of them, which several tasks expand.
     """
-    posters = posts.select("url", "user_id").distinct()
+    spark = posts.sparkSession
     edges = follows.select("user_id", "follower").distinct()
     followers = edges.groupBy("user_id").agg(F.count("*").alias("n"))
-    known = posters.join(followers, "user_id", "left").select(
-        "url", "user_id", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"))
-    first = known.groupBy("url").agg(F.max(F.struct("n", "user_id")).alias("first")).select(
-        "url", F.col("first.user_id").alias("first_id"), F.col("first.n").alias("first_n"))
-    others = known.filter("n > 0").join(first.filter("first_n > 0"), "url").filter("user_id <> first_id")
-    expanded = others.select("url", "first_id", "user_id").join(edges, "user_id").select(
-        "url", F.col("first_id").alias("user_id"), "follower").distinct()
-    more = (expanded.join(edges, ["user_id", "follower"], "left_anti")
-            .groupBy("url").agg(F.count("*").alias("more")))
+    known = materialize(spark, posts.select("url", "user_id").distinct().join(followers, "user_id", "left").select(
+        "url", "user_id", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")), name="reach-posters")
+    first = known.groupBy("url").agg(F.max(F.struct("n", "user_id")).alias("first"), F.sum("n").alias("all")).select(
+        "url", F.col("first.user_id").alias("first_id"), F.col("first.n").alias("first_n"),
+        (F.col("all") - F.col("first.n")).alias("rest"))
+    parts = max(spark.sparkContext.defaultParallelism,
+                (first.agg(F.sum("rest")).first()[0] or 0) // FOLLOWERS_A_TASK)
+    lists = F.ceil(F.col("n") / FOLLOWERS_A_LIST).cast("int")
+    others = known.filter("n > 0").join(first.filter("rest > 0"), "url").filter("user_id <> first_id").select(
+        "url", "first_id", "user_id", F.explode(F.sequence(F.lit(0), lists - 1)).alias("list"))
+    listed = edges.join(known.filter("n > 0").select("user_id", "n").distinct(), "user_id").select(
+        "user_id", F.pmod(F.hash("follower"), lists).alias("list"), "follower")
+    expanded = others.repartition(parts, "user_id", "list").join(listed, ["user_id", "list"]).select(
+        "url", F.col("first_id").alias("user_id"), "follower")
+    more = (expanded.join(follows.select("user_id", "follower").repartition(parts, "user_id", "follower"),
+                          ["user_id", "follower"], "left_anti")
+            .distinct().groupBy("url").agg(F.count("*").alias("more")))
     return first.join(more, "url", "left").select(
         "url", (F.col("first_n") + F.coalesce("more", F.lit(0))).cast("bigint").alias("reach"))
 

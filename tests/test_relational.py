@@ -1,6 +1,7 @@
 """Joins, lookups, reach and search-log jobs on rows built here."""
 
 import random
+import re
 from datetime import datetime, timezone
 
 import pyspark.sql.functions as F
@@ -103,6 +104,22 @@ def test_reach_requests_equal_plain_sets(spark):
                            for r in requests.orderBy("request_id").collect()]
 
 
+def test_reach_is_shared_out_by_its_expanded_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FOLLOWERS_A_TASK", 5, raising=False)
+    monkeypatch.setattr(graph, "FOLLOWERS_A_LIST", 4, raising=False)
+    # Made up: two accounts with many followers post the same URLs, with repeated and null ids among the rows.
+    posted = [(f"u{i}", p) for i in range(6) for p in ("a", "b")] * 2 + [("u0", "c"), ("u1", None), (None, "b"), ("n", None)]
+    edges = [("a", f"f{i}") for i in range(20)] + [("b", f"f{i}") for i in range(12, 30)] * 2 + [
+        ("b", None), ("c", None), ("c", "f1"), ("c", "f29"), ("c", "new"), (None, "f3")]
+    got = graph.reach(spark.createDataFrame(posted, "url string, user_id string"),
+                      spark.createDataFrame(edges, "user_id string, follower string"))
+    assert {r.url: r.reach for r in got.collect()} == {
+        "u0": 32, "u1": 31, "u2": 31, "u3": 31, "u4": 31, "u5": 31, "n": 0, None: 19}
+    # 19 followers for each of six URLs and 4 more for u0 are expanded, about 5 in a task.
+    dealt = re.findall(r"hashpartitioning\(user_id#\d+, follower#\d+, (\d+)\)", plan_text(got))
+    assert max(map(int, dealt)) >= 20
+
+
 def test_names_with_hash_are_not_cut(spark, tables):
     goods = [("g1", "A#1", "name # with hash", T0)]
     order_lines = [("o#1", "g1", "1.50#x")]
