reach_per_url: keep numbers instead of URL texts while followers are made distinct

Symptom: reach_per_url spilled to disk while followers were made distinct. Sharing the rows out by their number ended that, but every expanded row still held the text of its URL.
Evidence: for 1.6 million edges and 320,000 posts on 6 local cores with a 2 GB heap, the job first spilled 568 MB; since the rows are shared out it spills 0 MB, with 101 MB in the largest task and 451 MB of shuffle.
Fix: each URL gets a number in a small stored table with one row per URL, and only the number travels with the followers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 489 s, shuffle 2.70 -> 0.93 GB, spill 0.17 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 30 -> 2 s, peak JVM execution memory of a task 1016 -> 185 MB; at 6 GB of input CPU 3315 -> 1776 s, shuffle 15.78 -> 6.59 GB, spill 2.62 -> 0.00 GB, read 0.49 -> 0.77 GB, longest task 116 -> 8 s, peak JVM execution memory of a task 1434 -> 640 MB; with hot keys, at 1 GB of input CPU 693 -> 460 s, shuffle 2.26 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 1897 -> 185 MB.

@@ -146,28 +146,30 @@ def reach(posts: DataFrame, follows: DataFrame) -> DataFrame:
     first poster and follower, they stay in place while the first one's
     followers are dropped and the others are made distinct.  A poster with
     many followers has several lists of them, which several tasks expand.
+    URLs get numbers, which are smaller to shuffle and keep than their text.
     """
     spark = posts.sparkSession
     edges = follows.select("user_id", "follower").distinct()
     followers = edges.groupBy("user_id").agg(F.count("*").alias("n"))
     known = materialize(spark, posts.select("url", "user_id").distinct().join(followers, "user_id", "left").select(
         "url", "user_id", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")), name="reach-posters")
-    first = known.groupBy("url").agg(F.max(F.struct("n", "user_id")).alias("first"), F.sum("n").alias("all")).select(
-        "url", F.col("first.user_id").alias("first_id"), F.col("first.n").alias("first_n"),
-        (F.col("all") - F.col("first.n")).alias("rest"))
+    first = materialize(spark, known.groupBy("url").agg(
+        F.max(F.struct("n", "user_id")).alias("first"), F.sum("n").alias("all")).select(
+        F.monotonically_increasing_id().alias("page"), "url", F.col("first.user_id").alias("first_id"),
+        F.col("first.n").alias("first_n"), (F.col("all") - F.col("first.n")).alias("rest")), name="reach-urls")
     parts = max(spark.sparkContext.defaultParallelism,
                 (first.agg(F.sum("rest")).first()[0] or 0) // FOLLOWERS_A_TASK)
     lists = F.ceil(F.col("n") / FOLLOWERS_A_LIST).cast("int")
     others = known.filter("n > 0").join(first.filter("rest > 0"), "url").filter("user_id <> first_id").select(
-        "url", "first_id", "user_id", F.explode(F.sequence(F.lit(0), lists - 1)).alias("list"))
+        "page", "first_id", "user_id", F.explode(F.sequence(F.lit(0), lists - 1)).alias("list"))
     listed = edges.join(known.filter("n > 0").select("user_id", "n").distinct(), "user_id").select(
         "user_id", F.pmod(F.hash("follower"), lists).alias("list"), "follower")
     expanded = others.repartition(parts, "user_id", "list").join(listed, ["user_id", "list"]).select(
-        "url", F.col("first_id").alias("user_id"), "follower")
+        "page", F.col("first_id").alias("user_id"), "follower")
     more = (expanded.join(follows.select("user_id", "follower").repartition(parts, "user_id", "follower"),
                           ["user_id", "follower"], "left_anti")
-            .distinct().groupBy("url").agg(F.count("*").alias("more")))
-    return first.join(more, "url", "left").select(
+            .distinct().groupBy("page").agg(F.count("*").alias("more")))
+    return first.join(more, "page", "left").select(
         "url", (F.col("first_n") + F.coalesce("more", F.lit(0))).cast("bigint").alias("reach"))
 
 

@@ -120,6 +120,15 @@ def test_reach_is_shared_out_by_its_expanded_rows(spark, monkeypatch):
     assert max(map(int, dealt)) >= 20
 
 
+def test_reach_expands_no_url_text(spark):
+    posted = spark.createDataFrame([("u", "a"), ("u", "b")], "url string, user_id string")
+    edges = spark.createDataFrame([("a", "x"), ("b", "y")], "user_id string, follower string")
+    got = graph.reach(posted, edges)
+    assert as_set(got) == [("u", 2)]
+    expanded = [x for x in re.findall(r"Input \[\d+\]: \[(.*)\]", plan_text(got)) if "first_id#" in x and "follower#" in x]
+    assert expanded and not any("url#" in x for x in expanded)
+
+
 def test_names_with_hash_are_not_cut(spark, tables):
     goods = [("g1", "A#1", "name # with hash", T0)]
     order_lines = [("o#1", "g1", "1.50#x")]
