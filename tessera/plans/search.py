search_sessions: shuffle the log once instead of for every step

Symptom: search_sessions shuffled many times what it reads.
Evidence: for 1.5 million searches (0.05 GB) on 3 executors, 308 MB were written and read; the query texts were shuffled three times, and half-hour slots were made for every user though only very busy users need them.
Fix: the rows of most users are dealt out once by user, to as many tasks as the log needs, and their visits are found there. Only the 100 users with the most rows still go through slots; their list, which never grows beyond 100 rows, is broadcast.
Effect: at 1 GB of input CPU 524 -> 336 s, shuffle 3.29 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.86 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 419 -> 176 MB; at 6 GB of input CPU 1835 -> 977 s, shuffle 20.18 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 5.16 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 436 -> 332 s, shuffle 2.96 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.80 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 352 -> 173 MB.

@@ -218,30 +218,50 @@ FROM s GROUP BY user_id, n
 """
 
 
+#: So many users with the most rows have their visits put together by several tasks each.
+BUSIEST_USERS = 100
+#: Rows of the other users that one task puts in order.
+SEARCHES_A_TASK = 100_000
+
+
+def _with_session_start(df: DataFrame, order: str, first: str, last: str, gap: int) -> DataFrame:
+    """Add ``session_start``, the ``first`` of the row that began the visit: the one after a pause of over ``gap`` µs."""
+    in_order = Window.partitionBy("user_id").orderBy(order)
+    pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order))
+    started = df.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col(first)))
+    return started.withColumn("session_start", F.max("start").over(in_order))
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """One row per visit; in rows without a time, queries don't count."""
+    return rows.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count("*").alias("rows"),
+        F.countDistinct(F.when(F.col("ts").isNotNull(), F.col("query"))).alias("distinct_queries"))
+
+
 def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's visits: a pause of more than ``gap_minutes`` starts a new one.
 
-    Rows are first gathered into slots as long as the gap, since rows of one
-    slot always belong together.  Only the slots are put in order per user, so
-    even a user with a large part of the log has few rows there.
+    All rows of a user are put in order by one task, so the log is shuffled
+    once.  That would be too much for the busiest users, of whom there are
+    never more than ``BUSIEST_USERS``.  Their rows are first gathered into
+    slots as long as the gap, since rows of one slot always belong together,
+    and only the slots are put in order.
     """
     gap = gap_minutes * 60 * 1_000_000
     log = _log(spark, data_dir).filter("user_id is not null").select(
         "user_id", "ts", "query", F.floor(F.unix_micros("ts") / F.lit(gap)).alias("slot"))
-    slots = log.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
-                                               F.count("*").alias("rows"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    started = slots.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
-    placed = started.withColumn("session_start", F.max("start").over(in_order))
-    sessions = placed.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"),
-                                                              F.sum("rows").alias("rows"))
-    queries = (log.filter("query is not null").select("user_id", "slot", "query").distinct()
-               .join(placed.select("user_id", "slot", "session_start"), ["user_id", "slot"])
-               .groupBy("user_id", "session_start").agg(F.countDistinct("query").alias("distinct_queries")))
-    return sessions.join(queries, ["user_id", "session_start"], "left").select(
-        "user_id", "session_start", "session_end", "rows",
-        F.coalesce("distinct_queries", F.lit(0).cast("bigint")).alias("distinct_queries"))
+    busiest = F.broadcast(log.groupBy("user_id").agg(F.count("*").alias("rows"))
+                          .orderBy(F.col("rows").desc(), "user_id").limit(BUSIEST_USERS).select("user_id"))
+    parts = max(spark.sparkContext.defaultParallelism, log.count() // SEARCHES_A_TASK)
+    others = _with_session_start(log.join(busiest, "user_id", "left_anti").repartition(parts, "user_id"),
+                                 "ts", "ts", "ts", gap)
+    busy = log.join(busiest, "user_id", "left_semi")
+    slots = busy.groupBy("user_id", "slot").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    starts = _with_session_start(slots, "slot", "first", "last", gap).select(
+        F.col("user_id").alias("user"), F.col("slot").alias("of_slot"), "session_start")
+    placed = busy.join(starts, (F.col("user_id") == F.col("user")) & F.col("slot").eqNullSafe(F.col("of_slot")))
+    return _visits(others).unionByName(_visits(placed))
 
 
 def word_slips(word: str) -> Iterator[tuple[str, bool, bool]]:

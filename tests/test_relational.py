@@ -77,6 +77,27 @@ def test_search_aggregates(spark, tables):
     assert per_user == {"u1": (3, 2), "u2": (2, 1)}
 
 
+def test_sessions_of_busy_and_other_users(spark, tables, monkeypatch):
+    def at(minute):
+        return None if minute is None else datetime.fromtimestamp(T0.timestamp() + 60 * minute, timezone.utc)
+
+    # Made up: equal and missing times, repeated, empty and missing queries, and pauses of exactly 30 minutes and of more.
+    log = [("a", 0, "x"), ("a", 30, "x"), ("a", 60, "y"), ("a", 60, "y"), ("a", 91, "x"), ("a", None, "x"), ("a", None, "z"),
+           ("b", 10, None), ("b", 12, ""), ("b", 12, "x"), ("b", 45, None), ("c", None, "x"), (None, 5, "x")]
+    folder = tables({"search_log": ([(i, at(m), u, q, 1, 1, None) for i, (u, m, q) in enumerate(log)], SEARCH)})
+    for busiest in (0, 1, 100):
+        monkeypatch.setattr(search, "BUSIEST_USERS", busiest, raising=False)
+        got = spark.createDataFrame(search.search_sessions(spark, folder).collect(), "user_id string, session_start timestamp, "
+                                    "session_end timestamp, rows long, distinct_queries long")
+        minutes = [(F.unix_timestamp(c) - int(T0.timestamp())) / 60 for c in ("session_start", "session_end")]
+        assert {tuple(r) for r in got.select("user_id", *minutes, "rows", "distinct_queries").collect()} == {
+            ("a", 0, 60, 4, 2), ("a", 91, 91, 1, 1), ("a", None, None, 2, 0), ("b", 10, 12, 3, 2), ("b", 45, 45, 1, 0),
+            ("c", None, None, 1, 0)}
+    monkeypatch.setattr(search, "BUSIEST_USERS", 0)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(search.search_sessions(spark, folder)))
+    assert len([columns for columns in shuffled if "query#" in columns]) == 1  # the log's texts are shuffled once
+
+
 def test_requests(spark, tables):
     f = search_folder(tables)
     assert as_set(search.exclaim_requests(spark, f).filter(F.col("request_id") <= 3)) == [
